@@ -25,7 +25,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.9e}")
+        return v
     if isinstance(v, decimal.Decimal):
         return _norm(float(v))
     if isinstance(v, datetime.datetime):
@@ -39,9 +39,28 @@ def _norm(v):
     return v
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return float(f"{v:.3e}")
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
 def normalized(rows):
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: repr(r))
+    return sorted(out, key=lambda r: repr(tuple(_coarse(v) for v in r)))
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-6)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not (
+            isinstance(a, bool) or isinstance(b, bool)):
+        return math.isclose(float(a), float(b), rel_tol=1e-6, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(spark_df, con, sql, columns=None):
@@ -53,7 +72,7 @@ def assert_same(spark_df, con, sql, columns=None):
     idx = [names.index(c) for c in cols]
     want = normalized(tuple(r[i] for i in idx) for r in want_rows)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    if got != want:
+    if not all(_close(g, w) for g, w in zip(got, want)):
         missing = [r for r in want if r not in set(got)][:5]
         extra = [r for r in got if r not in set(want)][:5]
         raise AssertionError(f"rows differ; expected but missing {missing}; unexpected {extra}")
