@@ -35,3 +35,17 @@ def new_workspace(spark: SparkSession, label: str) -> str:
 def unique_namespace(prefix: str) -> str:
     """A catalog namespace name unique to one job run."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def ship_by_value(*modules) -> None:
+    """Pickle these modules' functions by value when Spark sends them to Python workers.
+
+    Task code then runs on executors that do not have the package installed (or
+    where the driver imported it from a folder the workers cannot see).
+    """
+    from pyspark import cloudpickle
+    for module in modules:
+        try:
+            cloudpickle.register_pickle_by_value(module)
+        except ValueError:
+            pass
