@@ -72,7 +72,6 @@ def assert_same(spark_df, con, sql, columns=None):
     idx = [names.index(c) for c in cols]
     want = normalized(tuple(r[i] for i in idx) for r in want_rows)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    if not all(_close(g, w) for g, w in zip(got, want)):
-        missing = [r for r in want if r not in set(got)][:5]
-        extra = [r for r in got if r not in set(want)][:5]
-        raise AssertionError(f"rows differ; expected but missing {missing}; unexpected {extra}")
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    if bad:
+        raise AssertionError(f"{len(bad)} rows differ; first (got, expected): {bad[:3]}")
