@@ -1,0 +1,42 @@
+"""A change-log table for streaming upserts, on plain Parquet.
+
+``write_changes`` stores one micro-batch's changed rows under ``batch_id={n}``;
+rewriting a batch id replaces it, which makes a replayed batch harmless.
+``read_changes`` resolves the table: for every key, the rows of the newest batch
+that touched it (a grouped aggregate on the key, combined on the map side).
+"""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def write_changes(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Store a micro-batch's changed rows; idempotent per batch id."""
+    batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+
+
+def read_changes(spark: SparkSession, path: str, keys, multi_row: bool = False,
+                 tombstone: str | None = None) -> DataFrame:
+    """The current table: per key, the rows written by the newest batch touching it.
+
+    With ``multi_row`` a key may own several rows in one batch (e.g. a list of
+    events), all of which replace the key's earlier rows.  Rows whose ``tombstone``
+    column is true only mark a key as emptied and are dropped from the result.
+    """
+    df = spark.read.parquet(path)
+    cols = [c for c in df.columns if c != "batch_id"]
+    keys = list(keys)
+    if not multi_row:
+        best = F.max_by(F.struct(*[F.col(c) for c in cols if c not in keys]), F.col("batch_id"))
+        out = df.groupBy(*keys).agg(best.alias("_r")).select(
+            *keys, *[F.col(f"_r.{c}").alias(c) for c in cols if c not in keys])
+    else:
+        newest = df.groupBy(*keys).agg(F.max("batch_id").alias("_newest"))
+        r = newest.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_newest")
+        cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys])
+        out = df.join(r, cond & (F.col("batch_id") == F.col("_newest"))).select(*cols)
+    if tombstone:
+        out = out.where(~F.col(tombstone)).drop(tombstone)
+    return out
