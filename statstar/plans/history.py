@@ -281,11 +281,12 @@ WHERE previous_run IS NOT NULL AND previous_value IS DISTINCT FROM value
 
 def _scd2_sql(table, keys, labels):
     k, lab = ", ".join(keys), ", ".join(labels)
-    best = ", ".join(f"max_by({c}, struct_pack({', '.join(f'{x} := {x}' for x in labels)})) AS {c}"
-                     for c in labels)
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in labels)
     same = " AND ".join(f"{c} IS NOT DISTINCT FROM lag({c}) OVER w" for c in labels)
     return f"""
-WITH r AS (SELECT {k}, run_time, {best} FROM {table} GROUP BY {k}, run_time),
+WITH r AS (SELECT {k}, run_time, {lab} FROM (
+             SELECT *, row_number() OVER (PARTITION BY {k}, run_time ORDER BY {order}) AS rn
+             FROM {table}) t WHERE rn = 1),
 s AS (SELECT *, CASE WHEN lag(run_time) OVER w IS NULL THEN false ELSE {same} END AS same
       FROM r WINDOW w AS (PARTITION BY {k} ORDER BY run_time)),
 v AS (SELECT {k}, {lab}, run_time AS valid_from,

@@ -478,14 +478,14 @@ FROM cells WHERE value IS NOT NULL GROUP BY {_SER} HAVING count(*) >= 5
 _BASE = ", ".join(c for c in SERIES_COLUMNS if c != "period_id")
 
 ANNUALIZE_SUBANNUAL_SERIES_SQL = CURRENT_CELLS_SQL_CTE + f"""
-, newest AS (SELECT period_id, max(run_time) AS rt FROM periods GROUP BY period_id),
-codes AS (
-  SELECT p.period_id, min(struct_pack(frequency_id := p.frequency_id, type_id := p.type_id)) AS c
-  FROM periods p JOIN newest n ON p.period_id = n.period_id AND p.run_time = n.rt
-  GROUP BY p.period_id),
+, codes AS (
+  SELECT period_id, frequency_id, type_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY period_id ORDER BY run_time DESC,
+                                 frequency_id ASC NULLS FIRST, type_id ASC NULLS FIRST) AS rn
+    FROM periods) t WHERE rn = 1),
 sub AS (
-  SELECT cells.*, codes.c.frequency_id AS frequency_id FROM cells JOIN codes USING (period_id)
-  WHERE codes.c.type_id = '1' AND codes.c.frequency_id IN ('2', '3', '4'))
+  SELECT cells.*, codes.frequency_id FROM cells JOIN codes USING (period_id)
+  WHERE codes.type_id = '1' AND codes.frequency_id IN ('2', '3', '4'))
 SELECT {_BASE}, year, frequency_id,
        CAST(count(DISTINCT CASE WHEN value IS NOT NULL THEN period_id END) AS INTEGER) AS periods,
        CASE WHEN count(DISTINCT CASE WHEN value IS NOT NULL THEN period_id END)

@@ -190,3 +190,69 @@ def curate_star_schema(spark: SparkSession, landing_dir: str,
     for dataset in ("observations", "positions", "section_periods", "periods", "year_dictionary"):
         harmonize_dataset(spark, landing_dir, dataset, snapshot_date, base_uri, hns)
     return curate_star(spark, hns, base_uri, unique_namespace("curated"), snapshot_date)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _lenient_sql(c: str, type_name: str) -> str:
+    whole = f"split_part(trim({c}), '.', 1)"
+    return (f"CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+            f"THEN TRY_CAST(CASE WHEN regexp_full_match({whole}, '[+-]?') THEN {whole} || '0' "
+            f"ELSE {whole} END AS {type_name}) END")
+
+
+_SNAP = f"'{DEFAULT_SNAPSHOT_DATE}' AS snapshot_date"
+
+FACT_OBSERVATIONS_SQL = f"""
+SELECT variable_id, variable_id || section_id || period_id AS variable_key, section_id,
+       {", ".join(f"dimension_id_{n} || position_id_{n} AS slot_key_{n}" for n in SLOTS)},
+       period_id, {_lenient_sql("presentation_id", "INTEGER")} AS presentation_id,
+       {_lenient_sql("year_id", "INTEGER")} AS year_id, missing_reason_id, confidentiality_id,
+       flag_id, {_lenient_sql("value", "BIGINT")} AS value, value_text, value_precision, {_SNAP}
+FROM (SELECT DISTINCT {", ".join(OBSERVATION_COLUMNS)} FROM observations) o
+"""
+
+
+def _slot_sql(n: int) -> str:
+    return f"""
+SELECT DISTINCT dimension_id, position_id, dimension_name, position_name,
+       dimension_id || position_id AS slot_key_{n}, {_SNAP}
+FROM positions p
+WHERE EXISTS (SELECT 1 FROM observations o WHERE o.dimension_id_{n} = p.dimension_id
+              AND o.position_id_{n} = p.position_id)
+"""
+
+
+DIM_SLOT_1_SQL = _slot_sql(1)
+DIM_SLOT_2_SQL = _slot_sql(2)
+DIM_SLOT_3_SQL = _slot_sql(3)
+DIM_SLOT_4_SQL = _slot_sql(4)
+
+DIM_VARIABLE_SQL = f"""
+SELECT DISTINCT variable_id || section_id || period_id AS variable_key, variable_id, variable_name,
+       section_id, section_name, period_id, {_SNAP}
+FROM section_periods
+"""
+
+DIM_SECTION_SQL = f"""
+SELECT DISTINCT {_lenient_sql("section_id", "INTEGER")} AS section_id, section_name, {_SNAP}
+FROM section_periods
+"""
+
+DIM_PERIOD_SQL = f"""
+SELECT DISTINCT {_lenient_sql("period_id", "INTEGER")} AS period_id, symbol, description,
+       {_lenient_sql("frequency_id", "INTEGER")} AS frequency_id, frequency_name,
+       {_lenient_sql("type_id", "INTEGER")} AS type_id, type_name, {_SNAP}
+FROM periods
+"""
+
+DIM_YEAR_SQL = f"""
+SELECT DISTINCT {_lenient_sql("year_id", "INTEGER")} AS year_id, {_SNAP} FROM year_dictionary
+"""
+
+CURATE_STAR_SCHEMA_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows FROM ({sql})"
+    for name, sql in [("fact_observations", FACT_OBSERVATIONS_SQL),
+                      *[(f"dim_slot_{n}", _slot_sql(n)) for n in SLOTS],
+                      ("dim_variable", DIM_VARIABLE_SQL), ("dim_section", DIM_SECTION_SQL),
+                      ("dim_period", DIM_PERIOD_SQL), ("dim_year", DIM_YEAR_SQL)])

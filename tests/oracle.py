@@ -52,18 +52,18 @@ def normalized(rows):
     return sorted(out, key=lambda r: repr(tuple(_coarse(v) for v in r)))
 
 
-def _close(a, b):
+def _close(a, b, tol=1e-6):
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-6)
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not (
             isinstance(a, bool) or isinstance(b, bool)):
-        return math.isclose(float(a), float(b), rel_tol=1e-6, abs_tol=1e-6)
+        return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
     return a == b
 
 
-def assert_same(spark_df, con, sql, columns=None):
+def assert_same(spark_df, con, sql, columns=None, rel_tol=1e-6):
     cols = columns or spark_df.columns
     got = normalized(tuple(r[c] for c in cols) for r in spark_df.select(*cols).collect())
     rel = con.execute(sql)
@@ -72,6 +72,6 @@ def assert_same(spark_df, con, sql, columns=None):
     idx = [names.index(c) for c in cols]
     want = normalized(tuple(r[i] for i in idx) for r in want_rows)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w, rel_tol)]
     if bad:
         raise AssertionError(f"{len(bad)} rows differ; first (got, expected): {bad[:3]}")
