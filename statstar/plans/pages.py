@@ -39,8 +39,8 @@ def harmonize_landed_pages(spark: SparkSession, landing_dir: str,
                            snapshot_date: str = DEFAULT_SNAPSHOT_DATE, base_uri: str | None = None,
                            namespace: str | None = None, allow_empty: bool = False) -> DataFrame:
     """Parse every successful reply and store the distinct records, stamped."""
-    rows = page_rows(_ok_pages(spark, landing_dir))
-    df = harmonized(rows, OBSERVATION_COLUMNS, snapshot_date)
+    pages = _ok_pages(spark, landing_dir)
+    df = harmonized(page_rows(pages), OBSERVATION_COLUMNS, snapshot_date)
     return store_table(spark, df, namespace or unique_namespace("harmonized"), "observations",
                        base_uri or new_workspace(spark, "harmonized"), allow_empty=allow_empty)
 

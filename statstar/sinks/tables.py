@@ -46,16 +46,22 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(sql)
 
 
-def compact(df: DataFrame, partitions: int | None = None) -> DataFrame:
+def compact(df: DataFrame, partitions: int | None = None, rebalance: bool = False) -> DataFrame:
     """Size the output files before writing.
 
-    With no count, a rebalance hint lets adaptive execution pick evenly sized
-    partitions; with a count, the output gets exactly that many.  Never a single
-    task unless asked, since that would put the whole table through one core.
+    By default the data is written as its last stage left it: after an aggregate
+    that is already evenly hashed and coalesced by adaptive execution, and a plain
+    projection keeps its scan splits, so no extra shuffle is paid.  ``rebalance``
+    asks adaptive execution for evenly sized files (one more shuffle, worth it after
+    filters that leave many tiny partitions); a count gives exactly that many files.
+    Never a single task unless asked, since that would put the whole table through
+    one core.
     """
     if partitions:
         return df.repartition(partitions)
-    return df.hint("rebalance")
+    if rebalance:
+        return df.hint("rebalance")
+    return df
 
 
 def write_table(df: DataFrame, name: str, path: str | None = None, mode: str = "overwrite",
@@ -81,10 +87,15 @@ def append_table(df: DataFrame, name: str, path: str | None = None, **kw) -> Non
 
 def store_table(spark: SparkSession, df: DataFrame, namespace: str, table: str, base_uri: str,
                 mode: str = "overwrite", allow_empty: bool = False, fmt: str = "parquet",
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Create the namespace if missing, write ``df`` to ``{base_uri}/{namespace}/{table}``
-    and return the table as read back from the catalog."""
-    refuse_empty(df, allow_empty, f"{namespace}.{table}")
+    and return the table as read back from the catalog.
+
+    Emptiness is checked on ``source`` when given - the input the table is derived
+    from, when any input row guarantees an output row - so the check reads one row of
+    a scan instead of computing the result twice.
+    """
+    refuse_empty(source if source is not None else df, allow_empty, f"{namespace}.{table}")
     base = base_uri.rstrip("/")
     ensure_namespace(spark, namespace, f"{base}/{namespace}")
     name = f"{namespace}.{table}"
@@ -102,7 +113,7 @@ def partitioned_snapshot_write(df: DataFrame, path: str, run_date: str, snapshot
     overwrite, which clears the whole folder first.
     """
     stamped = snapshot_stamp(run_date_stamp(df, run_date), snapshot_date)
-    (compact(stamped).write.mode("overwrite")
+    (stamped.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
      .partitionBy("run_date", "snapshot_date")
      .parquet(path))
