@@ -6,16 +6,11 @@ dataset-day).  The time-window jobs key state by window, so it grows with the
 number of windows seen, not with the rows.
 """
 
-import sys
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from statstar.schema import ADDRESS_COLUMNS, OBSERVATION_COLUMNS
 from statstar.operators.cells import LATEST_ROW_ORDER
-from statstar.session import ship_by_value
 from statstar.streaming.changelog import write_changes
 
 ADDRESS = list(ADDRESS_COLUMNS)
@@ -96,40 +91,26 @@ def landing_windows_stream(observations: DataFrame, output_path: str, checkpoint
 
 # ---------------------------------------------------------------- fetch monitor
 
-_MONITOR_OUT = ("window_start timestamp, dataset string, replies bigint, ok bigint, "
-                "throttled bigint, failed bigint, max_gap_seconds bigint")
-_MONITOR_STATE = "times array<bigint>, ok bigint, throttled bigint, failed bigint"
-
-
-def _monitor_update(key, batches, state):
-    times, ok, thr, fail = [], 0, 0, 0
-    if state.exists:
-        times, ok, thr, fail = state.get
-        times = list(times)
-    for pdf in batches:
-        times.extend(int(t) for t in pdf["_t"])
-        ok += int((pdf["status"] == 200).sum())
-        thr += int((pdf["status"] == 429).sum())
-        fail += int(((pdf["status"] != 200) & (pdf["status"] != 429)).sum())
-    times.sort()
-    gap = max((b - a for a, b in zip(times, times[1:])), default=0) // 1_000_000
-    state.update((times, ok, thr, fail))
-    yield pd.DataFrame({"window_start": [key[0]], "dataset": [key[1]], "replies": [len(times)],
-                        "ok": [ok], "throttled": [thr], "failed": [fail], "max_gap_seconds": [gap]})
-
-
 def fetch_monitor_changes(replies: DataFrame) -> DataFrame:
     """Replies per dataset and UTC day: outcomes and the longest gap between replies.
 
-    The gap needs every reply time of the day, so the state of a (day, dataset) keeps
-    its sorted reply times - bounded by how many requests one dataset may make a day.
+    The gap needs every reply time of the day, so the aggregate keeps the list of
+    reply times of each (day, dataset) - bounded by how many requests one dataset
+    may make a day - and the gap is computed from the sorted list on the JVM.
     """
-    ship_by_value(sys.modules[__name__])
-    day = F.window("received_at", "1 day").start
-    rows = replies.select(day.alias("window_start"), "dataset", "status",
-                          F.unix_micros("received_at").alias("_t"))
-    return rows.groupBy("window_start", "dataset").applyInPandasWithState(
-        _monitor_update, _MONITOR_OUT, _MONITOR_STATE, "update", GroupStateTimeout.NoTimeout)
+    ok = F.col("status") == 200
+    g = replies.groupBy(F.window("received_at", "1 day").start.alias("window_start"), "dataset").agg(
+        F.count(F.lit(1)).alias("replies"),
+        F.count(F.when(ok, 1)).alias("ok"),
+        F.count(F.when(F.col("status") == 429, 1)).alias("throttled"),
+        F.count(F.when(~ok & (F.col("status") != 429), 1)).alias("failed"),
+        F.collect_list(F.unix_micros("received_at")).alias("_times"))
+    t = F.array_sort("_times")
+    gaps = F.zip_with(F.slice(t, 2, 1 << 30), F.slice(t, 1, F.greatest(F.size(t) - 1, F.lit(0))),
+                      lambda later, earlier: later - earlier)
+    longest = F.coalesce(F.array_max(gaps), F.lit(0)) / 1_000_000
+    return g.select("window_start", "dataset", "replies", "ok", "throttled", "failed",
+                    F.floor(longest).cast("bigint").alias("max_gap_seconds"))
 
 
 def fetch_monitor_stream(replies: DataFrame, output_path: str, checkpoint: str, trigger=None):
@@ -140,51 +121,47 @@ def fetch_monitor_stream(replies: DataFrame, output_path: str, checkpoint: str,
 
 # ---------------------------------------------------------------- revision events
 
-_EVENT_FIELDS = ("previous_run string, run_time string, previous_value string, value string, "
-                 "withdrawn boolean")
-_REVISION_OUT = ", ".join(f"{c} string" for c in ADDRESS) + ", " + _EVENT_FIELDS
-_REVISION_STATE = "runs array<string>, vals array<string>, has_vals array<boolean>, events int"
-
-
-def _revision_update(key, batches, state):
-    values = {}
-    if state.exists:
-        runs, vals, has, _ = state.get
-        for r, v, h in zip(runs, vals, has):
-            values[r] = v if h else None
-    had_events = state.get[3] if state.exists else 0
-    for pdf in batches:
-        for r, v in zip(pdf["run_time"], pdf["value"]):
-            v = None if v is None or (isinstance(v, float) and v != v) else v
-            cur = values.get(r, "\0absent")
-            if cur == "\0absent" or (v is not None and (cur is None or v > cur)):
-                values[r] = v
-    runs = sorted(values)
-    events = [(p, r, values[p], values[r]) for p, r in zip(runs, runs[1:])
-              if values[p] != values[r]]
-    state.update((runs, [values[r] or "" for r in runs], [values[r] is not None for r in runs],
-                  len(events)))
-    rows = [list(key) + [p, r, pv, v, False] for p, r, pv, v in events]
-    if not rows and had_events:
-        rows = [list(key) + [None, None, None, None, True]]
-    cols = ADDRESS + ["previous_run", "run_time", "previous_value", "value", "withdrawn"]
-    yield pd.DataFrame(rows, columns=cols)
-
-
-def revision_changes(observations: DataFrame) -> DataFrame:
-    """Per cell, its full current list of value revisions, re-emitted whenever it changes.
-
-    The state of a cell is its value per run (a handful of runs), so late rows of an
-    older run correct the events around it, and events they disprove are withdrawn.
+def revision_state(observations: DataFrame) -> DataFrame:
+    """Per cell, the set of (run_time, value) pairs seen so far (a handful per cell)."""
+    return observations.groupBy(*ADDRESS).agg(
+        F.collect_set(F.struct("run_time", "value")).alias("pairs"))
+
+
+def events_from_state(state: DataFrame) -> DataFrame:
+    """A cell's full current list of revisions, or one ``withdrawn`` row when it has none.
+
+    Each run's value is the greatest text among its rows (NULL lowest); consecutive
+    runs whose values differ (NULL equal to NULL) give an event.
     """
-    ship_by_value(sys.modules[__name__])
-    rows = observations.select(*ADDRESS, "run_time", "value")
-    return rows.groupBy(*ADDRESS).applyInPandasWithState(
-        _revision_update, _REVISION_OUT, _REVISION_STATE, "update", GroupStateTimeout.NoTimeout)
+    runs = F.array_sort(F.array_distinct(F.transform("pairs", lambda p: p["run_time"])))
+    per_run = F.transform(runs, lambda r: F.struct(
+        r.alias("run"),
+        F.array_max(F.transform(F.filter("pairs", lambda p: p["run_time"] == r),
+                                lambda p: p["value"])).alias("value")))
+    s = state.select(*ADDRESS, per_run.alias("_v"))
+    steps = F.transform(F.sequence(F.lit(1), F.greatest(F.size("_v") - 1, F.lit(1))),
+                        lambda i: F.struct(F.element_at("_v", i).alias("p"),
+                                           F.element_at("_v", i + 1).alias("c")))
+    changed = F.filter(steps, lambda e: e["c"].isNotNull()
+                       & ~e["p"]["value"].eqNullSafe(e["c"]["value"]))
+    e = s.select(*ADDRESS, F.explode_outer(F.when(F.size("_v") > 1, changed)).alias("_e"))
+    return e.select(*ADDRESS,
+                    F.col("_e.p.run").alias("previous_run"), F.col("_e.c.run").alias("run_time"),
+                    F.col("_e.p.value").alias("previous_value"), F.col("_e.c.value").alias("value"),
+                    F.col("_e").isNull().alias("withdrawn"))
 
 
 def revision_events_stream(observations: DataFrame, output_path: str, checkpoint: str, trigger=None):
     """Start the revision stream; read with
-    ``read_changes(.., ADDRESS_COLUMNS, multi_row=True, tombstone='withdrawn')``."""
-    return _sink(revision_changes(observations), output_path, checkpoint, "revision_events",
-                 trigger=trigger)
+    ``read_changes(.., ADDRESS_COLUMNS, multi_row=True, tombstone='withdrawn')``.
+
+    The state store keeps each cell's (run, value) pairs; every micro-batch re-derives
+    the full event list of the cells it touched, which replaces their earlier events,
+    so events disproved by late rows of an older run are withdrawn.
+    """
+    def batch(df, batch_id):
+        write_changes(events_from_state(df), batch_id, output_path)
+    writer = (revision_state(observations).writeStream.outputMode("update")
+              .queryName("revision_events").option("checkpointLocation", checkpoint)
+              .foreachBatch(batch).trigger(**(trigger or {"availableNow": True})))
+    return writer.start()
