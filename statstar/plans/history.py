@@ -317,3 +317,59 @@ FROM observations WHERE run_time <= '2025-01-09'
 UNION ALL
 SELECT DISTINCT {_DATA}, '2025-07-22' AS run_date, '2025-07-21' AS snapshot_date FROM observations
 """
+
+
+# ---------------------------------------------------------------- dictionary drift
+
+def drift_between_runs(df: DataFrame, columns, runs) -> DataFrame:
+    """Per run: distinct data rows, rows new since the previous run and rows gone.
+
+    Each distinct row carries the set of runs that landed it (a handful); every run
+    then checks membership of itself and its predecessor - one grouped pass, no join.
+    """
+    runs = sorted(runs)
+    per_row = df.groupBy(*columns).agg(F.collect_set("run_time").alias("_in"))
+    pairs = F.array(*[F.struct(F.lit(r).alias("run"),
+                               F.lit(runs[i - 1] if i else None).cast("string").alias("prev"))
+                      for i, r in enumerate(runs)])
+    steps = per_row.select("_in", F.explode(pairs).alias("_s"))
+    here = F.array_contains("_in", F.col("_s.run"))
+    before = F.coalesce(F.array_contains("_in", F.col("_s.prev")), F.lit(False))
+    return steps.groupBy(F.col("_s.run").alias("run_time"), F.col("_s.prev").alias("previous_run")).agg(
+        F.count(F.when(here, 1)).alias("rows"),
+        F.count(F.when(here & ~before, 1)).alias("added"),
+        F.count(F.when(~here & before, 1)).alias("removed"))
+
+
+def dictionary_drift(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Rows added and removed in every dictionary from one landed run to the next."""
+    from statstar.schema import DICTIONARY_COLUMNS
+    parts = []
+    for name, columns in DICTIONARY_COLUMNS.items():
+        df = landing_table(spark, landing_dir, name)
+        runs = [r[0] for r in df.select("run_time").distinct().collect()]
+        parts.append(drift_between_runs(df, columns, runs).select(
+            F.lit(name).alias("dataset"), "run_time", "previous_run", "rows", "added", "removed"))
+    return reduce(DataFrame.unionAll, parts)
+
+
+def _drift_sql(name, columns):
+    cols = ", ".join(columns)
+    return f"""
+SELECT '{name}' AS dataset, r.run_time, r.previous_run,
+       (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {name} WHERE run_time = r.run_time)) AS rows,
+       (SELECT count(*) FROM (SELECT {cols} FROM {name} WHERE run_time = r.run_time
+                              EXCEPT SELECT {cols} FROM {name} WHERE run_time IS NOT DISTINCT FROM r.previous_run)) AS added,
+       (SELECT count(*) FROM (SELECT {cols} FROM {name} WHERE run_time IS NOT DISTINCT FROM r.previous_run
+                              EXCEPT SELECT {cols} FROM {name} WHERE run_time = r.run_time)) AS removed
+FROM (SELECT run_time, lag(run_time) OVER (ORDER BY run_time) AS previous_run
+      FROM (SELECT DISTINCT run_time FROM {name})) r
+"""
+
+
+def _all_drift_sql():
+    from statstar.schema import DICTIONARY_COLUMNS
+    return " UNION ALL ".join(_drift_sql(n, c) for n, c in DICTIONARY_COLUMNS.items())
+
+
+DICTIONARY_DRIFT_SQL = _all_drift_sql()
