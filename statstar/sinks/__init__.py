@@ -5,9 +5,10 @@ from statstar.sinks.tables import (
     overwrite_table, append_table, partitioned_snapshot_write, snapshot_stamp,
     run_date_stamp, store_table,
 )
+from statstar.sinks.files import land_bodies
 
 __all__ = [
     "EmptyInputError", "refuse_empty", "ensure_namespace", "compact", "write_table",
     "overwrite_table", "append_table", "partitioned_snapshot_write", "snapshot_stamp",
-    "run_date_stamp", "store_table",
+    "run_date_stamp", "store_table", "land_bodies",
 ]
