@@ -109,3 +109,12 @@ def test_read_landed_files_by_header(spark, scratch_dir):
     assert sorted(tuple(r) for r in df.collect()) == [("1", "2"), ("4", "3"), ("5", "zażółć, gęślą")]
     discovered = read_csv_pages(spark, f"{root}/var_[0-9]*/run_time=*/*.csv")
     assert discovered.columns == ["a", "b", "c"]
+
+
+def test_very_long_quoted_field(spark):
+    # Made-up page whose descriptive value is 200,000 characters with quotes and commas.
+    long_text = ('ab,"c' * 40000)
+    quoted = '"' + long_text.replace('"', '""') + '"'
+    pages = spark.createDataFrame([(1, f"value_text,value\n{quoted},5\n")], "reply_id bigint, body string")
+    row = parse_csv_pages(pages, ["value_text", "value"]).first()
+    assert row.value_text == long_text and row.value == "5"
