@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from statstar.functions.keys import composite_key
 from statstar.functions.numbers import lenient_int, lenient_long
 from statstar.operators.members import used_members
-from statstar.plans.harmonize import HARMONIZED_TABLES, harmonized
+from statstar.plans.harmonize import HARMONIZED_TABLES, harmonize_dataset, run_concurrently
 from statstar.schema import DEFAULT_SNAPSHOT_DATE, DICTIONARY_COLUMNS, OBSERVATION_COLUMNS, SLOTS
 from statstar.session import new_workspace, unique_namespace
-from statstar.sinks.tables import snapshot_stamp, store_table
+from statstar.sinks.tables import ensure_namespace, snapshot_stamp, store_table
 from statstar.sources.landing import landing_table
 
 
@@ -173,11 +173,14 @@ def curate_star(spark: SparkSession, harmonized_namespace: str, base_uri: str,
 
     tables = star_tables(h("observations"), h("positions"), h("section_periods"),
                          h("periods"), h("year_dictionary"), separator)
-    counts = []
-    for name, df in tables.items():
-        stored = store_table(spark, snapshot_stamp(df, snapshot_date), namespace, name,
+    ensure_namespace(spark, namespace, f"{base_uri.rstrip('/')}/{namespace}")
+
+    def one(name):
+        stored = store_table(spark, snapshot_stamp(tables[name], snapshot_date), namespace, name,
                              base_uri, allow_empty=True)
-        counts.append((name, stored.count()))
+        return name, stored.count()
+
+    counts = run_concurrently(one, list(tables))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
@@ -186,9 +189,10 @@ def curate_star_schema(spark: SparkSession, landing_dir: str,
     """Harmonize the five datasets the star needs, then curate from those tables."""
     base_uri = base_uri or new_workspace(spark, "warehouse")
     hns = unique_namespace("harmonized")
-    from statstar.plans.harmonize import harmonize_dataset
-    for dataset in ("observations", "positions", "section_periods", "periods", "year_dictionary"):
-        harmonize_dataset(spark, landing_dir, dataset, snapshot_date, base_uri, hns)
+    ensure_namespace(spark, hns, f"{base_uri.rstrip('/')}/{hns}")
+    datasets = ["observations", "positions", "section_periods", "periods", "year_dictionary"]
+    run_concurrently(lambda d: harmonize_dataset(spark, landing_dir, d, snapshot_date, base_uri, hns),
+                     datasets)
     return curate_star(spark, hns, base_uri, unique_namespace("curated"), snapshot_date)
 
 
