@@ -109,7 +109,7 @@ def fetch_and_land(requests: DataFrame, transport_factory, landing_root: str, ru
     from statstar.session import ship_by_value
     ship_by_value(sys.modules[__name__], sys.modules.get(getattr(transport_factory, "__module__", ""))
                   or sys.modules[__name__])
-    tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
+    tasks = tasks or _default_tasks(requests.sparkSession)
     per_task = requests_per_second / tasks if requests_per_second else None
     root_uri = landing_root
     context = [c for c in requests.columns if c not in _REQUEST_COLUMNS]
@@ -173,6 +173,13 @@ def fetch_and_land(requests: DataFrame, transport_factory, landing_root: str, ru
     return requests.repartition(tasks).mapInPandas(run, FETCH_LOG_SCHEMA)
 
 
+def _default_tasks(spark) -> int:
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:  # sessions without a SparkContext (Spark Connect)
+        return int(spark.conf.get("spark.default.parallelism", "8"))
+
+
 def _frame(rows):
     cols = [c.split(" ")[0] for c in FETCH_LOG_SCHEMA.split(", ")]
     df = pd.DataFrame(rows, columns=cols)
