@@ -3,13 +3,14 @@
 Paths are resolved by pointer jumping: every round joins each unfinished area's
 current ancestor pointer to that ancestor's own pointer, so the pointer distance
 doubles and the number of rounds grows with log(depth), not with depth.  Each round
-is checkpointed to the session's shared checkpoint folder to keep the plan short.
+is checkpointed to the session's shared folder to keep the plan short.
 A walk that meets an area twice is a cycle and is reported as broken.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statstar.session import cut_lineage
 from statstar.sources.landing import landing_table
 
 
@@ -41,7 +42,7 @@ def ancestor_paths(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         (~resolvable).alias("done"),
         (F.col("parent_id").isNotNull() & ~resolvable).alias("broken"),
         F.lit(False).alias("cycle"))
-    state = state.checkpoint()
+    state = cut_lineage(state, "area-paths")
     for _ in range(max_rounds):
         if state.where(~F.col("done")).isEmpty():
             break
@@ -61,7 +62,8 @@ def ancestor_paths(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.when(active, F.col("_done") | F.col("_cycle") | looped).otherwise(F.col("done")).alias("done"),
             F.when(active, F.col("_broken") | F.col("_cycle") | looped).otherwise(F.col("broken")).alias("broken"),
             F.when(active, F.col("_cycle") | looped).otherwise(F.col("cycle")).alias("cycle"),
-        ).checkpoint()
+        )
+        state = cut_lineage(state, "area-paths")
     else:
         raise RuntimeError("area tree did not resolve; raise max_rounds")
     ok = ~F.col("cycle")

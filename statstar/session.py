@@ -13,20 +13,43 @@ class NoSharedFolderError(RuntimeError):
     """Raised when the session names no shared folder for job output."""
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by the session (``spark.checkpoint.dir``)."""
+def _checkpoint_dir(spark: SparkSession) -> str | None:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         try:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:  # Spark Connect has no SparkContext
             root = None
+    return root or None
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder for job output named by the session.
+
+    ``spark.checkpoint.dir`` when set, else the catalog's warehouse location
+    (``spark.sql.warehouse.dir``), which a cluster configures on shared storage.
+    """
+    root = _checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise NoSharedFolderError(
             "set spark.checkpoint.dir to a folder every executor can reach")
     return root.rstrip("/")
 
 
+def cut_lineage(df, label: str = "lineage"):
+    """Materialise ``df`` and return a DataFrame that no longer recomputes its plan.
+
+    Uses ``checkpoint()`` when the session has a checkpoint folder, else writes the
+    rows as Parquet to a fresh folder under the shared root and reads them back.
+    """
+    spark = df.sparkSession
+    if _checkpoint_dir(spark):
+        return df.checkpoint()
+    path = new_workspace(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared root for one job run."""
     return f"{shared_root(spark)}/statstar/{label}-{uuid.uuid4().hex[:12]}"
