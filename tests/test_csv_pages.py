@@ -118,3 +118,16 @@ def test_very_long_quoted_field(spark):
     pages = spark.createDataFrame([(1, f"value_text,value\n{quoted},5\n")], "reply_id bigint, body string")
     row = parse_csv_pages(pages, ["value_text", "value"]).first()
     assert row.value_text == long_text and row.value == "5"
+
+
+def test_harmonized_pages_are_the_distinct_parsed_records(spark, odd_dir, scratch_dir):
+    from statstar.plans.pages import harmonize_landed_pages
+    got = harmonize_landed_pages(spark, odd_dir, base_uri=scratch_dir, namespace="pages_ns")
+    rows = sorted(set(tuple(r[:-1]) for r in
+                      (tuple(x) for x in got.collect())), key=repr)
+    table = pq.read_table(os.path.join(odd_dir, "landed_pages.parquet")).to_pylist()
+    want = sorted({row[2:] for r in table if r["status"] == 200
+                   for row in brute_force_rows(r["reply_id"], r["body"])}, key=repr)
+    assert rows == want
+    assert got.count() == len(want)
+    assert {r.snapshot_date for r in got.select("snapshot_date").distinct().collect()} == {"2025-01-09"}
