@@ -260,3 +260,40 @@ CURATE_STAR_SCHEMA_SQL = " UNION ALL ".join(
                       *[(f"dim_slot_{n}", _slot_sql(n)) for n in SLOTS],
                       ("dim_variable", DIM_VARIABLE_SQL), ("dim_section", DIM_SECTION_SQL),
                       ("dim_period", DIM_PERIOD_SQL), ("dim_year", DIM_YEAR_SQL)])
+
+
+def key_uniqueness(positions: DataFrame, observations: DataFrame, separator: str | None = None) -> DataFrame:
+    """Slot-dimension keys that stand for more than one labelled row.
+
+    Per slot and key: the dimension rows sharing it, the distinct (dimension,
+    position) pairs among them (more than one: parts joined without a separator
+    collide) and the distinct labels (more than one: a member relabelled or named
+    differently by section).
+    """
+    parts = []
+    for n in SLOTS:
+        dim = slot_dimension(positions, observations, n, separator).withColumnRenamed(
+            f"slot_key_{n}", "slot_key")
+        parts.append(dim.withColumn("slot", F.lit(n)))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    g = rows.groupBy("slot", "slot_key").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("dimension_id", "position_id").alias("pairs"),
+        F.count_distinct(F.struct("dimension_name", "position_name")).alias("labels"))
+    return g.where(F.col("rows") > 1).select(F.col("slot").cast("int").alias("slot"), "slot_key",
+                                             "rows", "pairs", "labels")
+
+
+def dimension_key_uniqueness(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Keys of the four slot dimensions that repeat, and why."""
+    return key_uniqueness(landing_table(spark, landing_dir, "positions"),
+                          landing_table(spark, landing_dir, "observations"))
+
+
+DIMENSION_KEY_UNIQUENESS_SQL = " UNION ALL ".join(f"""
+SELECT {n} AS slot, slot_key_{n} AS slot_key, count(*) AS rows,
+       count(DISTINCT (dimension_id, position_id)) AS pairs,
+       count(DISTINCT (dimension_name, position_name)) AS labels
+FROM ({_slot_sql(n)}) d GROUP BY slot_key_{n} HAVING count(*) > 1""" for n in SLOTS)
