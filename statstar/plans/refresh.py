@@ -18,16 +18,17 @@ from statstar.sources.csvpages import read_csv_pages
 
 
 def harmonize_landing(spark: SparkSession, landing_root: str, dataset_tables: dict,
-                      observation_glob: str, base_uri: str, namespace: str,
+                      observation_folders, base_uri: str, namespace: str,
                       snapshot_date: str = DEFAULT_SNAPSHOT_DATE, allow_empty: bool = True) -> list:
     """Harmonize landed CSV files (all runs) into the harmonized tables.
 
     ``dataset_tables`` maps a landed dataset folder to its table (e.g. 'area' ->
-    'areas'); observation files are found with ``observation_glob`` under the root.
-    Files are read with their own headers.  Returns [(table_name, rows)].
+    'areas'); ``observation_folders`` names the folders of observation datasets, read
+    with one glob.  Files are read with their own headers.  Returns [(table_name, rows)].
     """
     root = landing_root.rstrip("/")
-    jobs = [("observations", f"{root}/{observation_glob}/run_time=*/*.csv", OBSERVATION_COLUMNS)]
+    folders = "{" + ",".join(sorted(observation_folders)) + "}"
+    jobs = [("observations", f"{root}/{folders}/run_time=*/*.csv", OBSERVATION_COLUMNS)]
     jobs += [(table, f"{root}/{folder}/run_time=*/*.csv", DICTIONARY_COLUMNS[table])
              for folder, table in dataset_tables.items()]
     counts = []
@@ -63,20 +64,9 @@ def refresh_warehouse(spark: SparkSession, specs: DataFrame, observation_request
                specs.where(F.col("subcategory").isin(*SUBCATEGORY_TABLES))
                .select("dataset", "subcategory").collect()}
     obs_folders = [r["dataset"] for r in observation_specs(specs).select("dataset").collect()]
-    prefix = _common_prefix(obs_folders)
-    h = harmonize_landing(spark, root, folders, f"{prefix}*", warehouse_uri, harmonized_namespace,
+    h = harmonize_landing(spark, root, folders, obs_folders, warehouse_uri, harmonized_namespace,
                           snapshot_date)
     c = curate_star(spark, harmonized_namespace, warehouse_uri, curated_namespace, snapshot_date)
     hdf = spark.createDataFrame([("harmonize", n, r) for n, r in h], "step string, table_name string, rows bigint")
     cdf = c.select(F.lit("curate").alias("step"), "table_name", "rows")
     return landed.unionByName(hdf).unionByName(cdf)
-
-
-def _common_prefix(names) -> str:
-    if not names:
-        return ""
-    first, last = min(names), max(names)
-    i = 0
-    while i < min(len(first), len(last)) and first[i] == last[i]:
-        i += 1
-    return first[:i]

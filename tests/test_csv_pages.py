@@ -131,3 +131,8 @@ def test_harmonized_pages_are_the_distinct_parsed_records(spark, odd_dir, scratc
     assert rows == want
     assert got.count() == len(want)
     assert {r.snapshot_date for r in got.select("snapshot_date").distinct().collect()} == {"2025-01-09"}
+
+
+def test_no_landed_files_gives_an_empty_table(spark, scratch_dir):
+    df = read_csv_pages(spark, f"{scratch_dir}/nothing/run_time=*/*.csv", ["a", "b"])
+    assert df.columns == ["a", "b"] and df.count() == 0
