@@ -7,7 +7,7 @@ is checkpointed to the session's shared folder to keep the plan short.
 A walk that meets an area twice is a cycle and is reported as broken.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statstar.session import cut_lineage
@@ -16,12 +16,11 @@ from statstar.sources.landing import landing_table
 
 def newest_parents(areas: DataFrame) -> DataFrame:
     """(area_id, parent_id): parent from the area's newest run, the least if several
-    (NULL lowest)."""
-    newest = areas.groupBy("area_id").agg(F.max("run_time").alias("_rt"))
-    rows = areas.join(newest, "area_id").where(F.col("run_time") == F.col("_rt"))
-    best = rows.groupBy("area_id").agg(
-        F.min(F.struct(F.col("parent_id").isNotNull().alias("_has"), "parent_id")).alias("_p"))
-    return best.select("area_id", F.col("_p.parent_id").alias("parent_id"))
+    (NULL lowest).  One window pass over the (fixed-size) area dictionary."""
+    w = Window.partitionBy("area_id").orderBy(F.col("run_time").desc(),
+                                              F.col("parent_id").asc_nulls_first())
+    return (areas.select("area_id", "parent_id", F.row_number().over(w).alias("_rank"))
+            .where(F.col("_rank") == 1).drop("_rank"))
 
 
 def ancestor_paths(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:

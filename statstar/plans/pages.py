@@ -42,7 +42,8 @@ def harmonize_landed_pages(spark: SparkSession, landing_dir: str,
     pages = _ok_pages(spark, landing_dir)
     df = harmonized(page_rows(pages), OBSERVATION_COLUMNS, snapshot_date)
     return store_table(spark, df, namespace or unique_namespace("harmonized"), "observations",
-                       base_uri or new_workspace(spark, "harmonized"), allow_empty=allow_empty)
+                       base_uri or new_workspace(spark, "harmonized"), allow_empty=allow_empty,
+                       source=pages)
 
 
 def header_drift(pages: DataFrame) -> DataFrame:
