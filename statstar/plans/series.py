@@ -263,13 +263,14 @@ def series_trend_forecast(spark, landing_dir):
 # ---------------------------------------------------------------- periods
 
 def _latest_period_codes(periods: DataFrame) -> DataFrame:
-    """frequency_id and type_id of each period from its newest run (least pair if several)."""
-    newest = periods.groupBy("period_id").agg(F.max("run_time").alias("_rt"))
-    rows = periods.join(newest, (periods.period_id == newest.period_id)
-                        & (periods.run_time == newest._rt)).drop(newest.period_id)
-    best = rows.groupBy("period_id").agg(F.min(F.struct("frequency_id", "type_id")).alias("_c"))
-    return best.select("period_id", F.col("_c.frequency_id").alias("frequency_id"),
-                       F.col("_c.type_id").alias("type_id"))
+    """frequency_id and type_id of each period from its newest run (least pair if
+    several, NULL lowest); one window pass over the period dictionary."""
+    w = Window.partitionBy("period_id").orderBy(
+        F.col("run_time").desc(), F.col("frequency_id").asc_nulls_first(),
+        F.col("type_id").asc_nulls_first())
+    return (periods.select("period_id", "frequency_id", "type_id",
+                           F.row_number().over(w).alias("_rank"))
+            .where(F.col("_rank") == 1).drop("_rank"))
 
 
 # Sub-annual single-period frequencies and how many periods make a year.
