@@ -112,7 +112,8 @@ def fetch_and_land(requests: DataFrame, transport_factory, landing_root: str, ru
     tasks = tasks or _default_tasks(requests.sparkSession)
     per_task = requests_per_second / tasks if requests_per_second else None
     root_uri = landing_root
-    context = [c for c in requests.columns if c not in _REQUEST_COLUMNS]
+    from statstar.ingest.grid import PAGE_PARAMETER
+    page_part = f"&{PAGE_PARAMETER}="
 
     def run(batches):
         transport = transport_factory()
@@ -131,7 +132,7 @@ def fetch_and_land(requests: DataFrame, transport_factory, landing_root: str, ru
                 page = (0 if start is None or start != start else int(start)) if paged else None
                 fetched = 0
                 while True:
-                    url = req["url_prefix"] + (f"&numer-strony={page}" if paged else "") + req["url_suffix"]
+                    url = req["url_prefix"] + (f"{page_part}{page}" if paged else "") + req["url_suffix"]
                     attempts, status, body, error = 0, None, None, None
                     while True:
                         attempts += 1
