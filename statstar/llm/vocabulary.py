@@ -14,7 +14,7 @@ import numpy as np
 #: Encoders of this worker process by vocabulary digest, kept from task to task.
 _ENCODERS: dict = {}
 #: Words remembered per worker, and the longest word worth remembering.
-MEMO_WORDS = 600_000
+MEMO_WORDS = 1_200_000
 MEMO_WORD_CHARS = 64
 #: Characters of text encoded together.
 CHUNK_CHARS = 4_000_000
