@@ -3,6 +3,7 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statstar.session import new_workspace
 
@@ -25,3 +26,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder`` (default: environment variable TOKENIZER_DIR)."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """Mark a table of short rows for broadcast if it has at most ``rows`` rows.
+
+    A larger one is returned unmarked and joined by a shuffle, whose skewed keys
+    adaptive execution splits.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
