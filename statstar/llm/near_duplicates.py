@@ -208,3 +208,21 @@ def duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 def document_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document: four-word shingles, similarity of at least 0.85."""
     return duplicate_groups(read_documents(spark, data_dir), words=4, percent=85)
+
+
+def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
+                            text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each duplicate group: the one with the smallest id.
+
+    Rows that repeat an id and text count as one; documents without words all stay.
+    """
+    groups = stored(duplicate_groups(docs, words, percent, id_col, text_col), "duplicate-groups")
+    surplus = groups.where(~F.col("component_id").eqNullSafe(F.col(id_col))).select(F.col(id_col).alias("surplus_id")).distinct()
+    left = docs.join(broadcast_if_small(surplus), F.col(id_col).eqNullSafe(F.col("surplus_id")), "left_anti")
+    repeated = groups.where("n_shingles > 0").groupBy(F.col(id_col).alias("repeated_id")).count().where("count > 1").select("repeated_id")
+    if repeated.isEmpty():
+        return left
+    again = F.col(id_col).eqNullSafe(F.col("repeated_id"))
+    repeated = broadcast_if_small(repeated)
+    return left.join(repeated, again, "left_anti").unionByName(
+        left.join(repeated, again, "left_semi").dropDuplicates([id_col, text_col]))
