@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statstar.llm.components import connected_components
-from statstar.llm.storage import broadcast_if_small, read_documents, stored
+from statstar.llm.storage import broadcast_if_small, read_documents, slices, stored
 
 SHINGLE = 5
 BINS = 32
@@ -72,7 +72,7 @@ def _occurrences(docs: DataFrame, min_chars: int) -> DataFrame:
     def read(batches):
         import pyarrow as pa
         from xxhash import xxh64_intdigest
-        for batch in batches:
+        for batch in slices(batches):
             rows, places, numbers, new, seen = [], [], [], {}, set()
             for place, text in enumerate(batch.column("text").to_pylist()):
                 for number, line in enumerate((text or "").split("\n")):

@@ -9,7 +9,7 @@ length.  All sequences but the last are full, so padding is below one sequence i
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statstar.llm.storage import read_documents, stored, tokenizer_path
+from statstar.llm.storage import read_documents, slices, stored, tokenizer_path
 from statstar.llm.vocabulary import Vocabulary
 
 #: Ids per stored row; longer documents span several rows, so a row stays small.
@@ -27,22 +27,23 @@ def _encoded(docs: DataFrame, vocabulary: Vocabulary, end_id: int, id_col: str,
     def encode(batches):
         import pyarrow as pa
         from pyspark import TaskContext
-        part, at, encoder = TaskContext.get().partitionId(), 0, vocabulary.encoder()
-        for batch in batches:
-            rows, size = [], 0
-            for i, ids in enumerate(encoder.encode(batch.column("text").to_pylist())):
-                ids += end
-                total = len(ids) // 4
-                for start in range(0, total, RUN_IDS):
-                    run = ids[4 * start:4 * (start + RUN_IDS)]
-                    rows.append((i, part, at, start, total, len(run) // 4, run))
-                    at += len(run) // 4
-                    size += len(run)
-                if size > 32_000_000:
+        part, at = TaskContext.get().partitionId(), 0
+        with vocabulary.encoder() as encoder:
+            for batch in slices(batches):
+                rows, size = [], 0
+                for i, ids in enumerate(encoder.encode(batch.column("text").to_pylist())):
+                    ids += end
+                    total = len(ids) // 4
+                    for start in range(0, total, RUN_IDS):
+                        run = ids[4 * start:4 * (start + RUN_IDS)]
+                        rows.append((i, part, at, start, total, len(run) // 4, run))
+                        at += len(run) // 4
+                        size += len(run)
+                    if size > 8_000_000:
+                        yield _batch(pa, batch, rows)
+                        rows, size = [], 0
+                if rows:
                     yield _batch(pa, batch, rows)
-                    rows, size = [], 0
-            if rows:
-                yield _batch(pa, batch, rows)
 
     id_type = source.schema["doc_id"].dataType.simpleString()
     return source.mapInArrow(encode, ENCODED_SCHEMA.format(id_type=id_type))

@@ -35,3 +35,10 @@ def broadcast_if_small(df: DataFrame, rows: int = 500_000) -> DataFrame:
     adaptive execution splits.
     """
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def slices(batches, rows: int = 1000):
+    """Arrow batches cut to at most ``rows`` rows, so that a worker holds few texts at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)

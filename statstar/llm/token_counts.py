@@ -8,7 +8,7 @@ once, however many documents share it - and appends their counts.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statstar.llm.storage import read_documents, tokenizer_path
+from statstar.llm.storage import read_documents, slices, tokenizer_path
 from statstar.llm.vocabulary import Vocabulary
 from statstar.session import new_workspace
 
@@ -53,11 +53,11 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, cache_path: str, id_co
 
     def encode(batches):
         import pyarrow as pa
-        encoder = vocabulary.encoder()
-        for batch in batches:
-            counts = [len(ids) // 4 for ids in encoder.encode(batch.column("content").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(counts, pa.int64())],
-                                             ["digest", "n_tokens"])
+        with vocabulary.encoder() as encoder:
+            for batch in slices(batches):
+                counts = [len(ids) // 4 for ids in encoder.encode(batch.column("content").to_pylist())]
+                yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(counts, pa.int64())],
+                                                 ["digest", "n_tokens"])
 
     missing.mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(path)
     keyed = docs.select(F.col(id_col), digest.alias("digest"),

@@ -2,22 +2,23 @@
 
 A :class:`Vocabulary` carries the file's content, so executors need no copy of the
 file.  Many tokenizers drop white space before they merge characters; a word then has
-the same ids wherever it stands, and each worker encodes a repeated word only once.
+the same ids wherever it stands, and a task encodes a repeated word only once.
 """
 
 import hashlib
 import json
 import os
+from contextlib import contextmanager
 
 import numpy as np
 
 #: Encoders of this worker process by vocabulary digest, kept from task to task.
 _ENCODERS: dict = {}
-#: Words remembered per worker, and the longest word worth remembering.
-MEMO_WORDS = 1_200_000
+#: Words remembered per task, and the longest word worth remembering.
+MEMO_WORDS = 600_000
 MEMO_WORD_CHARS = 64
 #: Characters of text encoded together.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 2_000_000
 
 _TO_SPACE = {ord(c): " " for c in "\t\n\r"}
 
@@ -34,11 +35,14 @@ class Vocabulary:
         self.digest = hashlib.sha256(self.content).hexdigest()
         self.drops_space = self.kind == ".json" and _drops_space(_load_json(self.content))
 
-    def encoder(self) -> "Encoder":
-        """This process's encoder for the vocabulary."""
-        if self.digest not in _ENCODERS:
-            _ENCODERS[self.digest] = Encoder(self)
-        return _ENCODERS[self.digest]
+    @contextmanager
+    def encoder(self):
+        """This process's encoder for the vocabulary; its memory of words ends with the block."""
+        encoder = _ENCODERS.get(self.digest) or _ENCODERS.setdefault(self.digest, Encoder(self))
+        try:
+            yield encoder
+        finally:
+            encoder.memo.clear()
 
 
 def _load_json(content: bytes):
