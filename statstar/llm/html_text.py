@@ -13,6 +13,8 @@ from html import unescape
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statstar.llm.storage import small_batches
+
 #: A comment, a declaration or a tag.  A quote that never ends does not hide the tag's end.
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)"""
                     r"""((?:[^>"']++|"[^"]{0,2000}"|'[^']{0,2000}')*+>|[^>]*+>)""", re.S)
@@ -240,6 +242,8 @@ def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text
     Every row stays, whatever its markup; a null page has an empty text.  An existing
     ``text_col`` is replaced.
     """
+    small_batches(pages.sparkSession)
+
     @F.pandas_udf("string")
     def render(html):
         return html.map(visible_text, na_action=None).astype(object)

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statstar.llm.storage import read_documents
+from statstar.llm.storage import read_documents, small_batches
 
 DIMENSIONS = 8192
 #: Characters profiled at a time, so that a very long text needs little memory.
@@ -115,6 +115,7 @@ def fit_languages(docs: DataFrame, clusters: int = 4, fit_docs: int = 1000, tole
     rejected if its cosine is below ``tolerance`` times the lowest one that 99 in 100
     training texts of like length reach.  Rows without a label are ignored.
     """
+    small_batches(docs.sparkSession)
     labelled = docs.where(F.col(lang_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     found, n = _document_frequencies(labelled.select("text"))
@@ -165,6 +166,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     A null text, or one without a letter, is ``und`` with score 0 and not accepted.  Equal
     texts get equal answers; existing columns of these names are replaced.
     """
+    small_batches(docs.sparkSession)
+
     @F.pandas_udf("pred string, score double, accepted boolean")
     def predict(texts):
         import pandas as pd

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statstar.llm.components import connected_components
-from statstar.llm.storage import broadcast_if_small, read_documents, slices, stored
+from statstar.llm.storage import broadcast_if_small, read_documents, small_batches, stored
 
 SHINGLE = 5
 BINS = 32
@@ -72,7 +72,7 @@ def _occurrences(docs: DataFrame, min_chars: int) -> DataFrame:
     def read(batches):
         import pyarrow as pa
         from xxhash import xxh64_intdigest
-        for batch in slices(batches):
+        for batch in batches:
             rows, places, numbers, new, seen = [], [], [], {}, set()
             for place, text in enumerate(batch.column("text").to_pylist()):
                 for number, line in enumerate((text or "").split("\n")):
@@ -150,6 +150,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.85, min_chars:
     text may become empty, and a null one stays null.  Rows that share an id count as one
     document: if their texts are equal, both keep the line.
     """
+    small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     seen = stored(_occurrences(texts, max(min_chars, SHINGLE)), "line-occurrences")
     lines = stored(seen.groupBy("line").agg(F.min(F.struct("id", "line_no")).alias("place"), F.count("*").alias("n"),

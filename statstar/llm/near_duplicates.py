@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from statstar.llm.components import connected_components
 from statstar.llm.shingles import most_overlap, set_digest, signature, similar, word_shingles
-from statstar.llm.storage import broadcast_if_small, read_documents, slices, stored
+from statstar.llm.storage import broadcast_if_small, read_documents, small_batches, stored
 
 #: Shingles ordered last for being frequent.  It steers cost only: any choice gives the same links.
 FREQUENT_SHINGLES = 200_000
@@ -31,7 +31,7 @@ def _frequent(texts: DataFrame, words: int) -> np.ndarray:
     """Shingles that stand in many documents, counted over all of them."""
     def count(batches):
         import pyarrow as pa
-        for batch in slices(batches, 2500):
+        for batch in batches:
             sets = {set_digest(s): s for t in batch.column("text") if len(s := word_shingles(t.as_py(), words))}
             if sets:
                 shingles, n = np.unique(np.concatenate(list(sets.values())), return_counts=True)
@@ -50,7 +50,7 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def profile(batches):
         import pyarrow as pa
-        for batch in slices(batches):
+        for batch in batches:
             n, digests, keys, bits, seen = [], [], [], [], set()
             for text in batch.column("text"):
                 shingles = word_shingles(text.as_py(), words)
@@ -92,7 +92,7 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, p
 
     def shingle(batches):
         import pyarrow as pa
-        for batch in slices(batches):
+        for batch in batches:
             sets = [word_shingles(t.as_py(), words) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([pa.array([set_digest(s) for s in sets], pa.binary()),
                                               pa.array([s.tobytes() for s in sets], pa.binary())], ["digest", "shingles"])
@@ -157,6 +157,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     between digests of different sets, enough to connect each group; and (digest, component).
     Equal sets have equal digests.  A null text or one without words has no shingle and no link.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     profiles = stored(_profiles(docs, words, percent), "profiles")
     classes = stored(profiles.where("n_shingles > 0").groupBy("digest").agg(

@@ -9,7 +9,7 @@ length.  All sequences but the last are full, so padding is below one sequence i
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statstar.llm.storage import read_documents, slices, stored, tokenizer_path
+from statstar.llm.storage import read_documents, small_batches, stored, tokenizer_path
 from statstar.llm.vocabulary import Vocabulary
 
 #: Ids per stored row; longer documents span several rows, so a row stays small.
@@ -29,7 +29,7 @@ def _encoded(docs: DataFrame, vocabulary: Vocabulary, end_id: int, id_col: str,
         from pyspark import TaskContext
         part, at = TaskContext.get().partitionId(), 0
         with vocabulary.encoder() as encoder:
-            for batch in slices(batches):
+            for batch in batches:
                 rows, size = [], 0
                 for i, ids in enumerate(encoder.encode(batch.column("text").to_pylist())):
                     ids += end
@@ -67,6 +67,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, length: int = 2048,
     and rows are packed like any other, other columns are ignored, and an empty table
     gives an empty result.
     """
+    small_batches(docs.sparkSession)
     runs = stored(_encoded(docs, vocabulary, end_id, id_col, text_col), "token-runs")
     # One row per input partition, whatever the number of documents.
     totals = runs.groupBy("part").agg(F.sum("n").alias("total"))

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statstar.llm.storage import read_documents
+from statstar.llm.storage import read_documents, small_batches
 
 TEXT_DIMENSIONS = 2048
 NAMES = 64
@@ -111,6 +111,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_labelled: int = 4000, fi
     Both samples are chosen by a hash of doc_id.  Documents whose labels contradict each other,
     or are null, count as unlabelled.  Returns the two classifiers, or None without both classes.
     """
+    small_batches(docs.sparkSession)
     known = labels.groupBy("doc_id").agg(F.min(label_col).alias("low"), F.max(label_col).alias("high")).where(
         "low = high").select("doc_id", F.col("low").cast("int").alias("label"))
     ids = docs.select("doc_id").where("doc_id is not null").distinct().join(known, "doc_id", "left")
@@ -141,6 +142,8 @@ def score_quality(docs: DataFrame, models) -> DataFrame:
     The combined score averages both views' log odds, the text view counting double.  A null
     text is scored as empty; equal rows score equally.  Without models every score is 0.5.
     """
+    small_batches(docs.sparkSession)
+
     @F.pandas_udf("text double, meta double")
     def score(text, source, lang):
         import pandas as pd

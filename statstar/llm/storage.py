@@ -37,8 +37,12 @@ def broadcast_if_small(df: DataFrame, rows: int = 500_000) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
-def slices(batches, rows: int = 1000):
-    """Arrow batches cut to at most ``rows`` rows, so that a worker holds few texts at once."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+def small_batches(spark: SparkSession, rows: int = 500) -> None:
+    """Let at most ``rows`` rows at a time travel between Spark and Python in this session.
+
+    Rows of the operators here hold whole documents, and Spark's default of 10,000 would fill
+    buffers of hundreds of megabytes on both sides.  A lower setting is left as it is.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, str(rows))

@@ -8,7 +8,7 @@ once, however many documents share it - and appends their counts.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statstar.llm.storage import read_documents, slices, tokenizer_path
+from statstar.llm.storage import read_documents, small_batches, tokenizer_path
 from statstar.llm.vocabulary import Vocabulary
 from statstar.session import new_workspace
 
@@ -41,6 +41,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, cache_path: str, id_co
     shared storage; one run at a time may append to it.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     path = f"{cache_path.rstrip('/')}/tokenizer={vocabulary.digest[:16]}"
     content = _content(F.col(text_col), vocabulary)
     digest = F.unhex(F.sha2(content.cast("binary"), 256))
@@ -54,7 +55,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, cache_path: str, id_co
     def encode(batches):
         import pyarrow as pa
         with vocabulary.encoder() as encoder:
-            for batch in slices(batches):
+            for batch in batches:
                 counts = [len(ids) // 4 for ids in encoder.encode(batch.column("content").to_pylist())]
                 yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(counts, pa.int64())],
                                                  ["digest", "n_tokens"])
