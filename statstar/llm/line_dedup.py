@@ -1,8 +1,8 @@
 """Removing lines that occur elsewhere in the corpus, exactly or nearly.
 
 Equal lines are grouped first.  Each distinct line gets a MinHash signature of its character
-shingles; lines that agree in a band of the signature are candidates, and their exact Jaccard
-similarity decides.  Connected lines form a component, of which the first occurrence by
+shingles.  Lines that agree in a band of the signature are candidates; those whose whole
+signatures are alike are compared by their exact Jaccard similarity.  Connected lines form a component, of which the first occurrence by
 document id and line number stays.
 """
 
@@ -17,6 +17,8 @@ SHINGLE = 5
 BINS = 32
 #: Signature values in a band: 8 bands find a pair of similarity 0.85 in 99.7 of 100 cases.
 BAND = 4
+#: Candidates go on if their signatures agree in so many bins fewer than expected at the limit.
+SLACK_BINS = 12
 _EMPTY = np.uint32(0xFFFFFFFF)
 
 
@@ -25,8 +27,10 @@ def normal_line(line: str) -> str:
     return " ".join(line.lower().split())
 
 
-def line_bands(lines: list[str]) -> np.ndarray:
-    """Band hashes (lines x BINS / BAND) of every line, all of which have at least SHINGLE characters.
+def line_signatures(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Band hashes (lines x BINS / BAND) and signatures of one byte a bin (lines x BINS).
+
+    All lines must have at least SHINGLE characters.
 
     One hash of each shingle picks a bin and competes for its minimum; an empty bin
     borrows from the next filled one.
@@ -53,22 +57,26 @@ def line_bands(lines: list[str]) -> np.ndarray:
     bands = np.zeros((len(lines), BINS // BAND), np.uint64)
     for i in range(BAND):
         bands = (bands ^ (bands >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + least[:, i::BAND] + np.uint64(1)
-    return bands ^ np.arange(BINS // BAND, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    return bands ^ np.arange(BINS // BAND, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93), least.astype(np.uint8)
 
 
-def _all_bands(lines: dict[int, str], chars: int = 2_000_000):
-    """Yield (key, bands) of every line, computed for about ``chars`` characters at a time."""
+def _all_signatures(lines: dict[int, str], chars: int = 2_000_000):
+    """Yield (key, bands, signature) of every line, computed for about ``chars`` characters at a time."""
     chosen, size, left = {}, 0, len(lines)
     for key, line in lines.items():
         chosen[key] = line
         size, left = size + len(line), left - 1
         if size > chars or not left:
-            yield from zip(chosen, line_bands(list(chosen.values())).view(np.int64))
+            bands, signatures = line_signatures(list(chosen.values()))
+            yield from zip(chosen, bands.view(np.int64), map(bytes, signatures))
             chosen, size = {}, 0
 
 
 def _occurrences(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(line, id, line_no, bands) of every line long enough; bands once for equal lines of a batch."""
+    """(line, id, line_no, bands, signature) of every line long enough.
+
+    Equal lines of a batch have bands and signature once.
+    """
     def read(batches):
         import pyarrow as pa
         from xxhash import xxh64_intdigest
@@ -86,14 +94,16 @@ def _occurrences(docs: DataFrame, min_chars: int) -> DataFrame:
                         numbers.append(number)
             if not rows:
                 continue
-            bands = [None] * len(rows)
-            for at, own in _all_bands(new):
-                bands[at] = own
+            bands, signatures = [None] * len(rows), [None] * len(rows)
+            for at, bands[at], signatures[at] in _all_signatures(new):
+                pass
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.array(rows, np.uint64).view(np.int64)), batch.column("id").take(pa.array(places)),
-                 pa.array(numbers, pa.int32()), pa.array(bands, pa.list_(pa.int64()))], ["line", "id", "line_no", "bands"])
+                 pa.array(numbers, pa.int32()), pa.array(bands, pa.list_(pa.int64())),
+                 pa.array(signatures, pa.binary())], ["line", "id", "line_no", "bands", "signature"])
 
-    return docs.mapInArrow(read, f"line bigint, id {docs.schema['id'].dataType.simpleString()}, line_no int, bands array<bigint>")
+    id_type = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(read, f"line bigint, id {id_type}, line_no int, bands array<bigint>, signature binary")
 
 
 def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -114,13 +124,23 @@ def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Verified links (a, b) between the distinct lines (line, place, bands)."""
+    """Verified links (a, b) between the distinct lines (line, place, bands, signature)."""
     bands = lines.select("line", F.explode("bands").alias("band"))
     buckets = stored(bands.groupBy("band").agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first != last"), "buckets")
     # Linear in a bucket's size: every line is compared with its first and its last one.
     met = bands.join(broadcast_if_small(buckets), "band")
-    pairs = stored(met.select(F.col("line").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a != b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
+    pairs = met.select(F.col("line").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a != b").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+    @F.pandas_udf("boolean")
+    def promising(left, right):
+        import pandas as pd
+        left, right = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, BINS) for x in (left, right))
+        return pd.Series((left == right).sum(axis=1) >= similarity * BINS - SLACK_BINS)
+
+    signatures = lines.select("line", "signature")
+    pairs = stored(pairs.join(signatures.toDF("a", "signature_a"), "a").join(signatures.toDF("b", "signature_b"), "b").where(
+        promising("signature_a", "signature_b")).select("a", "b"), "line-pairs")
     ends = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
     texts = stored(_texts(docs, lines.join(ends, "line", "left_semi")), "line-texts")
 
@@ -154,7 +174,8 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.85, min_chars:
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     seen = stored(_occurrences(texts, max(min_chars, SHINGLE)), "line-occurrences")
     lines = stored(seen.groupBy("line").agg(F.min(F.struct("id", "line_no")).alias("place"), F.count("*").alias("n"),
-                                            F.first("bands", True).alias("bands")), "lines")
+                                            F.first("bands", True).alias("bands"),
+                                            F.first("signature", True).alias("signature")), "lines")
     groups = stored(connected_components(similar_lines(texts, lines, similarity)), "line-groups")
     named = lines.join(broadcast_if_small(groups), F.col("line") == F.col("node"), "left")
     alone = named.where("node is null and n > 1").select("line", F.col("place").alias("kept"))

@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from statstar.llm.line_dedup import line_bands, normal_line, remove_repeated_lines
+from statstar.llm.line_dedup import line_signatures, normal_line, remove_repeated_lines
 
 
 def _shingles(line):
@@ -60,6 +60,6 @@ def test_bands_find_similar_lines():
         line = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=rng.randint(60, 300)))
         at = rng.randrange(len(line) - 8)
         other = line[:at] + "#" + line[at + 1:]
-        a, b = line_bands([line, other])
-        found += bool(np.isin(a, b).any())
+        (a, b), (signature, changed) = line_signatures([line, other])
+        found += bool(np.isin(a, b).any()) and (signature == changed).sum() >= 16
     assert found >= 490
