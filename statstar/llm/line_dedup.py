@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statstar.llm.components import connected_components
-from statstar.llm.storage import broadcast_if_small, read_documents, small_batches, stored
+from statstar.llm.storage import broadcast_if_small, read_documents, release_memory, small_batches, stored
 
 SHINGLE = 5
 BINS = 32
@@ -101,6 +101,7 @@ def _occurrences(docs: DataFrame, min_chars: int) -> DataFrame:
                 [pa.array(np.array(rows, np.uint64).view(np.int64)), batch.column("id").take(pa.array(places)),
                  pa.array(numbers, pa.int32()), pa.array(bands, pa.list_(pa.int64())),
                  pa.array(signatures, pa.binary())], ["line", "id", "line_no", "bands", "signature"])
+        release_memory()
 
     id_type = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(read, f"line bigint, id {id_type}, line_no int, bands array<bigint>, signature binary")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from statstar.llm.components import connected_components
 from statstar.llm.shingles import most_overlap, set_digest, signature, similar, word_shingles
-from statstar.llm.storage import broadcast_if_small, read_documents, small_batches, stored
+from statstar.llm.storage import broadcast_if_small, read_documents, release_memory, small_batches, stored
 
 #: Shingles ordered last for being frequent.  It steers cost only: any choice gives the same links.
 FREQUENT_SHINGLES = 200_000
@@ -38,6 +38,7 @@ def _frequent(texts: DataFrame, words: int) -> np.ndarray:
                 many = n >= max(4, len(sets) // 1000)
                 yield pa.RecordBatch.from_arrays([pa.array(shingles[many].view(np.int64)), pa.array(n[many], pa.int64())],
                                                  ["shingle", "n"])
+        release_memory()
 
     counted = texts.mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
     top = counted.orderBy(F.col("n").desc(), "shingle").limit(FREQUENT_SHINGLES).toPandas()
@@ -69,6 +70,7 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 [batch.column("id"), pa.array(n, pa.int64()), pa.array(digests, pa.binary()),
                  pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
                 ["id", "n_shingles", "digest", "keys", "bits"])
+        release_memory()
 
     id_type = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(profile, f"id {id_type}, n_shingles bigint, digest binary, keys array<bigint>, bits binary")

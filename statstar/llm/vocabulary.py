@@ -12,6 +12,8 @@ from contextlib import contextmanager
 
 import numpy as np
 
+from statstar.llm.storage import release_memory
+
 #: Encoders of this worker process by vocabulary digest, kept from task to task.
 _ENCODERS: dict = {}
 #: Words remembered per task, and the longest word worth remembering.
@@ -43,6 +45,7 @@ class Vocabulary:
             yield encoder
         finally:
             encoder.memo.clear()
+            release_memory()
 
 
 def _load_json(content: bytes):
