@@ -53,10 +53,15 @@ def plain_number(c) -> Column:
     return F.when(text.rlike(PLAIN_DECIMAL_PATTERN), text.try_cast("double"))
 
 
+def is_four_digit_year(col) -> Column:
+    """Whether the text is exactly four ASCII digits, without a line break after them."""
+    return (F.col(col) if isinstance(col, str) else col).rlike(r"\A[0-9]{4}\z")
+
+
 def four_digit_year(c) -> Column:
     """Year as int when the text is exactly four ASCII digits, else NULL."""
     col = _col(c)
-    return F.when(col.rlike(r"^[0-9]{4}$"), col.cast("int"))
+    return F.when(is_four_digit_year(col), col.cast("int"))
 
 
 def digits_year(c) -> Column:

@@ -12,6 +12,8 @@ ends the slice and is recorded in the log.  Pages of one slice are requested in
 order, in one task, because their number is not known in advance.
 """
 
+import math
+import re
 import sys
 import time
 
@@ -51,20 +53,25 @@ def record_count(body: str) -> int:
 
 
 class _Pacer:
-    """Spaces requests of one task so it stays within its share of the budget."""
+    """Gives each task send times of its own, so that all tasks together keep the budget.
 
-    def __init__(self, per_second):
-        self.interval = 1.0 / per_second if per_second else 0.0
-        self.next_at = 0.0
+    Task i of n may send at i / rate, i / rate + n / rate, and so on, by the common clock.
+    No two tasks share a time, however many there are and whenever they start.
+    """
+
+    def __init__(self, per_second, tasks: int, task: int):
+        self.period = tasks / per_second if per_second else 0.0
+        self.phase = task / per_second if per_second else 0.0
+        self.turn = None
 
     def wait(self):
-        if not self.interval:
+        if not self.period:
             return
-        now = time.monotonic()
-        if now < self.next_at:
-            time.sleep(self.next_at - now)
-            now = self.next_at
-        self.next_at = now + self.interval
+        turn = math.ceil((time.time() - self.phase) / self.period)
+        self.turn = turn if self.turn is None else max(turn, self.turn + 1)
+        send_at = self.phase + self.turn * self.period
+        while (left := send_at - time.time()) > 0:
+            time.sleep(left)
 
 
 def http_transport(timeout: float = 60.0):
@@ -84,17 +91,25 @@ def http_transport(timeout: float = 60.0):
     return factory
 
 
+def qualified_root(spark, landing_root: str) -> str:
+    """The root with its scheme; one without is on the file system where Spark looks for it."""
+    if re.match("[A-Za-z][A-Za-z0-9+.-]*:", landing_root):
+        return landing_root
+    path = spark._jvm.org.apache.hadoop.fs.Path(landing_root)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(path).toString()
+
+
 def _open_root(landing_root: str):
     from pyarrow import fs
-    filesystem, root = fs.FileSystem.from_uri(landing_root) if "://" in landing_root else (
-        fs.LocalFileSystem(), landing_root)
+    filesystem, root = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", landing_root)) if re.match(
+        "[A-Za-z][A-Za-z0-9+.-]*:", landing_root) else (fs.LocalFileSystem(), landing_root)
     return filesystem, root.rstrip("/")
 
 
 def fetch_and_land(requests: DataFrame, transport_factory, landing_root: str, run_time: str,
                    *, requests_per_second: float | None = None, tasks: int | None = None,
                    max_attempts: int = 3, retry_statuses=(429,), retry_wait_seconds: float = 60.0,
-                   token_provider=None, max_pages: int | None = None) -> DataFrame:
+                   token_provider=None) -> DataFrame:
     """Fetch every page of every request row and land each 200 body; return the fetch log.
 
     ``requests`` has the columns of ``request_urls`` (plus an optional ``start_page``
@@ -110,14 +125,14 @@ def fetch_and_land(requests: DataFrame, transport_factory, landing_root: str, ru
     ship_by_value(sys.modules[__name__], sys.modules.get(getattr(transport_factory, "__module__", ""))
                   or sys.modules[__name__])
     tasks = tasks or _default_tasks(requests.sparkSession)
-    per_task = requests_per_second / tasks if requests_per_second else None
-    root_uri = landing_root
+    root_uri = qualified_root(requests.sparkSession, landing_root)
     from statstar.ingest.grid import PAGE_PARAMETER
     page_part = f"&{PAGE_PARAMETER}="
 
     def run(batches):
         transport = transport_factory()
-        pacer = _Pacer(per_task)
+        from pyspark import TaskContext
+        pacer = _Pacer(requests_per_second, tasks, TaskContext.get().partitionId())
         filesystem, root = _open_root(root_uri)
         headers = {"Accept": "text/csv"}
         if token_provider is not None:
@@ -130,7 +145,6 @@ def fetch_and_land(requests: DataFrame, transport_factory, landing_root: str, ru
                 size = None if size is None or size != size else int(size)
                 start = req.get("start_page")
                 page = (0 if start is None or start != start else int(start)) if paged else None
-                fetched = 0
                 while True:
                     url = req["url_prefix"] + (f"{page_part}{page}" if paged else "") + req["url_suffix"]
                     attempts, status, body, error = 0, None, None, None
@@ -161,13 +175,10 @@ def fetch_and_land(requests: DataFrame, transport_factory, landing_root: str, ru
                             f.write(data)
                         row.update(records=record_count(body), bytes=len(data), path=rel)
                     elif error is None and status is not None and status != 200:
-                        row["error"] = (body or "")[:200]
+                        row["error"] = body or ""
                     out.append(row)
-                    fetched += 1
                     if not paged or status != 200 or size is None or row["records"] != size:
                         break
-                    if max_pages is not None and fetched >= max_pages:
-                        break
                     page += 1
             yield _frame(out)
 

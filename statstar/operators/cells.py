@@ -11,7 +11,7 @@ partitions even when one variable holds a large share of the rows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statstar.functions.numbers import four_digit_year, plain_number
+from statstar.functions.numbers import is_four_digit_year, four_digit_year, plain_number
 from statstar.schema import ADDRESS_COLUMNS
 
 # Tie-break order for "the latest row of a cell": newest run, then latest landing,
@@ -45,7 +45,7 @@ def current_cells(observations: DataFrame, with_run: bool = False) -> DataFrame:
     (int), plus ``run_time`` when ``with_run``.
     """
     rows = (observations
-            .where(F.col("year_id").rlike(r"^[0-9]{4}$"))
+            .where(is_four_digit_year("year_id"))
             .select(*ADDRESS_COLUMNS, "run_time", plain_number("value").alias("_number")))
     best = F.max(F.struct("run_time", "_number")).alias("_best")
     cells = rows.groupBy(*ADDRESS_COLUMNS).agg(best)

@@ -18,20 +18,25 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statstar.functions.numbers import plain_number
+from statstar.functions.numbers import is_four_digit_year, plain_number
 from statstar.operators.cells import current_cells
 from statstar.plans.series import wide_by_year
 from statstar.schema import ADDRESS_COLUMNS, SERIES_COLUMNS
 from statstar.sources.landing import landing_table
 
 SERIES = list(SERIES_COLUMNS)
-YEARS = list(range(2010, 2023))
 
 
-def series_shapes(cells: DataFrame, min_years: int = 5) -> DataFrame:
-    """Series with a standardised yearly shape vector (``features``) and valued years."""
-    wide = wide_by_year(cells, YEARS[0], YEARS[-1])
-    vals = F.array(*[F.col(f"y{y}") for y in YEARS])
+def series_shapes(cells: DataFrame, min_years: int = 0) -> DataFrame:
+    """Series with a standardised yearly shape vector (``features``) and valued years.
+
+    The vector spans all years in the data.  A series with a single value, or none, has a
+    flat shape.
+    """
+    first, last = cells.agg(F.min("year"), F.max("year")).first()
+    years = range(first or 0, (last or 0) + 1)
+    wide = wide_by_year(cells, years[0], years[-1])
+    vals = F.array(*[F.col(f"y{y}") for y in years])
     known = F.filter(vals, lambda x: x.isNotNull())
     n = F.size(known)
     mean = F.try_divide(F.aggregate(known, F.lit(0.0), lambda acc, x: acc + x), n)
@@ -47,7 +52,7 @@ def series_shapes(cells: DataFrame, min_years: int = 5) -> DataFrame:
 
 
 def cluster_series(cells: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 40,
-                   min_years: int = 5):
+                   min_years: int = 0):
     """Fit k-means on series shapes; returns (assignments DataFrame, fitted model)."""
     shapes = series_shapes(cells, min_years)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
@@ -90,10 +95,10 @@ def _flag(c):
 def estimation_features(observations: DataFrame) -> DataFrame:
     """Current cells with leave-one-out features, a target (published cells) and a
     ``withheld`` flag for cells to estimate."""
-    obs = observations.where(F.col("year_id").rlike(r"^[0-9]{4}$"))
+    obs = observations.where(is_four_digit_year("year_id"))
     per_cell = obs.groupBy(*ADDRESS_COLUMNS).agg(F.max(F.struct(
         "run_time", plain_number("value").alias("num"),
-        (_flag("confidentiality_id") | _flag("missing_reason_id")).alias("withheld"))).alias("_b"))
+        (_flag("confidentiality_id") | _flag("missing_reason_id") | F.col("value").isNull()).alias("withheld"))).alias("_b"))
     cells = per_cell.select(*ADDRESS_COLUMNS, F.col("year_id").cast("int").alias("year"),
                             F.col("_b.num").alias("value"), F.col("_b.withheld").alias("withheld"))
     y = _signed_log(F.col("value"))

@@ -43,7 +43,7 @@ def harmonize_landed_pages(spark: SparkSession, landing_dir: str,
     df = harmonized(page_rows(pages), OBSERVATION_COLUMNS, snapshot_date)
     return store_table(spark, df, namespace or unique_namespace("harmonized"), "observations",
                        base_uri or new_workspace(spark, "harmonized"), allow_empty=allow_empty,
-                       source=pages)
+                       source=page_rows(pages))
 
 
 def header_drift(pages: DataFrame) -> DataFrame:

@@ -19,12 +19,14 @@ from statstar.sources.csvpages import read_csv_pages
 
 def harmonize_landing(spark: SparkSession, landing_root: str, dataset_tables: dict,
                       observation_folders, base_uri: str, namespace: str,
-                      snapshot_date: str = DEFAULT_SNAPSHOT_DATE, allow_empty: bool = True) -> list:
+                      snapshot_date: str = DEFAULT_SNAPSHOT_DATE, allow_empty: bool = False) -> list:
     """Harmonize landed CSV files (all runs) into the harmonized tables.
 
     ``dataset_tables`` maps a landed dataset folder to its table (e.g. 'area' ->
     'areas'); ``observation_folders`` names the folders of observation datasets, read
-    with one glob.  Files are read with their own headers.  Returns [(table_name, rows)].
+    with one glob.  Files are read with their own headers.  A dataset without any record
+    is refused unless ``allow_empty``, so a wrong folder never empties a good table.
+    Returns [(table_name, rows)].
     """
     root = landing_root.rstrip("/")
     folders = "{" + ",".join(sorted(observation_folders)) + "}"

@@ -14,7 +14,7 @@ from statstar.operators.members import used_members
 from statstar.plans.harmonize import HARMONIZED_TABLES, harmonize_dataset, run_concurrently
 from statstar.schema import DEFAULT_SNAPSHOT_DATE, DICTIONARY_COLUMNS, OBSERVATION_COLUMNS, SLOTS
 from statstar.session import new_workspace, unique_namespace
-from statstar.sinks.tables import ensure_namespace, snapshot_stamp, store_table
+from statstar.sinks.tables import refuse_empty, ensure_namespace, snapshot_stamp, store_table
 from statstar.sources.landing import landing_table
 
 
@@ -162,15 +162,16 @@ def star_tables(observations: DataFrame, positions: DataFrame, section_periods:
 
 def curate_star(spark: SparkSession, harmonized_namespace: str, base_uri: str,
                 namespace: str = "curated", snapshot_date: str = DEFAULT_SNAPSHOT_DATE,
-                separator: str | None = None) -> DataFrame:
+                separator: str | None = None, allow_empty: bool = False) -> DataFrame:
     """Build and write the star schema from harmonized catalog tables.
 
-    Reads ``{harmonized_namespace}.harmonized_*``; returns (table_name, rows) read back.
+    Harmonized observations without any row are refused unless ``allow_empty``.  Reads ``{harmonized_namespace}.harmonized_*``; returns (table_name, rows) read back.
     """
     def h(dataset):
         table, columns = HARMONIZED_TABLES[dataset]
         return spark.table(f"{harmonized_namespace}.{table}").select(*columns)
 
+    refuse_empty(h("observations"), allow_empty, f"{harmonized_namespace}.harmonized_observations")
     tables = star_tables(h("observations"), h("positions"), h("section_periods"),
                          h("periods"), h("year_dictionary"), separator)
     ensure_namespace(spark, namespace, f"{base_uri.rstrip('/')}/{namespace}")

@@ -18,15 +18,14 @@ def file_stream(spark: SparkSession, folder: str, dataset: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``dataset`` landed in ``folder``.
 
-    Files are named ``{dataset}.parquet`` or ``{dataset}-*.parquet``; the schema is
-    taken from the files already there.
+    ``{dataset}.parquet`` and ``{dataset}-*.parquet`` are single files or folders of part
+    files; the schema is taken from what is already there.
     """
-    pattern = f"{dataset}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    pattern = f"{folder.rstrip('/')}/{dataset}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(pattern).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(pattern)
 
 
 def _run(spark, landing_dir, dataset, start, label, workspace=None, **kw):

@@ -6,6 +6,8 @@ import os
 
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 from statstar.plans.pages import page_rows
 from statstar.schema import OBSERVATION_COLUMNS
 from statstar.sources.csvpages import parse_csv_pages, read_csv_pages
@@ -136,3 +138,18 @@ def test_harmonized_pages_are_the_distinct_parsed_records(spark, odd_dir, scratc
 def test_no_landed_files_gives_an_empty_table(spark, scratch_dir):
     df = read_csv_pages(spark, f"{scratch_dir}/nothing/run_time=*/*.csv", ["a", "b"])
     assert df.columns == ["a", "b"] and df.count() == 0
+
+
+def test_marks_and_last_blank_record_survive(spark):
+    from statstar.functions.csvtext import csv_record_count, csv_values
+    from statstar.ingest.fetch import record_count
+    line = 'a\u0001b,"c\u0002,d",\u00031,"",'
+    assert spark.range(1).select(csv_values(F.lit(line))).first()[0] == ["a\u0001b", "c\u0002,d", "\u00031", "", None]
+    for body in ("h\n1\n\n", "h\r\n1\r\n\r\n", "h\n1\n", "h\n1", "h", ""):
+        assert spark.range(1).select(csv_record_count(F.lit(body))).first()[0] == record_count(body)
+
+
+def test_year_with_a_line_break_is_no_year(spark):
+    from statstar.functions.numbers import is_four_digit_year
+    years = spark.createDataFrame([("2020",), ("2020\n",), ("20201",), ("٢٠٢٠",)], "y string")
+    assert [r[0] for r in years.select(is_four_digit_year("y")).collect()] == [True, False, False, False]

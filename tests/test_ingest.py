@@ -168,3 +168,27 @@ def test_unfinished_slices(spark):
         "dataset string, section_id int, year int, period_id int, page_no int, records bigint")
     rows = sorted((r.dataset, r.section_id, r.next_page) for r in unfinished_slices(grid, landed).collect())
     assert rows == [("a", None, None), ("v", 2, 1), ("v", 3, 0)]
+
+
+def test_tasks_share_the_request_budget(monkeypatch):
+    """Every task sends its first requests at once on a made-up clock; no two may coincide."""
+    from statstar.ingest import fetch
+    clock = {"now": 0.0}
+    monkeypatch.setattr(fetch.time, "time", lambda: clock["now"])
+    monkeypatch.setattr(fetch.time, "sleep", lambda s: clock.update(now=clock["now"] + s))
+    sent = []
+    for task in range(24):  # more tasks than requests a second
+        clock["now"] = 1000.3
+        pacer = fetch._Pacer(2.0, 24, task)
+        for _ in range(3):
+            pacer.wait()
+            sent.append(clock["now"])
+    sent.sort()
+    assert min(b - a for a, b in zip(sent, sent[1:])) > 0.499
+
+
+def test_landing_roots_follow_spark(spark, scratch_dir):
+    from statstar.ingest.fetch import _open_root, qualified_root
+    assert qualified_root(spark, scratch_dir).startswith("file:/")
+    for root in (qualified_root(spark, scratch_dir), f"file:{scratch_dir}", f"file://{scratch_dir}"):
+        assert _open_root(root)[1] == scratch_dir

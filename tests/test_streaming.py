@@ -44,3 +44,11 @@ def test_stream_restarts_to_the_batch_answer(spark, odd_dir, scratch_dir, datase
     # A third start with nothing new changes nothing.
     result = query(spark, landing, workspace=workspace)
     oracle.assert_same(result, oracle.duck(odd_dir), sql)
+
+
+def test_streams_read_folders_of_part_files(spark, sf001, scratch_dir):
+    from statstar.streaming.queries import stream_landing_windows
+    rows = spark.read.parquet(f"{sf001}/observations.parquet")
+    rows.repartition(3).write.parquet(f"{scratch_dir}/observations.parquet")
+    assert sorted(map(str, stream_landing_windows(spark, scratch_dir).collect())) == sorted(
+        map(str, stream_landing_windows(spark, sf001).collect()))
