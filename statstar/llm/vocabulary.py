@@ -39,12 +39,12 @@ class Vocabulary:
 
     @contextmanager
     def encoder(self):
-        """This process's encoder for the vocabulary; its memory of words ends with the block."""
+        """This process's encoder for the vocabulary; after the block it remembers only repeated words."""
         encoder = _ENCODERS.get(self.digest) or _ENCODERS.setdefault(self.digest, Encoder(self))
         try:
             yield encoder
         finally:
-            encoder.memo.clear()
+            encoder.forget_rare_words()
             release_memory()
 
 
@@ -77,6 +77,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.by_word = vocabulary.drops_space
         self.memo: dict[str, bytes] = {}
+        self.repeated: set[str] = set()
         if vocabulary.kind == ".json":
             tokenizer = _load_json(vocabulary.content)
             self._encode = lambda texts: [
@@ -89,6 +90,12 @@ class Encoder:
     def _plain(self, texts: list[str]) -> list[bytes]:
         return [np.asarray(ids, "<u4").tobytes() for ids in self._encode(texts)]
 
+    def forget_rare_words(self) -> None:
+        """Keep the words that came up again since the last call, unless they are too many."""
+        kept = self.repeated if len(self.repeated) <= MEMO_WORDS // 2 else ()
+        self.memo = {word: self.memo[word] for word in kept}
+        self.repeated = set()
+
     def encode(self, texts: list[str]):
         """Yield each text's ids as bytes, in order."""
         start = chars = 0
@@ -102,10 +109,11 @@ class Encoder:
         split = [text.translate(_TO_SPACE).split(" ") if "\t" in text or "\r" in text
                  else text.replace("\n", " ").split(" ") for text in texts]
         if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
+            self.forget_rare_words()
         memo, new = self.memo, set()
         for words in split:
             new.update(words)
+        self.repeated.update(new.intersection(memo))
         new = list(new.difference(memo))
         found = dict(zip(new, self._plain(new)))
         long = {w: found.pop(w) for w in new if len(w) > MEMO_WORD_CHARS}
