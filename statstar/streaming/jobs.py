@@ -1,12 +1,12 @@
 """Streaming jobs over landed observations and API replies.
 
 No job drops rows for lateness: results are exact once all input is in, and the
-state they keep is one row per output key (distinct data row, cell, window or
-dataset-day).  The time-window jobs key state by window, so it grows with the
+state they keep is one row per key (distinct data row, cell, window, or second of a
+dataset's replies).  The time-window jobs key state by window, so it grows with the
 number of windows seen, not with the rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statstar.schema import ADDRESS_COLUMNS, OBSERVATION_COLUMNS
@@ -91,31 +91,42 @@ def landing_windows_stream(observations: DataFrame, output_path: str, checkpoint
 
 # ---------------------------------------------------------------- fetch monitor
 
-def fetch_monitor_changes(replies: DataFrame) -> DataFrame:
-    """Replies per dataset and UTC day: outcomes and the longest gap between replies.
+REPLY_SECOND = ("received_second", "dataset")
+
 
-    The gap needs every reply time of the day, so the aggregate keeps the list of
-    reply times of each (day, dataset) - bounded by how many requests one dataset
-    may make a day - and the gap is computed from the sorted list on the JVM.
+def reply_second_changes(replies: DataFrame) -> DataFrame:
+    """Reply outcomes per dataset and second, with the second's first and last reply time.
+
+    The state is one small row per second with replies, whatever the number of replies.
     """
     ok = F.col("status") == 200
-    g = replies.groupBy(F.window("received_at", "1 day").start.alias("window_start"), "dataset").agg(
+    return replies.groupBy(F.date_trunc("second", "received_at").alias("received_second"), "dataset").agg(
         F.count(F.lit(1)).alias("replies"),
         F.count(F.when(ok, 1)).alias("ok"),
         F.count(F.when(F.col("status") == 429, 1)).alias("throttled"),
         F.count(F.when(~ok & (F.col("status") != 429), 1)).alias("failed"),
-        F.collect_list(F.unix_micros("received_at")).alias("_times"))
-    t = F.array_sort("_times")
-    gaps = F.zip_with(F.slice(t, 2, 1 << 30), F.slice(t, 1, F.greatest(F.size(t) - 1, F.lit(0))),
-                      lambda later, earlier: later - earlier)
-    longest = F.coalesce(F.array_max(gaps), F.lit(0)) / 1_000_000
-    return g.select("window_start", "dataset", "replies", "ok", "throttled", "failed",
-                    F.floor(longest).cast("bigint").alias("max_gap_seconds"))
+        F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
+
+
+def daily_outcomes(seconds: DataFrame) -> DataFrame:
+    """Replies per dataset and UTC day: outcomes and the longest gap between replies.
+
+    Replies within one second are less than a second apart, so only gaps between seconds
+    count towards whole seconds.  A day has at most 86,400 rows per dataset.
+    """
+    day = F.window("received_second", "1 day").start
+    in_order = Window.partitionBy("window_start", "dataset").orderBy("received_second")
+    gap = F.unix_micros("first_received") - F.lag(F.unix_micros("last_received")).over(in_order)
+    days = seconds.withColumn("window_start", day).withColumn("_gap", gap)
+    longest = F.floor(F.coalesce(F.max("_gap"), F.lit(0)) / 1_000_000).cast("bigint")
+    return days.groupBy("window_start", "dataset").agg(
+        *[F.sum(c).alias(c) for c in ("replies", "ok", "throttled", "failed")],
+        longest.alias("max_gap_seconds"))
 
 
 def fetch_monitor_stream(replies: DataFrame, output_path: str, checkpoint: str, trigger=None):
-    """Start the reply monitor; read with ``read_changes(.., [window_start, dataset])``."""
-    return _sink(fetch_monitor_changes(replies), output_path, checkpoint, "fetch_monitor",
+    """Start the reply monitor; read with ``daily_outcomes(read_changes(.., REPLY_SECOND))``."""
+    return _sink(reply_second_changes(replies), output_path, checkpoint, "fetch_monitor",
                  trigger=trigger)
 
 

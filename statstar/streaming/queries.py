@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from statstar.schema import ADDRESS_COLUMNS, OBSERVATION_COLUMNS
 from statstar.session import new_workspace
 from statstar.streaming.changelog import read_changes
-from statstar.streaming.jobs import (fetch_monitor_stream, harmonize_stream, landing_windows_stream,
-                                     latest_values_stream, revision_events_stream, run_to_completion)
+from statstar.streaming.jobs import (REPLY_SECOND, daily_outcomes, fetch_monitor_stream,
+                                     harmonize_stream, landing_windows_stream, latest_values_stream,
+                                     revision_events_stream, run_to_completion)
 
 
 def file_stream(spark: SparkSession, folder: str, dataset: str,
@@ -62,7 +63,7 @@ def stream_fetch_monitor(spark: SparkSession, landing_dir: str, workspace: str |
     """Daily reply outcomes per dataset, maintained by a stream."""
     ws = _run(spark, landing_dir, "landed_pages", fetch_monitor_stream, "stream-monitor",
               workspace, **kw)
-    return read_changes(spark, f"{ws}/table", ["window_start", "dataset"])
+    return daily_outcomes(read_changes(spark, f"{ws}/table", REPLY_SECOND))
 
 
 def stream_revision_events(spark: SparkSession, landing_dir: str, workspace: str | None = None,

@@ -52,3 +52,12 @@ def test_streams_read_folders_of_part_files(spark, sf001, scratch_dir):
     rows.repartition(3).write.parquet(f"{scratch_dir}/observations.parquet")
     assert sorted(map(str, stream_landing_windows(spark, scratch_dir).collect())) == sorted(
         map(str, stream_landing_windows(spark, sf001).collect()))
+
+
+def test_reply_monitor_gaps_and_outcomes(spark, scratch_dir):
+    # Made-up replies: three within a second, one 5.5 s later, one on the next day.
+    spark.sql("""SELECT 'obs' AS dataset, status, timestamp_micros(at) AS received_at FROM VALUES
+        (200, 100000), (429, 200000), (200, 900000), (500, 6400000), (200, 86400000000) AS r(status, at)
+        """).write.parquet(f"{scratch_dir}/landed_pages.parquet")
+    found = streams.stream_fetch_monitor(spark, scratch_dir).orderBy("window_start").collect()
+    assert [tuple(r)[1:] for r in found] == [("obs", 4, 2, 1, 1, 5), ("obs", 1, 1, 0, 0, 0)]
