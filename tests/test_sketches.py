@@ -86,3 +86,14 @@ def test_correlation_matches_numpy_on_made_up_profiles(spark):
     assert got[("a", "b")][0] == 12
     assert abs(got[("a", "b")][1] - np.corrcoef(xa, xb)[0, 1]) < 1e-9
     assert got[("a", "c")] == (12, None) and got[("b", "c")] == (12, None)
+
+
+def test_correlation_of_values_far_from_the_median(spark):
+    # Made-up cells: 'a' is near 0 on most members and varies slightly around 1e9 on those it shares with 'b'.
+    shared = [("a", m, 1e9 + m) for m in range(12)] + [("b", m, 2.0 * m) for m in range(12)]
+    rows = [(var, "1", "d", str(m), None, None, None, None, None, None, "247", "1", "2020", float(val), 2020)
+            for var, m, val in shared + [("a", m, m % 7) for m in range(100, 200)]]
+    schema = ", ".join(f"{c} string" for c in ADDRESS_COLUMNS) + ", value double, year int"
+    found = variable_correlations(spark.createDataFrame(rows, schema)).collect()
+    assert [(r.variable_a, r.variable_b, r.n) for r in found] == [("a", "b", 12)]
+    assert abs(found[0].correlation - 1.0) < 1e-8
