@@ -17,6 +17,7 @@ from statstar.schema import ADDRESS_COLUMNS, DEFAULT_SNAPSHOT_DATE, OBSERVATION_
 from statstar.session import new_workspace, unique_namespace
 from statstar.sinks.tables import (append_table, ensure_namespace, overwrite_table,
                                    partitioned_snapshot_write, snapshot_stamp)
+from statstar.sinks.versions import current_version, read_if_present, replace_version
 from statstar.sources.landing import landing_table
 
 ADDRESS = list(ADDRESS_COLUMNS)
@@ -37,9 +38,17 @@ def latest_values(observations: DataFrame) -> DataFrame:
     return g.select(*ADDRESS, *[F.col(f"_best.{c}").alias(c) for c in payload], "versions")
 
 
-def latest_observation_values(spark, landing_dir):
-    """Current row of every observation cell: newer runs replace older values."""
-    return latest_values(_obs(spark, landing_dir))
+def latest_observation_values(spark, landing_dir, table_path: str | None = None):
+    """Merge the landed rows into the table of current cells at ``table_path`` and return it.
+
+    Newer rows replace older ones, whatever order runs arrive in; landing a run again
+    changes nothing.  Without a path the table starts empty in a folder of its own.
+    """
+    path = table_path or new_workspace(spark, "latest-values")
+    merged = replace_version(merge_latest(current_version(spark, path), _obs(spark, landing_dir)), path)
+    return merged.select(*ADDRESS, "missing_reason_id", "confidentiality_id", "flag_id", "value",
+                         "value_text", "value_precision", "run_time", "landed_at",
+                         F.size("runs").cast("bigint").alias("versions"))
 
 
 def as_of(observations: DataFrame, as_of_run: str) -> DataFrame:
@@ -94,17 +103,43 @@ VARIABLE_KEY = ("variable_id", "section_id", "period_id")
 VARIABLE_LABELS = ("variable_name", "section_name")
 
 
-def scd2_position_labels(spark, landing_dir):
-    """Type-2 history of member labels per (section, dimension, position)."""
-    df = scd2_versions(landing_table(spark, landing_dir, "positions"), POSITION_KEY, POSITION_LABELS)
-    return df.select(*POSITION_KEY, *POSITION_LABELS, "valid_from", "valid_to", "is_current")
+def update_label_history(rows: DataFrame, keys, labels, path: str) -> DataFrame:
+    """Bring the type-2 history stored at ``path`` up to date with the landed dictionary rows.
 
-
-def scd2_variable_names(spark, landing_dir):
-    """Type-2 history of variable and section names per (variable, section, period)."""
-    df = scd2_versions(landing_table(spark, landing_dir, "section_periods"), VARIABLE_KEY,
-                       VARIABLE_LABELS)
-    return df.select(*VARIABLE_KEY, *VARIABLE_LABELS, "valid_from", "valid_to", "is_current")
+    Runs not merged before are merged one by one, oldest first.  The first load, and a run that
+    lands after newer ones were merged, compute the history from all landed runs instead.  A run
+    counts as landed whole: once merged it is not read again.
+    """
+    spark = rows.sparkSession
+    cols = [*keys, *labels, "valid_from", "valid_to", "is_current"]
+    merged = read_if_present(spark, f"{path}/runs")
+    done = set() if merged is None else {r.run_time for r in merged.collect()}
+    landed = {r.run_time for r in rows.select("run_time").distinct().collect()}
+    new = sorted(landed - done)
+    history = current_version(spark, path)
+    if history is None or (new and new[0] < max(done, default="")):
+        history = replace_version(scd2_versions(rows, keys, labels).select(*cols), path)
+    else:
+        for run in new:
+            step = merge_scd2(history, rows.where(F.col("run_time") == run), keys, labels)
+            history = replace_version(step.select(*cols), path)
+    if new:
+        spark.createDataFrame([(run,) for run in new], "run_time string").coalesce(1).write.mode(
+            "append").parquet(f"{path}/runs")
+    return history
+
+
+def scd2_position_labels(spark, landing_dir, table_path: str | None = None):
+    """Type-2 history of member labels per (section, dimension, position), merged at ``table_path``."""
+    return update_label_history(landing_table(spark, landing_dir, "positions"), POSITION_KEY,
+                                POSITION_LABELS, table_path or new_workspace(spark, "position-labels"))
+
+
+def scd2_variable_names(spark, landing_dir, table_path: str | None = None):
+    """Type-2 history of variable and section names per (variable, section, period), merged at
+    ``table_path``."""
+    return update_label_history(landing_table(spark, landing_dir, "section_periods"), VARIABLE_KEY,
+                                VARIABLE_LABELS, table_path or new_workspace(spark, "variable-names"))
 
 
 def merge_scd2(history: DataFrame | None, run_rows: DataFrame, keys, labels) -> DataFrame:

@@ -13,6 +13,7 @@ from statstar.plans.harmonize import harmonized
 from statstar.schema import DEFAULT_SNAPSHOT_DATE, OBSERVATION_COLUMNS
 from statstar.session import new_workspace, unique_namespace
 from statstar.sinks.tables import store_table
+from statstar.sinks.versions import read_if_present
 from statstar.sources.csvpages import parse_csv_pages
 from statstar.sources.landing import landing_table
 
@@ -74,9 +75,15 @@ def run_log(pages: DataFrame) -> DataFrame:
         F.max("received_at").alias("last_received"))
 
 
-def ingestion_run_log(spark, landing_dir):
-    """Summary of each ingestion run per dataset."""
-    return run_log(landing_table(spark, landing_dir, "landed_pages"))
+def ingestion_run_log(spark, landing_dir, log_path: str | None = None):
+    """Append the summary of each finished run not logged yet to the log table, and return the log."""
+    path = log_path or new_workspace(spark, "run-log")
+    summary = run_log(landing_table(spark, landing_dir, "landed_pages"))
+    logged = read_if_present(spark, path)
+    if logged is not None:
+        summary = summary.join(logged.select("dataset", "run_time"), ["dataset", "run_time"], "left_anti")
+    summary.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _page_sizes(specs: DataFrame) -> DataFrame:
