@@ -76,7 +76,10 @@ def run_log(pages: DataFrame) -> DataFrame:
 
 
 def ingestion_run_log(spark, landing_dir, log_path: str | None = None):
-    """Append the summary of each finished run not logged yet to the log table, and return the log."""
+    """Append the summary of each run and dataset not logged yet to the log table; return the log.
+
+    A run is summarised once, so call this when its ingestion has ended.
+    """
     path = log_path or new_workspace(spark, "run-log")
     summary = run_log(landing_table(spark, landing_dir, "landed_pages"))
     logged = read_if_present(spark, path)
