@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 LANDING_TABLES = (
     "observations", "landed_pages", "request_specs", "positions", "section_periods",
     "periods", "year_dictionary", "areas", "flags", "presentations",
+    "dictionary_replies", "run_budgets", "fetch_attempts",
 )
 
 

@@ -8,7 +8,8 @@ import os
 import duckdb
 
 TABLES = ("observations", "landed_pages", "request_specs", "positions", "section_periods",
-          "periods", "year_dictionary", "areas", "flags", "presentations")
+          "periods", "year_dictionary", "areas", "flags", "presentations", "run_budgets",
+          "fetch_attempts")
 
 
 def duck(landing_dir):
