@@ -2,8 +2,8 @@
 
 Equal lines are grouped first.  Each distinct line gets a MinHash signature of its character
 shingles.  Lines that agree in a band of the signature are candidates; those whose whole
-signatures are alike are compared by their exact Jaccard similarity.  Connected lines form a component, of which the first occurrence by
-document id and line number stays.
+signatures are alike are compared by their exact Jaccard similarity.  Connected lines form a
+component, of which the first occurrence by document id and line number stays.
 """
 
 import numpy as np
@@ -33,27 +33,31 @@ def line_signatures(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     All lines must have at least SHINGLE characters.
 
     One hash of each shingle picks a bin and competes for its minimum; an empty bin
-    borrows from the next filled one.
+    borrows from the next filled one, marked by the distance.
     """
     codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
     n = len(codes) - SHINGLE + 1
-    hashes = np.zeros(n, np.uint32)
-    for i in range(SHINGLE):
-        hashes = (hashes ^ (hashes >> np.uint32(15))) * np.uint32(0x85EBCA6B) + codes[i:i + n]
-    hashes = (hashes ^ (hashes >> np.uint32(16))) * np.uint32(0xC2B2AE35)
-    hashes ^= hashes >> np.uint32(13)
-    ends = np.cumsum(lengths)
-    owner = np.repeat(np.arange(len(lines)), lengths)[:n]
-    inside = np.arange(n) + SHINGLE <= ends[owner]  # a shingle ends within its line
+    hashes = codes[:n].copy()
+    for i in range(1, SHINGLE):
+        hashes *= np.uint32(0x9E3779B1)
+        hashes += codes[i:i + n]
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35)):
+        hashes ^= hashes >> np.uint32(shift)
+        hashes *= np.uint32(factor)
+    hashes ^= hashes >> np.uint32(16)
+    slots = np.repeat(np.arange(0, len(lines) * BINS, BINS), lengths)[:n]
+    slots += hashes & np.uint32(BINS - 1)
+    hashes >>= np.uint32(5)
+    across = np.cumsum(lengths)[:-1, None] - np.arange(1, SHINGLE)  # these shingles reach into the next line
+    hashes[across] = _EMPTY
     least = np.full(len(lines) * BINS, _EMPTY, np.uint32)
-    np.minimum.at(least, owner[inside] * BINS + (hashes[inside] & np.uint32(BINS - 1)), hashes[inside] >> np.uint32(5))
+    np.minimum.at(least, slots, hashes)
     least = least.reshape(-1, BINS)
-    step = 1
-    while (least == _EMPTY).any():
-        borrowed = np.roll(least, -step, axis=1)
-        least = np.where(least == _EMPTY, np.where(borrowed == _EMPTY, _EMPTY, borrowed + np.uint32(step * 0x9E37)), least)
-        step = step % (BINS - 1) + 1
+    filled = np.where(least == _EMPTY, np.int8(2 * BINS), np.arange(BINS, dtype=np.int8))
+    following = np.minimum.accumulate(np.hstack([filled, filled + np.int8(BINS)])[:, ::-1], axis=1)[:, :BINS - 1:-1]
+    distance = (following - np.arange(BINS)).astype(np.uint32)
+    least = np.take_along_axis(least, following.astype(np.intp) % BINS, axis=1) + distance * np.uint32(0x9E37)
     bands = np.zeros((len(lines), BINS // BAND), np.uint64)
     for i in range(BAND):
         bands = (bands ^ (bands >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + least[:, i::BAND] + np.uint64(1)
