@@ -5,7 +5,7 @@ import csv
 
 def records(body):
     """(header, records): records as dicts by header name, an empty unquoted field as None."""
-    body = body.removeprefix("﻿")
+    body = body.removeprefix("\ufeff")
     body = body[:-2] if body.endswith("\r\n") else body.removesuffix("\n")
     lines = body.replace("\r\n", "\n").split("\n")
     header = next(csv.reader([lines[0]]))

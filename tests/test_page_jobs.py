@@ -37,7 +37,7 @@ def _replayed_loads(pages):
         of_run = newest([p for p in pages if p["run_time"] == run], PAGE)
         counts, latest = defaultdict(int), {}
         for key, page in of_run.items():
-            content = page["body"].removeprefix("﻿").replace("\r\n", "\n").rstrip("\r\n")
+            content = page["body"].removeprefix("\ufeff").replace("\r\n", "\n").rstrip("\r\n")
             if seen.get(key) == content:
                 counts["skipped"] += 1
                 continue
