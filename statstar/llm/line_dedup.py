@@ -19,6 +19,8 @@ BINS = 32
 BAND = 4
 #: Candidates go on if their signatures agree in so many bins fewer than expected at the limit.
 SLACK_BINS = 12
+#: Lines of a bucket that meet in one task; larger buckets are split into pairs of blocks.
+TILE_LINES = 512
 _EMPTY = np.uint32(0xFFFFFFFF)
 
 
@@ -128,11 +130,94 @@ def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
     return found.mapInPandas(pick, "line bigint, text string").groupBy("line").agg(F.min("text").alias("text"))
 
 
+def _shingles(text: str) -> set[str]:
+    return {text[i:i + SHINGLE] for i in range(len(text) - SHINGLE + 1)}
+
+
+def _alike(x: set[str], y: set[str], similarity: float) -> bool:
+    if min(len(x), len(y)) < similarity * max(len(x), len(y)):
+        return False
+    shared = len(x & y)
+    return shared >= similarity * (len(x) + len(y) - shared)
+
+
+def _similar_pairs(docs: DataFrame, lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) of lines whose shingle sets are similar enough."""
+    pairs = stored(pairs, "line-pairs")
+    ends = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
+    texts = stored(_texts(docs, lines.join(ends, "line", "left_semi")), "line-texts")
+
+    @F.pandas_udf("boolean")
+    def alike(left, right):
+        import pandas as pd
+        return pd.Series([_alike(_shingles(x), _shingles(y), similarity) for x, y in zip(left, right)], dtype=bool)
+
+    return stored(pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").where(
+        alike("text_a", "text_b")).select("a", "b"), "line-links")
+
+
+def _tile_links(band: int, across: bool, rows: list, similarity: float, chars: int = 2_000_000):
+    """Yield links (a, b) enough to connect the similar lines of a tile that are in different components.
+
+    ``rows`` hold (line, component, block, bands, signature, text); ``across`` compares only lines
+    of different blocks.  Lines that agree in several bands are compared in the first of them.
+    Shingles of about ``chars`` characters are held at a time.
+    """
+    components, blocks = (np.array([row[i] for row in rows], np.int64) for i in (1, 2))
+    if (components == components[0]).all():
+        return
+    bands = np.array([row[3] for row in rows], np.int64)
+    signatures = np.frombuffer(b"".join(row[4] for row in rows), np.uint8).reshape(-1, BINS)
+    sets, held = {}, 0
+    for i in range(len(rows) - 1):
+        others = np.flatnonzero((components[i + 1:] != components[i]) & (not across or blocks[i + 1:] != blocks[i])) + i + 1
+        others = others[(signatures[others] == signatures[i]).sum(axis=1) >= similarity * BINS - SLACK_BINS]
+        others = others[bands[i][(bands[others] == bands[i]).argmax(axis=1)] == band]
+        own = _shingles(rows[i][5]) if len(others) else None
+        for j in others.tolist():
+            if components[i] == components[j]:
+                continue
+            if j not in sets:
+                if held > chars:
+                    sets, held = {}, 0
+                sets[j] = _shingles(rows[j][5])
+                held += len(rows[j][5])
+            if _alike(own, sets[j], similarity):
+                components[components == components[j]] = components[i]
+                yield rows[i][0], rows[j][0]
+
+
+def _compare_tiles(similarity: float):
+    """Read rows sorted by tile and compare each tile's lines; only one tile is held at a time."""
+    def compare(batches):
+        import pandas as pd
+
+        def found(tile, rows):
+            if len(rows) > 1 and (links := list(_tile_links(tile[0], tile[1] != tile[2], rows, similarity))):
+                yield pd.DataFrame(links, columns=["a", "b"])
+
+        tile, rows = None, []
+        for batch in batches:
+            for band, x, y, *row in batch[["band", "x", "y", "line", "component", "block", "bands", "signature", "text"]].itertuples(
+                    index=False, name=None):
+                if (band, x, y) != tile:
+                    yield from found(tile, rows)
+                    tile, rows = (band, x, y), []
+                rows.append(row)
+        yield from found(tile, rows)
+    return compare
+
+
 def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Verified links (a, b) between the distinct lines (line, place, bands, signature)."""
+    """Verified links (a, b) between the distinct lines (line, place, bands, signature).
+
+    Lines that agree in a band form a bucket.  First each is compared with the bucket's first and
+    last line, which links large groups at a cost in proportion to their number.  Then the lines
+    of a bucket that are still in different components are compared with each other.
+    """
     bands = lines.select("line", F.explode("bands").alias("band"))
-    buckets = stored(bands.groupBy("band").agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first != last"), "buckets")
-    # Linear in a bucket's size: every line is compared with its first and its last one.
+    buckets = stored(bands.groupBy("band").agg(F.min("line").alias("first"), F.max("line").alias("last"),
+                                               F.count("*").alias("n")).where("first != last"), "buckets")
     met = bands.join(broadcast_if_small(buckets), "band")
     pairs = met.select(F.col("line").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a != b").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -144,26 +229,26 @@ def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataF
         return pd.Series((left == right).sum(axis=1) >= similarity * BINS - SLACK_BINS)
 
     signatures = lines.select("line", "signature")
-    pairs = stored(pairs.join(signatures.toDF("a", "signature_a"), "a").join(signatures.toDF("b", "signature_b"), "b").where(
-        promising("signature_a", "signature_b")).select("a", "b"), "line-pairs")
-    ends = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-    texts = stored(_texts(docs, lines.join(ends, "line", "left_semi")), "line-texts")
-
-    @F.pandas_udf("boolean")
-    def alike(left, right):
-        import pandas as pd
-
-        def shingles(text):
-            return {text[i:i + SHINGLE] for i in range(len(text) - SHINGLE + 1)}
-        out = []
-        for x, y in zip(left, right):
-            x, y = shingles(x), shingles(y)
-            possible = min(len(x), len(y)) >= similarity * max(len(x), len(y))
-            out.append(possible and len(x & y) >= similarity * len(x | y))
-        return pd.Series(out, dtype=bool)
-
-    return pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").where(
-        alike("text_a", "text_b")).select("a", "b")
+    pairs = pairs.join(signatures.toDF("a", "signature_a"), "a").join(signatures.toDF("b", "signature_b"), "b").where(
+        promising("signature_a", "signature_b")).select("a", "b")
+    links = _similar_pairs(docs, lines, pairs, similarity)
+
+    # In a bucket of up to three lines all have met.
+    linked = stored(connected_components(links), "line-components")
+    inner = bands.join(broadcast_if_small(buckets.where("n > 3")), "band").where("line != first and line != last")
+    inner = stored(inner.join(broadcast_if_small(linked), F.col("line") == F.col("node"), "left").select(
+        "band", "n", "line", F.coalesce("component", "line").alias("component")), "inner-lines")
+    several = stored(inner.groupBy("band").agg((F.min("component") != F.max("component")).alias("several")).where(
+        "several").select("band"), "open-buckets")
+    blocks = F.ceil(F.col("n") / TILE_LINES).cast("int")
+    inner = stored(inner.join(broadcast_if_small(several), "band"), "open-lines")
+    texts = stored(_texts(docs, lines.join(inner.select("line").distinct(), "line", "left_semi")), "open-texts")
+    dealt = (inner.withColumn("block", F.pmod(F.xxhash64("line"), blocks).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .select("band", "line", "component", "block", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")))
+    rows = dealt.join(lines.select("line", "bands", "signature"), "line").join(texts, "line")
+    rows = rows.repartition("band", "x", "y").sortWithinPartitions("band", "x", "y")
+    return links.union(rows.mapInPandas(_compare_tiles(similarity), "a bigint, b bigint"))
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.85, min_chars: int = 20, id_col: str = "doc_id",

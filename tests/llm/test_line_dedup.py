@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from statstar.llm import line_dedup
 from statstar.llm.line_dedup import line_signatures, normal_line, remove_repeated_lines
 
 
@@ -46,6 +47,24 @@ def test_matches_brute_force(documents):
     assert rows[0].line == "clash" and len(rows) == len(texts)
 
 
+def test_edited_copies_of_lines_on_a_template(documents, monkeypatch):
+    monkeypatch.setattr(line_dedup, "TILE_LINES", 16)
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=6))
+    template, lines = [word() for _ in range(40)], []
+    for _ in range(100):
+        words = list(template)
+        for at in rng.sample(range(40), 2):
+            words[at] = word()
+        line = copy = " ".join(words)
+        for at in (40, 120, 200):
+            copy = copy[:at] + "#" + copy[at + 1:]
+        lines += [line, copy]
+    texts = dict(enumerate(lines))
+    got = {r.doc_id: r.text for r in remove_repeated_lines(documents(texts.items()).repartition(3)).collect()}
+    assert got == _brute_force(texts, 0.85, 20)
+
+
 def test_empty_table_and_repeated_ids(documents):
     line = "one line of text that is long enough"
     assert remove_repeated_lines(documents([(1, line)]).limit(0)).count() == 0
