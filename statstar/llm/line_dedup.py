@@ -79,7 +79,7 @@ def _all_signatures(lines: dict[int, str], chars: int = 2_000_000):
 
 
 def _occurrences(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(line, id, line_no, bands, signature) of every line long enough.
+    """(line, id, digest, line_no, bands, signature) of every line long enough.
 
     Equal lines of a batch have bands and signature once.
     """
@@ -105,18 +105,20 @@ def _occurrences(docs: DataFrame, min_chars: int) -> DataFrame:
                 pass
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.array(rows, np.uint64).view(np.int64)), batch.column("id").take(pa.array(places)),
-                 pa.array(numbers, pa.int32()), pa.array(bands, pa.list_(pa.int64())),
-                 pa.array(signatures, pa.binary())], ["line", "id", "line_no", "bands", "signature"])
+                 batch.column("digest").take(pa.array(places)), pa.array(numbers, pa.int32()),
+                 pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())], ["line", "id", "digest", "line_no", "bands", "signature"])
         release_memory()
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(read, f"line bigint, id {id_type}, line_no int, bands array<bigint>, signature binary")
+    return docs.mapInArrow(read, f"line bigint, id {id_type}, digest bigint, line_no int, bands array<bigint>, signature binary")
 
 
 def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
     """(line, text): the normalised lines at the given places (line, place)."""
-    wanted = places.groupBy(F.col("place.id").alias("wanted")).agg(F.collect_list(F.struct("line", "place.line_no")).alias("lines"))
-    found = docs.join(broadcast_if_small(stored(wanted, "line-places")), F.col("id").eqNullSafe(F.col("wanted"))).select("text", "lines")
+    wanted = places.groupBy(F.col("place.id").alias("wanted"), F.col("place.digest").alias("wanted_digest")).agg(
+        F.collect_list(F.struct("line", "place.line_no")).alias("lines"))
+    found = docs.join(broadcast_if_small(stored(wanted, "line-places")), F.col("id").eqNullSafe(F.col("wanted")) & (
+        F.col("digest") == F.col("wanted_digest"))).select("text", "lines")
 
     def pick(batches):
         import pandas as pd
@@ -257,13 +259,14 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.85, min_chars:
 
     Lines of fewer than ``min_chars`` normalised characters, blank ones included, always stay:
     short phrases repeat by nature.  The other columns and the number of rows do not change; a
-    text may become empty, and a null one stays null.  Rows that share an id count as one
-    document: if their texts are equal, both keep the line.
+    text may become empty, and a null one stays null.  Rows that share an id and a text count as
+    one document, so both keep the line; different texts under one id, or without one, are
+    different documents.
     """
     small_batches(docs.sparkSession)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("digest"))
     seen = stored(_occurrences(texts, max(min_chars, SHINGLE)), "line-occurrences")
-    lines = stored(seen.groupBy("line").agg(F.min(F.struct("id", "line_no")).alias("place"), F.count("*").alias("n"),
+    lines = stored(seen.groupBy("line").agg(F.min(F.struct("id", "line_no", "digest")).alias("place"), F.count("*").alias("n"),
                                             F.first("bands", True).alias("bands"),
                                             F.first("signature", True).alias("signature")), "lines")
     groups = stored(connected_components(similar_lines(texts, lines, similarity)), "line-groups")
@@ -272,9 +275,10 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.85, min_chars:
     grouped = stored(named.where("node is not null").select("line", "component", "place"), "grouped-lines")
     firsts = grouped.groupBy("component").agg(F.min("place").alias("kept"))
     repeated = stored(alone.union(grouped.join(firsts, "component").select("line", "kept")), "repeated-lines")
-    surplus = stored(seen.select("line", "id", "line_no").join(broadcast_if_small(repeated), "line").where(
-        ~F.struct("id", "line_no").eqNullSafe(F.col("kept"))).select("id", "line_no").distinct(), "surplus-lines")
-    by_document = surplus.groupBy(F.col("id").alias("surplus_id")).agg(F.collect_list("line_no").alias("surplus"))
+    surplus = stored(seen.select("line", "id", "line_no", "digest").join(broadcast_if_small(repeated), "line").where(
+        ~F.struct("id", "line_no", "digest").eqNullSafe(F.col("kept"))).select("id", "digest", "line_no").distinct(), "surplus-lines")
+    by_document = surplus.groupBy(F.col("id").alias("surplus_id"), F.col("digest").alias("surplus_digest")).agg(
+        F.collect_list("line_no").alias("surplus"))
     if surplus.limit(2_000_001).count() <= 2_000_000:  # a few bytes each
         by_document = F.broadcast(by_document)
 
@@ -291,8 +295,9 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.85, min_chars:
         return pd.Series(out, dtype=object)
 
     kept = [c for c in docs.columns if c != "lines_removed"]
-    rows = docs.select(F.struct(*[docs[c] for c in kept]).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = rows.join(by_document, F.col("id").eqNullSafe(F.col("surplus_id")), "left").select(
+    rows = docs.select(F.struct(*[docs[c] for c in kept]).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                       F.xxhash64(text_col).alias("digest"))
+    rows = rows.join(by_document, F.col("id").eqNullSafe(F.col("surplus_id")) & (F.col("digest") == F.col("surplus_digest")), "left").select(
         "row", "text", "surplus", without(F.when(F.col("surplus").isNotNull(), F.col("text")), "surplus").alias("shorter"))
     text = F.when(F.col("surplus").isNull(), F.col("text")).otherwise(F.col("shorter"))
     return rows.select(*[text.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in kept],

@@ -217,15 +217,19 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
                             text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each duplicate group: the one with the smallest id.
 
-    Rows that repeat an id and text count as one; documents without words all stay.
+    Rows that repeat an id and text count as one; different texts under one id, or without one,
+    are different documents.  A row without an id stays only where none of its group has one.
+    Documents without words all stay.
     """
-    groups = stored(duplicate_groups(docs, words, percent, id_col, text_col), "duplicate-groups")
-    surplus = groups.where(~F.col("component_id").eqNullSafe(F.col(id_col))).select(F.col(id_col).alias("surplus_id")).distinct()
-    left = docs.join(broadcast_if_small(surplus), F.col(id_col).eqNullSafe(F.col("surplus_id")), "left_anti")
-    repeated = groups.where("n_shingles > 0").groupBy(F.col(id_col).alias("repeated_id")).count().where("count > 1").select("repeated_id")
+    document = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"))
+    groups = stored(duplicate_groups(docs.select(document.alias("document"), F.col(text_col).alias("text")), words, percent,
+                                     "document", "text"), "duplicate-groups")
+    surplus = groups.where("component_id != document").select(F.col("document").alias("surplus")).distinct()
+    left = docs.join(broadcast_if_small(surplus), document == F.col("surplus"), "left_anti")
+    repeated = groups.where("n_shingles > 0").groupBy(F.col("document").alias("repeated")).count().where("count > 1").select("repeated")
     if repeated.isEmpty():
         return left
-    again = F.col(id_col).eqNullSafe(F.col("repeated_id"))
+    again = document == F.col("repeated")
     repeated = broadcast_if_small(repeated)
     return left.join(repeated, again, "left_anti").unionByName(
         left.join(repeated, again, "left_semi").dropDuplicates([id_col, text_col]))

@@ -72,6 +72,13 @@ def test_empty_table_and_repeated_ids(documents):
     assert sorted((str(r.doc_id), r.text) for r in rows) == [("1", ""), ("1", ""), ("2", ""), ("None", line)]
 
 
+def test_texts_that_share_an_id_lose_only_their_own_lines(documents):
+    a, b, c, d, e, f = (" ".join(x * n for n in range(3, 12)) for x in "abcdef")
+    rows = [(None, f"{a}\n{b}"), (None, f"{c}\n{a}"), (7, f"{a}\n{d}"), (7, f"{e}\n{f}")]
+    got = remove_repeated_lines(documents(rows)).collect()
+    assert sorted((str(r.doc_id), r.text) for r in got) == [("7", d), ("7", f"{e}\n{f}"), ("None", f"{a}\n{b}"), ("None", c)]
+
+
 def test_bands_find_similar_lines():
     rng = random.Random(0)
     found = 0

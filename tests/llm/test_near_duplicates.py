@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statstar.llm import near_duplicates
 from statstar.llm.components import connected_components
-from statstar.llm.near_duplicates import duplicate_groups
+from statstar.llm.near_duplicates import duplicate_groups, without_near_duplicates
 from statstar.llm.shingles import most_overlap, signature, word_shingles
 
 
@@ -77,6 +77,13 @@ def test_empty_and_repeated_rows(documents):
     assert duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_near_copies_go_without_others_of_their_id(documents):
+    a, b, c, d = (" ".join(f"{x}{n}" for n in range(60)) for x in "abcd")
+    rows = [(1, a), (None, a + " x"), (None, b), (7, a + " y"), (7, c), (None, d), (None, d), (None, d + " z")]
+    left = [(r.doc_id, r.text) for r in without_near_duplicates(documents(rows)).collect()]
+    assert len(left) == 4 and {(1, a), (None, b), (7, c)} < set(left)
+
+
 def test_signatures_never_understate_the_overlap():
     rng = random.Random(1)
     for _ in range(200):
