@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from statstar.llm.storage import small_batches
 
-#: A comment, a declaration or a tag.  A quote that never ends does not hide the tag's end.
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)"""
-                    r"""((?:[^>"']++|"[^"]{0,2000}"|'[^']{0,2000}')*+>|[^>]*+>)""", re.S)
+#: A comment, a declaration or the start of a tag.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)", re.S)
+#: The start of a quoted value, or the end of the tag.
+_TAG_PART = re.compile(r"""=\s*+(["'])|>""")
+_ATTRIBUTE = re.compile(r"""([^\s=/>]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|[^\s>]*+))?""")
+#: Only tags with one of these words have their attributes read.
+_READ = re.compile("hidden|style|start", re.I)
 _HIDDEN_STYLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
-_HIDDEN_ATTRIBUTE = re.compile(r"(?:^|\s)hidden(?:[\s=/>]|$)", re.I)
-_STYLE = re.compile(r"""(?:^|\s)style\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_START = re.compile(r"""(?:^|\s)start\s*=\s*["']?(\d{1,9})""", re.I)
-_QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
+_START = re.compile(r"""["']?\s*(\d{1,9})""")
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is text for the parser, none of it shown.
@@ -47,6 +48,35 @@ IMPLIED = {
 COLUMN_WIDTH = 60
 
 
+def _tag_end(html: str, at: int, endless: set) -> int:
+    """End of the tag whose name ends at ``at``; a ``>`` in a quoted value does not end it.
+
+    ``endless`` collects the quotes that do not close in the rest of the page.  They count as
+    ordinary characters, so no part of the page is searched for them again.
+    """
+    start = at
+    while part := _TAG_PART.search(html, at):
+        at = part.end()
+        if not part[1]:
+            return at
+        if part[1] not in endless:
+            closing = html.find(part[1], at)
+            if closing < 0:
+                endless.add(part[1])
+            else:
+                at = closing + 1
+    endless.update("\"'")  # every further > is inside quotes: the page breaks off in this tag
+    return html.index(">", start) + 1
+
+
+def _attributes(text: str) -> dict[str, str]:
+    """Values by name, quotes included; the first of a name counts."""
+    found = {}
+    for name, value in _ATTRIBUTE.findall(text) if _READ.search(text) else ():
+        found.setdefault(name.lower(), value)
+    return found
+
+
 class _Box:
     """Content that is laid out on its own: the page, a list item, a table or one of its cells.
 
@@ -148,9 +178,8 @@ class _Page:
         self.gap(tag)
         if tag in VOID:
             return
-        style = _STYLE.search(attributes) if attributes else None
-        hidden = tag in HIDDEN or bool(attributes) and bool(
-            style and _HIDDEN_STYLE.search(style[1]) or _HIDDEN_ATTRIBUTE.search(_QUOTED.sub("", attributes)))
+        found = _attributes(attributes)
+        hidden = tag in HIDDEN or "hidden" in found or bool(_HIDDEN_STYLE.search(found.get("style", "")))
         box = None
         if not (hidden or self.hidden):
             if tag == "li":
@@ -162,7 +191,7 @@ class _Page:
             elif tag in CELLS or tag in LISTS or tag == "table":
                 box = _Box()
                 if tag == "ol":
-                    start = _START.search(attributes)
+                    start = _START.match(found.get("start", ""))
                     box.number = int(start[1]) if start else 1
                 elif tag == "ul":
                     box.number = 0
@@ -218,19 +247,21 @@ class _Page:
 def visible_text(html: str | None) -> str:
     """The page's visible text; empty for a null or empty page."""
     page, at, html = _Page(), 0, html or ""
-    last = html.rfind(">")
+    last, endless = html.rfind(">"), set()
     while at <= last and (token := _TOKEN.search(html, at)):
+        if token[2] and token.start() > last:
+            break
         page.text(html[at:token.start()])
         at = token.end()
         if name := token[2]:
-            tag = name.lower()
+            tag, start, at = name.lower(), at, _tag_end(html, at, endless)
             if token[1]:
                 page.end(tag)
             elif tag in RAW:
                 end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(html, at)
                 at = end.end() if end else len(html)
             else:
-                page.start(tag, token[3])
+                page.start(tag, html[start:at])
     page.text(html[at:])
     page.close_to(0)
     return _flow(page.boxes[0].items)

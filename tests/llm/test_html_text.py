@@ -58,8 +58,14 @@ def test_odd_markup():
             words) <= set(visible_text(html).replace("-", " ").split())
 
 
+def test_long_quoted_values():
+    value = "<i style='display: none' hidden>a > b</i> " * 500
+    assert visible_text(f'<p data-x="{value}" hidden>no</p><p data-x="{value}">yes <b data-x="{value}" style="display:none">no') == "yes"
+    assert visible_text("<p don't>it's</p> <a title='>here") == "it's\n\nhere"
+
+
 def test_time_is_linear_in_the_page():
-    for unit in ("<p>word <b>x</b>", "<li>word", "<a href='", "<tr><td>c", "</p", "<!-- ", '<a "'):
+    for unit in ("<p>word <b>x</b>", "<li>word", "<a href='", "<tr><td>c", "</p", "<!-- ", '<a "', '<a x=">"', "<a x='\">"):
         begin = time.process_time()
         visible_text(unit * 20_000 + '>')
         assert time.process_time() - begin < 5, unit
