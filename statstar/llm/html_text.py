@@ -28,7 +28,13 @@ _START = re.compile(r"""["']?\s*(\d{1,9})""")
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is text for the parser, none of it shown.
 RAW = set("script style title iframe noembed noframes xmp".split())
-HIDDEN = set("head template noscript datalist object audio video canvas svg math".split())
+HIDDEN = set("head template noscript datalist object audio video canvas".split())
+#: Formulas and drawings.  Their tags may close themselves, and some of their parts are not shown.
+FOREIGN = {"math", "svg"}
+FOREIGN_HIDDEN = set("annotation annotation-xml clippath defs desc marker mask metadata mphantom pattern symbol title".split())
+#: Parts that stand apart on the page, without blanks in the markup.
+FOREIGN_WORDS = set("mi mn mo ms mtext text".split())
+_PLACED = re.compile(r"\s(?:x|y|dy)\s*=", re.I)
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 LINES = set("""address article aside body center dd details dialog div dt fieldset figcaption footer form header html
                legend li main menu nav option section summary caption tr""".split())
@@ -169,6 +175,12 @@ class _Page:
                 if name in stops:
                     return
 
+    def closes_itself(self, tag: str, attributes: str) -> bool:
+        return attributes.endswith("/>") and (tag in FOREIGN or self.foreign())
+
+    def foreign(self) -> bool:
+        return any(self.counts[t] for t in FOREIGN)
+
     def start(self, tag: str, attributes: str):
         if tag in TABLE_PARTS and not self.counts["table"]:
             return
@@ -176,10 +188,13 @@ class _Page:
         if tag == "br":
             self.boxes[-1].items += [] if self.hidden else [1]
         self.gap(tag)
-        if tag in VOID:
+        if tag in VOID or self.closes_itself(tag, attributes):
             return
+        foreign = self.foreign()
+        if not self.hidden and (tag == "svg" or foreign and (tag in FOREIGN_WORDS or tag == "tspan" and _PLACED.search(attributes))):
+            self.boxes[-1].items.append(" ")
         found = _attributes(attributes)
-        hidden = tag in HIDDEN or "hidden" in found or bool(_HIDDEN_STYLE.search(found.get("style", "")))
+        hidden = tag in HIDDEN or foreign and tag in FOREIGN_HIDDEN or "hidden" in found or bool(_HIDDEN_STYLE.search(found.get("style", "")))
         box = None
         if not (hidden or self.hidden):
             if tag == "li":
@@ -227,6 +242,8 @@ class _Page:
             if box:
                 self.boxes.pop()
                 self.finish(tag, box)
+            if tag == "svg" and not self.hidden:
+                self.boxes[-1].items.append(" ")
             self.gap(tag)
 
     def finish(self, tag: str, box: _Box):
@@ -257,7 +274,7 @@ def visible_text(html: str | None) -> str:
             tag, start, at = name.lower(), at, _tag_end(html, at, endless)
             if token[1]:
                 page.end(tag)
-            elif tag in RAW:
+            elif tag in RAW and not page.closes_itself(tag, html[start:at]):
                 end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(html, at)
                 at = end.end() if end else len(html)
             else:

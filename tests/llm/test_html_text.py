@@ -58,6 +58,13 @@ def test_odd_markup():
             words) <= set(visible_text(html).replace("-", " ").split())
 
 
+def test_formulas_and_drawings():
+    assert visible_text("""<p>If <math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow>
+        <annotation encoding="application/x-tex">no</annotation></semantics></math> then""") == "If x = 1 2 then"
+    assert visible_text("""<svg><title>no</title><title/><defs><text>no</text></defs><desc/><g/><text x="1">10</text><text
+        x="2">2<tspan>0</tspan><tspan dy="9">kg</tspan></text><metadata>no</metadata></svg>end <desc>shown</desc>""") == "10 20 kg end shown"
+
+
 def test_long_quoted_values():
     value = "<i style='display: none' hidden>a > b</i> " * 500
     assert visible_text(f'<p data-x="{value}" hidden>no</p><p data-x="{value}">yes <b data-x="{value}" style="display:none">no') == "yes"
