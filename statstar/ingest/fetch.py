@@ -8,22 +8,33 @@ request header - never in a column, the log or a plan.
 
 Retries: a status in ``retry_statuses`` (429 by default) is asked again, up to
 ``max_attempts`` attempts, after ``retry_wait_seconds``; any other non-200 status
-ends the slice and is recorded in the log.  Pages of one slice are requested in
-order, in one task, because their number is not known in advance.
+ends the slice.  Pages of one slice are requested in order, in one task, because
+their number is not known in advance.
+
+Every single request is logged.  A task writes its log entries as soon as a page is
+done, and a page file appears under its name only when it is whole, so a run that is
+stopped leaves exactly what it achieved and can be resumed from there.
 """
 
+import json
 import math
 import re
 import sys
 import time
+import uuid
+from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+PAGE_KEY = ["dataset", "section_id", "year", "period_id", "page_no"]
+
+#: One row for every request sent, retries included.
 FETCH_LOG_SCHEMA = (
-    "dataset string, section_id int, year int, period_id int, page_no int, attempts int, "
-    "status int, landed boolean, records bigint, bytes bigint, path string, error string"
+    "dataset string, section_id int, year int, period_id int, page_no int, attempt int, "
+    "status int, landed boolean, records bigint, body_bytes bigint, path string, error string, "
+    "task_id int, sent_at timestamp, received_at timestamp, resumed boolean"
 )
 
 _REQUEST_COLUMNS = ("dataset", "section_id", "year", "period_id", "paged", "page_size",
@@ -106,20 +117,41 @@ def _open_root(landing_root: str):
     return filesystem, root.rstrip("/")
 
 
+def _write_whole(filesystem, target: str, data: bytes) -> None:
+    """Write a file so that it appears under its name only once it is complete."""
+    folder, name = target.rsplit("/", 1)
+    filesystem.create_dir(folder, recursive=True)
+    part = f"{folder}/_{name}.{uuid.uuid4().hex[:8]}"  # readers skip names with a leading underscore
+    with filesystem.open_output_stream(part) as f:
+        f.write(data)
+    filesystem.move(part, target)
+
+
+def _pages_before(request) -> dict:
+    """Page number -> (last attempt, records if landed) of an earlier part of the run."""
+    before = request.get("before")
+    if before is None or isinstance(before, float):
+        return {}
+    return {p["page_no"]: (p["attempts"], p["records"] if p["landed"] else None) for p in before}
+
+
 def fetch_and_land(requests: DataFrame, transport_factory, landing_root: str, run_time: str,
                    *, requests_per_second: float | None = None, tasks: int | None = None,
                    max_attempts: int = 3, retry_statuses=(429,), retry_wait_seconds: float = 60.0,
-                   token_provider=None) -> DataFrame:
-    """Fetch every page of every request row and land each 200 body; return the fetch log.
+                   token_provider=None, log_path: str | None = None) -> DataFrame:
+    """Fetch every page of every request row and land each 200 body; return the log of requests.
 
-    ``requests`` has the columns of ``request_urls`` (plus an optional ``start_page``
-    for resumed slices, and any context columns, which are handed to the transport).
-    Paged slices ask pages start_page, start_page+1, ... while each 200 body holds
-    exactly page_size records.  The request budget ``requests_per_second`` is shared
-    by ``tasks`` concurrent tasks, so adding tasks never raises the rate.
+    ``requests`` has the columns of ``request_urls`` (and any context columns, which are
+    handed to the transport).  Paged slices ask pages 0, 1, ... while each 200 body holds
+    exactly page_size records.  The request budget ``requests_per_second`` is shared by
+    ``tasks`` concurrent tasks, so adding tasks never raises the rate.
 
-    The result is lazy and fetching is a side effect: store it once (``store_fetch_log``)
-    and read later steps from what was stored.
+    In a resumed run ``requests`` also has ``before`` (see ``resume.with_landed_pages``): pages
+    landed earlier are walked past without a request, and attempts are numbered on.
+
+    With ``log_path`` every page's log entries are written there at once, under a name that a
+    repeated task or run writes again, so that a stop loses none and a repetition doubles none.
+    The result is lazy and fetching is a side effect: run it once and read the stored log.
     """
     from statstar.session import ship_by_value
     ship_by_value(sys.modules[__name__], sys.modules.get(getattr(transport_factory, "__module__", ""))
@@ -128,56 +160,64 @@ def fetch_and_land(requests: DataFrame, transport_factory, landing_root: str, ru
     root_uri = qualified_root(requests.sparkSession, landing_root)
     from statstar.ingest.grid import PAGE_PARAMETER
     page_part = f"&{PAGE_PARAMETER}="
+    log_uri = qualified_root(requests.sparkSession, run_log_path(log_path, run_time)) if log_path else None
+    resumed = "before" in requests.columns
 
     def run(batches):
         transport = transport_factory()
         from pyspark import TaskContext
-        pacer = _Pacer(requests_per_second, tasks, TaskContext.get().partitionId())
+        task = TaskContext.get().partitionId()
+        pacer = _Pacer(requests_per_second, tasks, task)
         filesystem, root = _open_root(root_uri)
         headers = {"Accept": "text/csv"}
         if token_provider is not None:
             headers["Authorization"] = f"Bearer {token_provider()}"
+
+        def ask(req, page, attempt) -> list[dict]:
+            """Request a page until it is answered for good; land it and return the log entries."""
+            url = req["url_prefix"] + ("" if page is None else f"{page_part}{page}") + req["url_suffix"]
+            entries, body = [], None
+            for own in range(1, max_attempts + 1):
+                pacer.wait()
+                sent = datetime.now(timezone.utc)
+                try:
+                    status, body = transport(url, headers, req, page, attempt + own)
+                    error = None if status == 200 else body or ""
+                except Exception as exc:  # network failure: logged, slice ends
+                    status, body, error = None, None, f"{type(exc).__name__}: {exc}"
+                entries.append({
+                    "dataset": req["dataset"], "section_id": req["section_id"], "year": req["year"],
+                    "period_id": req["period_id"], "page_no": page, "attempt": attempt + own, "status": status,
+                    "landed": status == 200, "records": None, "body_bytes": None, "path": None, "error": error,
+                    "task_id": task, "sent_at": sent, "received_at": None if status is None else datetime.now(timezone.utc),
+                    "resumed": resumed})
+                if status not in retry_statuses or own == max_attempts:
+                    break
+                if retry_wait_seconds:
+                    time.sleep(retry_wait_seconds)
+            path = landed_path(req["dataset"], run_time, req["section_id"], req["period_id"], req["year"], page)
+            if status == 200:
+                data = body.encode("utf-8")
+                _write_whole(filesystem, f"{root}/{path}", data)
+                entries[-1].update(records=record_count(body), body_bytes=len(data), path=path)
+            if log_uri:
+                log_filesystem, folder = _open_root(log_uri)
+                name = path.rsplit("/", 1)[-1].removesuffix(".csv")
+                _write_whole(log_filesystem, f"{folder}/{name}-{attempt + 1}.json", _json_lines(entries))
+            return entries
+
         for pdf in batches:
             out = []
             for req in pdf.to_dict("records"):
-                paged = bool(req["paged"])
-                size = req["page_size"]
-                size = None if size is None or size != size else int(size)
-                start = req.get("start_page")
-                page = (0 if start is None or start != start else int(start)) if paged else None
+                paged, size, before = bool(req["paged"]), req["page_size"], _pages_before(req)
+                page = 0 if paged else None
                 while True:
-                    url = req["url_prefix"] + (f"{page_part}{page}" if paged else "") + req["url_suffix"]
-                    attempts, status, body, error = 0, None, None, None
-                    while True:
-                        attempts += 1
-                        pacer.wait()
-                        try:
-                            status, body = transport(url, headers, req, page, attempts)
-                            error = None
-                        except Exception as exc:  # network failure: logged, slice ends
-                            status, body, error = None, None, f"{type(exc).__name__}: {exc}"
-                        if status in retry_statuses and attempts < max_attempts:
-                            if retry_wait_seconds:
-                                time.sleep(retry_wait_seconds)
-                            continue
-                        break
-                    row = {"dataset": req["dataset"], "section_id": req["section_id"],
-                           "year": req["year"], "period_id": req["period_id"], "page_no": page,
-                           "attempts": attempts, "status": status, "landed": status == 200,
-                           "records": None, "bytes": None, "path": None, "error": error}
-                    if status == 200:
-                        rel = landed_path(req["dataset"], run_time, req["section_id"],
-                                          req["period_id"], req["year"], page)
-                        data = body.encode("utf-8")
-                        target = f"{root}/{rel}"
-                        filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                        with filesystem.open_output_stream(target) as f:
-                            f.write(data)
-                        row.update(records=record_count(body), bytes=len(data), path=rel)
-                    elif error is None and status is not None and status != 200:
-                        row["error"] = body or ""
-                    out.append(row)
-                    if not paged or status != 200 or size is None or row["records"] != size:
+                    attempts, records = before.get(page, (0, None))
+                    if records is None:
+                        entries = ask(req, page, attempts)
+                        out += entries
+                        records = entries[-1]["records"]
+                    if not paged or records is None or records != size:
                         break
                     page += 1
             yield _frame(out)
@@ -195,20 +235,45 @@ def _default_tasks(spark) -> int:
 def _frame(rows):
     cols = [c.split(" ")[0] for c in FETCH_LOG_SCHEMA.split(", ")]
     df = pd.DataFrame(rows, columns=cols)
-    for c in ("section_id", "year", "period_id", "page_no", "attempts", "status"):
+    for c in ("section_id", "year", "period_id", "page_no", "attempt", "status", "task_id"):
         df[c] = df[c].astype("Int32")
-    for c in ("records", "bytes"):
+    for c in ("records", "body_bytes"):
         df[c] = df[c].astype("Int64")
-    df["landed"] = df["landed"].astype("boolean")
+    for c in ("landed", "resumed"):
+        df[c] = df[c].astype("boolean")
+    for c in ("sent_at", "received_at"):
+        df[c] = pd.to_datetime(df[c], utc=True)
     return df
 
 
-def store_fetch_log(log: DataFrame, path: str, run_time: str, mode: str = "overwrite") -> DataFrame:
-    """Store a run's fetch log under ``{path}/run_time={run}`` and read it back.
+def _json_lines(entries) -> bytes:
+    def plain(v):
+        if isinstance(v, datetime):
+            return v.isoformat()
+        if isinstance(v, float):  # pandas holds whole numbers beside NULLs as floats
+            return None if v != v else int(v)
+        return v.item() if hasattr(v, "item") else v
+    return "".join(json.dumps({k: plain(v) for k, v in e.items()}) + "\n" for e in entries).encode("utf-8")
 
-    This is the one action that performs the fetching; everything downstream reads
-    the stored log.  A resumed run appends to the same folder.
-    """
-    target = f"{path.rstrip('/')}/run_time={run_time}"
-    log.write.mode(mode).parquet(target)
-    return log.sparkSession.read.parquet(target)
+
+def run_log_path(log_path: str, run_time: str) -> str:
+    return f"{log_path.rstrip('/')}/run_time={run_time}"
+
+
+def read_fetch_log(spark, log_path: str, run_time: str) -> DataFrame:
+    """Every request that a run has logged so far; empty before the first one."""
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.schema(FETCH_LOG_SCHEMA).json(run_log_path(log_path, run_time))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], FETCH_LOG_SCHEMA)
+
+
+def page_outcomes(log: DataFrame) -> DataFrame:
+    """One row per page requested: attempts made and what the last one brought."""
+    last = F.max(F.struct("attempt", "status", "landed", "records", "body_bytes", "path", "error")).alias("last")
+    return log.groupBy(*PAGE_KEY).agg(last).select(
+        *PAGE_KEY, F.col("last.attempt").alias("attempts"),
+        *[f"last.{c}" for c in ("status", "landed", "records", "body_bytes", "path", "error")])

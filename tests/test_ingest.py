@@ -2,12 +2,14 @@
 
 import os
 import time
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from statstar.ingest import fetch_and_land, request_grid, request_urls, spec_problems
-from statstar.ingest.fetch import landed_path, record_count, store_fetch_log
+from statstar.ingest.fetch import landed_path, page_outcomes, record_count
+from statstar.ingest.jobs import finish_ingestion, ingest
 from statstar.ingest.resume import unfinished_slices
 
 SPEC_SCHEMA = ("dataset string, base_url string, version string, category string, "
@@ -86,8 +88,7 @@ class Scripted:
 def run_fetch(spark, specs, script, root, **kw):
     urls = request_urls(spark.createDataFrame(specs, SPEC_SCHEMA))
     kw.setdefault("retry_wait_seconds", 0)
-    log = fetch_and_land(urls, Scripted(script), root, "2025-01-09", tasks=2, **kw)
-    return store_fetch_log(log, os.path.join(root, "_log"), "2025-01-09")
+    return page_outcomes(ingest(urls, Scripted(script), root, "2025-01-09", os.path.join(root, "_log"), tasks=2, **kw))
 
 
 def page_url(section, page, size=100):
@@ -135,9 +136,10 @@ def test_token_stays_out_of_log_and_plan(spark, scratch_dir):
                 return 200, body_of(1) if headers.get("Authorization") == "Bearer s3cr3t" else ""
             return get
     urls = request_urls(spark.createDataFrame([spec("v", [1], [2020], None, page_size=100)], SPEC_SCHEMA))
-    log = fetch_and_land(urls, Recording({}), scratch_dir, "2025-01-09", tasks=1,
-                         token_provider=lambda: "s3cr3t")
-    stored = store_fetch_log(log, os.path.join(scratch_dir, "_log"), "2025-01-09")
+    options = {"tasks": 1, "token_provider": lambda: "s3cr3t"}
+    stored = ingest(urls, Recording({}), scratch_dir, "2025-01-09", os.path.join(scratch_dir, "_log"), **options)
+    fetched = fetch_and_land(urls, Recording({}), scratch_dir, "2025-01-09", **options)
+    assert "s3cr3t" not in fetched._jdf.queryExecution().toString()
     rows = stored.collect()
     assert rows[0].records == 1
     assert "s3cr3t" not in str(rows) and "s3cr3t" not in stored._jdf.queryExecution().toString()
@@ -152,6 +154,69 @@ def test_rerun_lands_the_same_files(spark, scratch_dir):
     assert sorted(os.listdir(os.path.join(scratch_dir, "v", "run_time=2025-01-09"))) == first
 
 
+class Stopping(Scripted):
+    """Counts requests in a folder and fails the whole job at one address, like a stopped run."""
+
+    def __init__(self, script, folder, stop_at=None):
+        super().__init__(script)
+        self.folder, self.stop_at = folder, stop_at
+
+    def __call__(self):
+        answer, folder, stop_at = super().__call__(), self.folder, self.stop_at
+
+        def get(url, headers, request, page_no, attempt):
+            if url == stop_at:
+                raise SystemExit("stopped")
+            os.makedirs(folder, exist_ok=True)
+            open(os.path.join(folder, f"{request['section_id']}-{page_no}-{attempt}-{uuid.uuid4().hex}"), "w").close()
+            return answer(url, headers, request, page_no, attempt)
+        return get
+
+
+def test_stopped_run_is_finished_without_asking_landed_pages_again(spark, scratch_dir):
+    script = {page_url(1, 0): [(200, body_of(100))], page_url(1, 1): [(429, "slow"), (200, body_of(100))],
+              page_url(1, 2): [(429, "slow"), (429, "slow"), (429, "slow"), (200, body_of(7))],
+              page_url(2, 0): [(200, body_of(100))], page_url(2, 1): [(200, body_of(0))]}
+    urls = request_urls(spark.createDataFrame([spec("v", [1, 2], [2020], None, page_size=100)], SPEC_SCHEMA))
+    root, log_path, options = f"{scratch_dir}/files", f"{scratch_dir}/log", {"tasks": 1, "retry_wait_seconds": 0}
+    with pytest.raises(Exception, match="stopped|crashed|exited"):
+        ingest(urls, Stopping(script, f"{scratch_dir}/asked", page_url(2, 1)), root, "R", log_path, **options)
+    before = sorted(os.listdir(f"{scratch_dir}/asked"))
+    stored = {name: os.stat(f"{root}/v/run_time=R/{name}").st_mtime_ns for name in os.listdir(f"{root}/v/run_time=R")}
+    log = finish_ingestion(urls, Stopping(script, f"{scratch_dir}/asked"), root, "R", log_path, **options)
+    asked = [tuple(map(int, name.split("-")[:3])) for name in os.listdir(f"{scratch_dir}/asked") if name not in before]
+    rows = sorted((r.section_id, r.page_no, r.attempt, r.status, r.resumed) for r in log.collect())
+    assert [r[:4] for r in rows] == [(1, 0, 1, 200), (1, 1, 1, 429), (1, 1, 2, 200), (1, 2, 1, 429), (1, 2, 2, 429), (1, 2, 3, 429),
+                                     (1, 2, 4, 200), (2, 0, 1, 200), (2, 1, 1, 200)]
+    assert sorted(asked) == [r[:3] for r in rows if r[4]]
+    assert (2, 1, 1) in asked and not {(1, 0, 1), (2, 0, 1)} & set(asked)
+    assert all(os.stat(f"{root}/v/run_time=R/{name}").st_mtime_ns == at for name, at in stored.items())
+    again = finish_ingestion(urls, Stopping(script, f"{scratch_dir}/more"), root, "R", log_path, **options)
+    assert again.count() == len(rows) and not os.path.exists(f"{scratch_dir}/more")
+
+
+def test_interrupted_write_leaves_no_page(scratch_dir):
+    from pyarrow import fs
+    from statstar.ingest.fetch import _write_whole
+
+    class Full(fs.LocalFileSystem):
+        def move(self, source, target):
+            raise OSError("stopped before the file was complete")
+
+    with pytest.raises(OSError):
+        _write_whole(Full(), f"{scratch_dir}/run/page.csv", b"h\n1\n")
+    assert [n for n in os.listdir(f"{scratch_dir}/run") if not n.startswith("_")] == []
+
+
+def test_budget_report_reads_the_fetchers_log(spark, scratch_dir):
+    from statstar.plans.audit import request_pace
+    urls = request_urls(spark.createDataFrame([spec("v", [1, 2, 3], [2020], None, page_size=100)], SPEC_SCHEMA))
+    log = ingest(urls, Scripted({}), scratch_dir, "R", f"{scratch_dir}/log", tasks=2, requests_per_second=20)
+    budgets = spark.createDataFrame([("R", 1200)], "run_time string, requests_per_minute int")
+    report = request_pace(log.withColumn("run_time", F.lit("R")), budgets).collect()
+    assert sum(r.requests for r in report if r.task_id is not None) == 3
+
+
 def test_record_count_and_path():
     assert record_count("h\n1\n2\n") == 2 and record_count("h") == 0
     assert landed_path("v", "R", None, None, None, None) == "v/run_time=R/v____1.csv"
