@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from statstar.operators.cells import LATEST_ROW_ORDER, latest_rows
 from statstar.operators.history import run_values, scd2_versions, value_changes
-from statstar.schema import ADDRESS_COLUMNS, DEFAULT_SNAPSHOT_DATE, OBSERVATION_COLUMNS
+from statstar.schema import ADDRESS_COLUMNS, DEFAULT_SNAPSHOT_DATE, OBSERVATION_COLUMNS, SLICE_COLUMNS
 from statstar.session import new_workspace, unique_namespace
 from statstar.sinks.tables import (append_table, ensure_namespace, overwrite_table,
                                    partitioned_snapshot_write, snapshot_stamp)
+from statstar.sinks.buckets import merge_buckets, read_buckets, written_rows
 from statstar.sinks.versions import current_version, read_if_present, replace_version
 from statstar.sources.landing import landing_table
 
@@ -45,8 +46,8 @@ def latest_observation_values(spark, landing_dir, table_path: str | None = None)
     changes nothing.  Without a path the table starts empty in a folder of its own.
     """
     path = table_path or new_workspace(spark, "latest-values")
-    merged = replace_version(merge_latest(current_version(spark, path), _obs(spark, landing_dir)), path)
-    return merged.select(*ADDRESS, "missing_reason_id", "confidentiality_id", "flag_id", "value",
+    merge_buckets(_obs(spark, landing_dir), path, SLICE_COLUMNS, merge_latest)
+    return read_buckets(spark, path).select(*ADDRESS, "missing_reason_id", "confidentiality_id", "flag_id", "value",
                          "value_text", "value_precision", "run_time", "landed_at",
                          F.size("runs").cast("bigint").alias("versions"))
 
@@ -227,34 +228,29 @@ def partitioned_snapshot(spark: SparkSession, landing_dir: str, base_uri: str |
         F.col("snapshot_date").cast("string").alias("snapshot_date"))
 
 
+def first_seen(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Distinct data rows of both inputs, each with its least snapshot_date."""
+    rows = batch if stored is None else stored.unionByName(batch)
+    return rows.groupBy(*OBSERVATION_COLUMNS).agg(F.min("snapshot_date").alias("snapshot_date"))
+
+
 def load_run(spark: SparkSession, landed: DataFrame, run_time: str, table_path: str,
              state_path: str) -> int:
     """Add one run's new distinct data rows to an incrementally harmonized table.
 
-    Rows the table already holds are skipped (anti join on all data columns, NULLs
-    equal); new rows are stamped with the run and appended as the folder
-    ``run_time={run}``.  The run is recorded in ``state_path`` only after its folder
-    is complete, and a re-run overwrites its own folder, so a stop inside a load
-    neither loses nor doubles rows and a finished run is never read again.
+    New rows are stamped with the run; rows the table already holds stay as they are (NULLs
+    equal).  Only the table's buckets that hold the run's slices are compared and rewritten.
+    The run is recorded in ``state_path`` last, and loading it again gives the same table, so
+    a stop inside a load neither loses nor doubles rows and a finished run is never read again.
     Returns the number of rows added (0 for a run already loaded).
     """
     if run_time in loaded_runs(spark, state_path):
         return 0
-    batch = landed.where(F.col("run_time") == run_time).select(*OBSERVATION_COLUMNS).distinct()
-    try:
-        held = (spark.read.parquet(table_path)
-                .where(F.col("snapshot_date") != run_time)
-                .select(*OBSERVATION_COLUMNS))
-        cond = reduce(lambda a, b: a & b,
-                      [batch[c].eqNullSafe(held[c]) for c in OBSERVATION_COLUMNS])
-        new_rows = batch.join(held, cond, "left_anti")
-    except Exception as exc:  # first load: the table folder does not exist yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        new_rows = batch
-    (new_rows.hint("rebalance").write.mode("overwrite")
-     .parquet(f"{table_path}/snapshot_date={run_time}"))
-    added = spark.read.parquet(f"{table_path}/snapshot_date={run_time}").count()
+    batch = landed.where(F.col("run_time") == run_time).select(
+        *OBSERVATION_COLUMNS, F.col("run_time").alias("snapshot_date"))
+    added = 0
+    if merge_buckets(batch, table_path, SLICE_COLUMNS, first_seen):
+        added = written_rows(spark, table_path).where(F.col("snapshot_date") == run_time).count()
     spark.createDataFrame([(run_time, added)], "run_time string, rows bigint") \
         .write.mode("append").parquet(state_path)
     return added
@@ -279,8 +275,10 @@ def incremental_harmonize(spark: SparkSession, landing_dir: str,
     runs = [r[0] for r in obs.select("run_time").distinct().orderBy("run_time").collect()]
     for run in runs:
         load_run(spark, obs, run, table_path, state_path)
-    return spark.read.parquet(table_path).select(
-        *OBSERVATION_COLUMNS, F.col("snapshot_date").cast("string").alias("snapshot_date"))
+    table = read_buckets(spark, table_path)
+    if table is None:
+        table = obs.select(*OBSERVATION_COLUMNS, F.col("run_time").alias("snapshot_date")).limit(0)
+    return table.select(*OBSERVATION_COLUMNS, "snapshot_date")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

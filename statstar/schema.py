@@ -16,6 +16,9 @@ ADDRESS_COLUMNS = (
     "period_id", "presentation_id", "year_id",
 )
 
+# Observations are downloaded slice by slice, so an update changes whole slices.
+SLICE_COLUMNS = ("variable_id", "section_id", "period_id", "year_id")
+
 # A series is an address without its year.
 SERIES_COLUMNS = ADDRESS_COLUMNS[:-1]
 

@@ -1,25 +1,31 @@
 """Streaming jobs over landed observations and API replies.
 
-No job drops rows for lateness: results are exact once all input is in, and the
-state they keep is one row per key (distinct data row, cell, window, or second of a
-dataset's replies).  The time-window jobs key state by window, so it grows with the
-number of windows seen, not with the rows.
+No job drops rows for lateness: results are exact once all input is in.  Every
+micro-batch is merged into a bucketed table (``sinks.buckets``), of which it rewrites
+only the buckets it touches.  Distinct rows and latest values need no state besides
+that table.  The other jobs keep one row of state per key (window, second of a
+dataset's replies, or cell) and replace the keys that changed.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from statstar.schema import ADDRESS_COLUMNS, OBSERVATION_COLUMNS
 from statstar.operators.cells import LATEST_ROW_ORDER
-from statstar.streaming.changelog import write_changes
+from statstar.schema import ADDRESS_COLUMNS, OBSERVATION_COLUMNS, SLICE_COLUMNS
+from statstar.sinks.buckets import merge_buckets, replacing
 
 ADDRESS = list(ADDRESS_COLUMNS)
 
 
-def _sink(changes: DataFrame, output_path: str, checkpoint: str, name: str,
+def _sink(changes: DataFrame, output_path: str, checkpoint: str, name: str, by, merge,
           output_mode: str = "update", trigger=None):
+    """Merge every micro-batch into the table at ``output_path``; a replayed batch changes nothing."""
     def batch(df, batch_id):
-        write_changes(df, batch_id, output_path)
+        df.persist()  # read once for its buckets and once for its rows
+        try:
+            merge_buckets(df, output_path, by, merge)
+        finally:
+            df.unpersist()
     writer = (changes.writeStream.outputMode(output_mode).queryName(name)
               .option("checkpointLocation", checkpoint).foreachBatch(batch))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -35,37 +41,35 @@ def run_to_completion(query, timeout_seconds: float | None = None) -> None:
 
 # ---------------------------------------------------------------- harmonize
 
-def harmonize_changes(observations: DataFrame) -> DataFrame:
-    """Distinct data rows with when they first landed (state: one row per data row)."""
-    return observations.groupBy(*OBSERVATION_COLUMNS).agg(
-        F.min("landed_at").alias("first_landed_at"), F.min("run_time").alias("first_run"))
+def merge_first_landed(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Distinct data rows of both inputs with when they first landed."""
+    return (batch if stored is None else stored.unionByName(batch)).groupBy(*OBSERVATION_COLUMNS).agg(
+        F.min("first_landed_at").alias("first_landed_at"), F.min("first_run").alias("first_run"))
 
 
 def harmonize_stream(observations: DataFrame, output_path: str, checkpoint: str, trigger=None):
-    """Start the harmonize stream; the current table is ``read_changes(.., OBSERVATION_COLUMNS)``."""
-    return _sink(harmonize_changes(observations), output_path, checkpoint, "harmonize_observations",
-                 trigger=trigger)
+    """Start the harmonize stream; the current table is ``read_buckets``."""
+    rows = observations.select(*OBSERVATION_COLUMNS, F.col("landed_at").alias("first_landed_at"),
+                               F.col("run_time").alias("first_run"))
+    return _sink(rows, output_path, checkpoint, "harmonize_observations", SLICE_COLUMNS, merge_first_landed,
+                 "append", trigger)
 
 
 # ---------------------------------------------------------------- latest values
 
-LATEST_PAYLOAD = ("value", "value_text", "flag_id", "run_time", "landed_at")
-
-
-def latest_changes(observations: DataFrame) -> DataFrame:
+def merge_latest_rows(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Current row of every cell: the greatest by run, landing, file, then measure columns.
 
     A late row of an older run orders below the stored one, so it never replaces it.
     """
     best = F.max(F.struct(*[F.col(c) for c in LATEST_ROW_ORDER])).alias("_b")
-    return observations.groupBy(*ADDRESS).agg(best).select(
-        *ADDRESS, *[F.col(f"_b.{c}").alias(c) for c in LATEST_PAYLOAD])
+    return (batch if stored is None else stored.unionByName(batch)).groupBy(*ADDRESS).agg(best).select(*ADDRESS, "_b.*")
 
 
 def latest_values_stream(observations: DataFrame, output_path: str, checkpoint: str, trigger=None):
-    """Start the latest-values stream; read with ``read_changes(.., ADDRESS_COLUMNS)``."""
-    return _sink(latest_changes(observations), output_path, checkpoint, "latest_values",
-                 trigger=trigger)
+    """Start the latest-values stream; the current table is ``read_buckets``."""
+    return _sink(observations.select(*ADDRESS, *LATEST_ROW_ORDER), output_path, checkpoint, "latest_values",
+                 SLICE_COLUMNS, merge_latest_rows, "append", trigger)
 
 
 # ---------------------------------------------------------------- landing windows
@@ -84,9 +88,9 @@ def landing_window_changes(observations: DataFrame, late_days: int = 3) -> DataF
 
 
 def landing_windows_stream(observations: DataFrame, output_path: str, checkpoint: str, trigger=None):
-    """Start the landing-volume stream; read with ``read_changes(.., [window_start, variable_id])``."""
+    """Start the landing-volume stream; the current table is ``read_buckets``."""
     return _sink(landing_window_changes(observations), output_path, checkpoint, "landing_windows",
-                 trigger=trigger)
+                 ["window_start"], replacing(["window_start", "variable_id"]), trigger=trigger)
 
 
 # ---------------------------------------------------------------- fetch monitor
@@ -125,9 +129,9 @@ def daily_outcomes(seconds: DataFrame) -> DataFrame:
 
 
 def fetch_monitor_stream(replies: DataFrame, output_path: str, checkpoint: str, trigger=None):
-    """Start the reply monitor; read with ``daily_outcomes(read_changes(.., REPLY_SECOND))``."""
+    """Start the reply monitor; read with ``daily_outcomes(read_buckets(..))``."""
     return _sink(reply_second_changes(replies), output_path, checkpoint, "fetch_monitor",
-                 trigger=trigger)
+                 [F.to_date("received_second")], replacing(REPLY_SECOND), trigger=trigger)
 
 
 # ---------------------------------------------------------------- revision events
@@ -163,16 +167,13 @@ def events_from_state(state: DataFrame) -> DataFrame:
 
 
 def revision_events_stream(observations: DataFrame, output_path: str, checkpoint: str, trigger=None):
-    """Start the revision stream; read with
-    ``read_changes(.., ADDRESS_COLUMNS, multi_row=True, tombstone='withdrawn')``.
+    """Start the revision stream; the current table is ``read_buckets``.
 
     The state store keeps each cell's (run, value) pairs; every micro-batch re-derives
     the full event list of the cells it touched, which replaces their earlier events,
     so events disproved by late rows of an older run are withdrawn.
     """
-    def batch(df, batch_id):
-        write_changes(events_from_state(df), batch_id, output_path)
-    writer = (revision_state(observations).writeStream.outputMode("update")
-              .queryName("revision_events").option("checkpointLocation", checkpoint)
-              .foreachBatch(batch).trigger(**(trigger or {"availableNow": True})))
-    return writer.start()
+    def merge(stored, batch):
+        return replacing(ADDRESS)(stored, events_from_state(batch)).where("not withdrawn")
+    return _sink(revision_state(observations), output_path, checkpoint, "revision_events", SLICE_COLUMNS, merge,
+                 trigger=trigger)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statstar.schema import ADDRESS_COLUMNS, OBSERVATION_COLUMNS
 from statstar.session import new_workspace
-from statstar.streaming.changelog import read_changes
-from statstar.streaming.jobs import (REPLY_SECOND, daily_outcomes, fetch_monitor_stream,
+from statstar.sinks.buckets import read_buckets
+from statstar.streaming.jobs import (daily_outcomes, fetch_monitor_stream,
                                      harmonize_stream, landing_windows_stream, latest_values_stream,
                                      revision_events_stream, run_to_completion)
 
@@ -40,14 +40,14 @@ def stream_harmonize_observations(spark: SparkSession, landing_dir: str, workspa
                                   **kw) -> DataFrame:
     """Distinct observation data rows with first landing time and run, kept by a stream."""
     ws = _run(spark, landing_dir, "observations", harmonize_stream, "stream-harmonize", workspace, **kw)
-    return read_changes(spark, f"{ws}/table", OBSERVATION_COLUMNS)
+    return read_buckets(spark, f"{ws}/table")
 
 
 def stream_latest_values(spark: SparkSession, landing_dir: str, workspace: str | None = None,
                          **kw) -> DataFrame:
     """Current value of every cell, maintained by a stream."""
     ws = _run(spark, landing_dir, "observations", latest_values_stream, "stream-latest", workspace, **kw)
-    return read_changes(spark, f"{ws}/table", ADDRESS_COLUMNS)
+    return read_buckets(spark, f"{ws}/table").select(*ADDRESS_COLUMNS, "value", "value_text", "flag_id", "run_time", "landed_at")
 
 
 def stream_landing_windows(spark: SparkSession, landing_dir: str, workspace: str | None = None,
@@ -55,7 +55,7 @@ def stream_landing_windows(spark: SparkSession, landing_dir: str, workspace: str
     """Hourly landing volume per variable, maintained by a stream."""
     ws = _run(spark, landing_dir, "observations", landing_windows_stream, "stream-windows",
               workspace, **kw)
-    return read_changes(spark, f"{ws}/table", ["window_start", "variable_id"])
+    return read_buckets(spark, f"{ws}/table")
 
 
 def stream_fetch_monitor(spark: SparkSession, landing_dir: str, workspace: str | None = None,
@@ -63,7 +63,7 @@ def stream_fetch_monitor(spark: SparkSession, landing_dir: str, workspace: str |
     """Daily reply outcomes per dataset, maintained by a stream."""
     ws = _run(spark, landing_dir, "landed_pages", fetch_monitor_stream, "stream-monitor",
               workspace, **kw)
-    return daily_outcomes(read_changes(spark, f"{ws}/table", REPLY_SECOND))
+    return daily_outcomes(read_buckets(spark, f"{ws}/table"))
 
 
 def stream_revision_events(spark: SparkSession, landing_dir: str, workspace: str | None = None,
@@ -71,7 +71,7 @@ def stream_revision_events(spark: SparkSession, landing_dir: str, workspace: str
     """Value revisions of every cell, maintained by a stream."""
     ws = _run(spark, landing_dir, "observations", revision_events_stream, "stream-revisions",
               workspace, **kw)
-    return read_changes(spark, f"{ws}/table", ADDRESS_COLUMNS, multi_row=True, tombstone="withdrawn")
+    return read_buckets(spark, f"{ws}/table").drop("withdrawn")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -5,9 +5,10 @@ import os
 from pyspark.sql import functions as F
 
 from statstar.operators.history import scd2_versions
-from statstar.plans.history import (POSITION_KEY, POSITION_LABELS, latest_values, load_run,
+from statstar.plans.history import (POSITION_KEY, POSITION_LABELS, first_seen, latest_values, load_run,
                                     loaded_runs, merge_latest, merge_scd2)
-from statstar.schema import ADDRESS_COLUMNS, OBSERVATION_COLUMNS
+from statstar.schema import ADDRESS_COLUMNS, OBSERVATION_COLUMNS, SLICE_COLUMNS
+from statstar.sinks.buckets import merge_buckets, read_buckets
 from statstar.sinks.tables import EmptyInputError, store_table
 from statstar.operators.members import used_members
 
@@ -48,14 +49,14 @@ def test_incremental_load_is_idempotent_and_restartable(spark, odd_dir, scratch_
     table, state = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "s")
     runs = sorted(r[0] for r in obs.select("run_time").distinct().collect())
     load_run(spark, obs, runs[0], table, state)
-    # A stop after writing run 2's folder but before recording it: the re-run replaces it.
-    batch = obs.where(F.col("run_time") == runs[1]).select(*OBSERVATION_COLUMNS).distinct()
-    batch.write.mode("overwrite").parquet(f"{table}/snapshot_date={runs[1]}")
+    # A stop after merging run 2 but before recording it: loading it again changes nothing.
+    batch = obs.where(F.col("run_time") == runs[1]).select(*OBSERVATION_COLUMNS, F.col("run_time").alias("snapshot_date"))
+    merge_buckets(batch, table, SLICE_COLUMNS, first_seen)
     for run in runs:
         load_run(spark, obs, run, table, state)
     assert loaded_runs(spark, state) == set(runs)
     assert load_run(spark, obs, runs[-1], table, state) == 0
-    got = spark.read.parquet(table)
+    got = read_buckets(spark, table)
     assert got.count() == obs.select(*OBSERVATION_COLUMNS).distinct().count()
     firsts = obs.groupBy(*OBSERVATION_COLUMNS).agg(F.min("run_time").alias("snapshot_date"))
     assert _rows(got.withColumn("snapshot_date", F.col("snapshot_date").cast("string"))) == _rows(

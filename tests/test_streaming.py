@@ -61,3 +61,13 @@ def test_reply_monitor_gaps_and_outcomes(spark, scratch_dir):
         """).write.parquet(f"{scratch_dir}/landed_pages.parquet")
     found = streams.stream_fetch_monitor(spark, scratch_dir).orderBy("window_start").collect()
     assert [tuple(r)[1:] for r in found] == [("obs", 4, 2, 1, 1, 5), ("obs", 1, 1, 0, 0, 0)]
+
+
+def test_file_landed_twice_stores_no_row_twice(spark, sf001, scratch_dir):
+    from statstar.sinks.buckets import read_buckets
+    rows = spark.read.parquet(f"{sf001}/observations.parquet")
+    for name in ("observations-1", "observations-2"):
+        rows.write.parquet(f"{scratch_dir}/{name}.parquet")
+        found = streams.stream_harmonize_observations(spark, scratch_dir, workspace=f"{scratch_dir}/work")
+    assert found.count() == read_buckets(spark, f"{scratch_dir}/work/table").count()
+    assert found.count() == rows.select(*found.columns[:-2]).distinct().count()
