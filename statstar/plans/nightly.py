@@ -1,9 +1,10 @@
 """The nightly load: new ingestion runs merged into the stored observations.
 
-Below the table's folder each load has a folder of its own with the merged ``observations``,
-the newest ``pages`` seen and the ``quarantine`` of the run.  A load counts once its row stands
-in ``log``, which is written last: a job that stops halfway leaves the previous state in force
-and is repeated by the next one.  One loader at a time.
+The merged ``observations`` are a bucketed table, of which a run rewrites only the slices' buckets
+that it changes.  Beside it each load has a folder of its own with the newest ``pages`` seen and
+the ``quarantine`` of the run.  A load counts once its row stands in ``log``, which is written
+last: a job that stops halfway is repeated by the next one, and a run already merged isn't
+merged twice.  One loader at a time.
 """
 
 import uuid
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from statstar.functions.csvtext import normalized_body
 from statstar.functions.numbers import is_plain_decimal
 from statstar.plans.pages import PAGE
-from statstar.schema import ADDRESS_COLUMNS, MEASURE_COLUMNS, OBSERVATION_COLUMNS
+from statstar.schema import ADDRESS_COLUMNS, MEASURE_COLUMNS, OBSERVATION_COLUMNS, SLICE_COLUMNS
 from statstar.session import new_workspace
+from statstar.sinks.buckets import merge_buckets, written_rows
 from statstar.sinks.versions import read_if_present
 from statstar.sources.csvpages import parse_csv_pages
 from statstar.sources.landing import landing_table
@@ -84,8 +86,9 @@ def load_pages(replies: DataFrame, run: str, path: str, previous: str | None) ->
     records = _written(parse_csv_pages(changed, OBSERVATION_COLUMNS).withColumn(
         "readable", F.coalesce(is_plain_decimal("value"), F.lit(True))), f"{path}/{folder}/records")
     quarantine = _written(records.where("not readable").drop("readable"), f"{path}/{folder}/quarantine")
-    merged = _written(merge_records(records.where("readable"), before("observations"), run), f"{path}/{folder}/observations")
-    outcomes = {r.outcome: r["count"] for r in merged.groupBy("outcome").count().collect()}
+    table = f"{path}/observations"
+    merge_buckets(records.where("readable"), table, SLICE_COLUMNS, lambda stored, batch: merge_records(batch, stored, run), step=run)
+    outcomes = {r.outcome: r["count"] for r in written_rows(spark, table, run).groupBy("outcome").count().collect()}
     return (run, of_run.count(), of_run.where("not changed").count(), quarantine.count(),
             *[outcomes.get(x, 0) for x in ("inserted", "updated", "unchanged")], folder)
 

@@ -36,15 +36,25 @@ def csv_page_rows(spark, landing_dir):
     return page_rows(_ok_pages(spark, landing_dir))
 
 
+def different_pages(pages: DataFrame) -> DataFrame:
+    """One reply for each content that a page has had; only digests are shuffled."""
+    chosen = pages.groupBy(*PAGE, F.sha2(normalized_body("body"), 256).alias("digest")).agg(F.min("reply_id").alias("reply_id"))
+    return pages.join(chosen.select("reply_id"), "reply_id", "left_semi")
+
+
 def harmonize_landed_pages(spark: SparkSession, landing_dir: str,
                            snapshot_date: str = DEFAULT_SNAPSHOT_DATE, base_uri: str | None = None,
                            namespace: str | None = None, allow_empty: bool = False) -> DataFrame:
-    """Parse every successful reply and store the distinct records, stamped."""
+    """Parse the successful replies and store the distinct records, stamped.
+
+    A page that later runs landed unchanged is parsed once.  Blank lines are no records.
+    """
     pages = _ok_pages(spark, landing_dir)
-    df = harmonized(page_rows(pages), OBSERVATION_COLUMNS, snapshot_date)
+    rows = parse_csv_pages(different_pages(pages), OBSERVATION_COLUMNS, skip_blank=True)
+    df = harmonized(rows, OBSERVATION_COLUMNS, snapshot_date)
     return store_table(spark, df, namespace or unique_namespace("harmonized"), "observations",
                        base_uri or new_workspace(spark, "harmonized"), allow_empty=allow_empty,
-                       source=page_rows(pages))
+                       source=rows)
 
 
 def header_drift(pages: DataFrame) -> DataFrame:

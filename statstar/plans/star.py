@@ -19,12 +19,13 @@ from statstar.sources.landing import landing_table
 
 
 def fact_rows(observations: DataFrame, separator: str | None = None,
-              decimal_measure: bool = False) -> DataFrame:
+              decimal_measure: bool = False, keep=()) -> DataFrame:
     """The fact: one typed row per input row, no filter and no deduplication.
 
     ``variable_key`` joins variable, section and period; ``slot_key_n`` joins the
     slot's dimension and position; presentation and year become int and the measure
     bigint by the lenient reading (or decimal(38, 6) with ``decimal_measure``).
+    Columns named in ``keep`` are carried along.
     """
     value = (F.when(F.col("value").isNotNull(),
                     F.regexp_replace("value", r"^\s+|\s+$", "").try_cast("decimal(38,6)"))
@@ -40,7 +41,7 @@ def fact_rows(observations: DataFrame, separator: str | None = None,
         lenient_int("year_id").alias("year_id"),
         "missing_reason_id", "confidentiality_id", "flag_id",
         value.alias("value"),
-        "value_text", "value_precision",
+        "value_text", "value_precision", *keep,
     )
 
 
@@ -165,13 +166,16 @@ def curate_star(spark: SparkSession, harmonized_namespace: str, base_uri: str,
                 separator: str | None = None, allow_empty: bool = False) -> DataFrame:
     """Build and write the star schema from harmonized catalog tables.
 
-    Harmonized observations without any row are refused unless ``allow_empty``.  Reads ``{harmonized_namespace}.harmonized_*``; returns (table_name, rows) read back.
+    An input without any row is refused unless ``allow_empty``, so an empty dictionary never
+    replaces a good dimension.  Reads ``{harmonized_namespace}.harmonized_*``; returns
+    (table_name, rows) read back.
     """
     def h(dataset):
         table, columns = HARMONIZED_TABLES[dataset]
         return spark.table(f"{harmonized_namespace}.{table}").select(*columns)
 
-    refuse_empty(h("observations"), allow_empty, f"{harmonized_namespace}.harmonized_observations")
+    for dataset in ("observations", "positions", "section_periods", "periods", "year_dictionary"):
+        refuse_empty(h(dataset), allow_empty, f"{harmonized_namespace}.{HARMONIZED_TABLES[dataset][0]}")
     tables = star_tables(h("observations"), h("positions"), h("section_periods"),
                          h("periods"), h("year_dictionary"), separator)
     ensure_namespace(spark, namespace, f"{base_uri.rstrip('/')}/{namespace}")

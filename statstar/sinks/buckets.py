@@ -14,7 +14,7 @@ from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,12 +26,12 @@ MANIFESTS = "_manifests"
 
 @dataclass
 class Manifest:
-    """State of a table: the current folder of each bucket, and what the last merge wrote."""
+    """State of a table: the current folder of each bucket, and what the last merge replaced."""
     number: int
     buckets: int
     schema: dict
     folders: dict[str, str]
-    written: str
+    touched: list[str]
     step: str | None
 
 
@@ -60,10 +60,53 @@ def read_buckets(spark: SparkSession, path: str) -> DataFrame | None:
     return None if manifest is None else _read(spark, path, manifest, sorted(manifest.folders.values()))
 
 
-def written_rows(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of the buckets that the last merge rewrote."""
+def written_rows(spark: SparkSession, path: str, step: str | None = None) -> DataFrame:
+    """All rows of the buckets that the last merge rewrote; none if that was another ``step`` than the one given."""
     manifest = current_manifest(spark, path)
-    return _read(spark, path, manifest, sorted(f for f in manifest.folders.values() if f.startswith(manifest.written)))
+    touched = manifest.touched if step is None or manifest.step == step else []
+    return _read(spark, path, manifest, [manifest.folders[b] for b in touched if b in manifest.folders])
+
+
+def _place(by, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*by), F.lit(buckets)).cast("int")
+
+
+def _touched(batch: DataFrame, by, buckets: int) -> list[str]:
+    return sorted(str(r[0]) for r in batch.select(_place(by, buckets)).distinct().collect())  # a row for each bucket at most
+
+
+def touched_rows(batch: DataFrame, path: str, by) -> DataFrame | None:
+    """The stored rows that lie in the batch's buckets; None before the first merge."""
+    manifest = current_manifest(batch.sparkSession, path)
+    if manifest is None:
+        return None
+    return _read(batch.sparkSession, path, manifest, [
+        manifest.folders[b] for b in _touched(batch, by, manifest.buckets) if b in manifest.folders])
+
+
+def missing_rows(batch: DataFrame, path: str, by) -> DataFrame:
+    """Distinct rows of ``batch`` that the table lacks in the batch's columns (NULLs equal)."""
+    stored = touched_rows(batch, path, by)
+    rows = batch.withColumn("_held", F.lit(False))
+    if stored is not None:
+        rows = rows.unionByName(stored.select(*batch.columns, F.lit(True).alias("_held")))
+    return rows.groupBy(*batch.columns).agg(F.max("_held").alias("_held")).where("not _held").drop("_held")
+
+
+def _replace(spark: SparkSession, path: str, now: Manifest | None, touched: list[str], rows: DataFrame, buckets: int,
+             step: str | None) -> None:
+    """Store ``rows``, which have their bucket, as all that the buckets ``touched`` hold."""
+    number = now.number + 1 if now else 1
+    folder = f"data-{number:09d}-{uuid.uuid4().hex[:8]}"
+    rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{path.rstrip('/')}/{folder}")
+
+    from pyarrow.fs import FileSelector
+    filesystem, root = _open_root(qualified_root(spark, path))
+    written = {f.base_name.split("=")[1]: f"{folder}/{f.base_name}"
+               for f in filesystem.get_file_info(FileSelector(f"{root}/{folder}")) if f.base_name.startswith(f"{BUCKET}=")}
+    kept = {b: f for b, f in now.folders.items() if b not in touched} if now else {}
+    manifest = Manifest(number, buckets, json.loads(rows.drop(BUCKET).schema.json()), kept | written, touched, step)
+    _write_whole(filesystem, f"{root}/{MANIFESTS}/{number:012d}.json", json.dumps(asdict(manifest)).encode("utf-8"))
 
 
 def merge_buckets(batch: DataFrame, path: str, by, merge: Callable[[DataFrame | None, DataFrame], DataFrame],
@@ -81,26 +124,31 @@ def merge_buckets(batch: DataFrame, path: str, by, merge: Callable[[DataFrame |
     if now is not None and step is not None and now.step == step:
         return 0
     buckets = now.buckets if now else buckets
-    place = F.pmod(F.xxhash64(*by), F.lit(buckets)).cast("int")
-    touched = [str(r[0]) for r in batch.select(place).distinct().collect()]  # at most one row for each bucket
+    touched = _touched(batch, by, buckets)
     if now and not touched:
         return 0
-    held = sorted(now.folders[b] for b in touched if b in now.folders) if now else []
+    held = [now.folders[b] for b in touched if b in now.folders] if now else []
     merged = merge(_read(spark, path, now, held) if held else None, batch)
-    number = now.number + 1 if now else 1
-    folder = f"data-{number:09d}-{uuid.uuid4().hex[:8]}"
-    merged.withColumn(BUCKET, place).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{path.rstrip('/')}/{folder}")
-
-    from pyarrow.fs import FileSelector
-    filesystem, root = _open_root(qualified_root(spark, path))
-    written = {f.base_name.split("=")[1]: f"{folder}/{f.base_name}"
-               for f in filesystem.get_file_info(FileSelector(f"{root}/{folder}")) if f.base_name.startswith(f"{BUCKET}=")}
-    kept = {b: f for b, f in now.folders.items() if b not in touched} if now else {}
-    manifest = Manifest(number, buckets, json.loads(merged.schema.json()), kept | written, folder, step)
-    _write_whole(filesystem, f"{root}/{MANIFESTS}/{number:012d}.json", json.dumps(asdict(manifest)).encode("utf-8"))
+    _replace(spark, path, now, touched, merged.withColumn(BUCKET, _place(by, buckets)), buckets, step)
     return len(touched)
 
 
+def derive_buckets(spark: SparkSession, source: str, path: str, by, derive: Callable[[DataFrame], DataFrame]) -> None:
+    """Bring the table at ``path``, derived from the one at ``source``, up to date with it.
+
+    ``derive`` gets rows of ``source`` with their ``merge_bucket`` and must keep that column, so
+    that each bucket is derived from the same bucket alone.  Only what the last merge of the
+    source replaced is derived again; after a missed merge, everything is.
+    """
+    of, now = current_manifest(spark, source), current_manifest(spark, path)
+    if now and now.step == str(of.number):
+        return
+    follows = now is not None and now.step == str(of.number - 1)
+    touched = of.touched if follows else sorted(set(of.folders) | set(now.folders if now else ()))
+    rows = _read(spark, source, of, [of.folders[b] for b in touched if b in of.folders])
+    _replace(spark, path, now, touched, derive(rows.withColumn(BUCKET, _place(by, of.buckets))), of.buckets, str(of.number))
+
+
 def superseded_folders(spark: SparkSession, path: str, before) -> list[str]:
     """Bucket folders that the table no longer uses and that were written before the time ``before``.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from page_replay import newest, records
 from statstar.plans.compaction import compact_files, compact_landed_pages, compaction_report
 from statstar.plans.dictionaries import publish_dictionaries, published_dictionary
+from statstar.sinks.buckets import read_buckets
 from statstar.plans.nightly import nightly_incremental_load
 from statstar.plans.pages import PAGE
 from statstar.plans.tasks import Task, run_user_tasks
@@ -65,8 +66,7 @@ def test_nightly_load_equals_a_replay_and_repeats_nothing(spark, landing, scratc
     assert _rows(nightly_incremental_load(spark, os.path.dirname(first), table)) == log[:1]
     for _ in range(2):
         assert _rows(nightly_incremental_load(spark, landing, table)) == log
-    folder = spark.read.parquet(f"{table}/log").orderBy(F.desc("run_time")).first().folder
-    merged = spark.read.parquet(f"{table}/{folder}/observations").select(*ADDRESS_COLUMNS, *MEASURE_COLUMNS)
+    merged = read_buckets(spark, f"{table}/observations").select(*ADDRESS_COLUMNS, *MEASURE_COLUMNS)
     assert _rows(merged) == sorted(((*a, *m) for a, m in stored.items()), key=repr)
 
 
