@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from statstar.functions.numbers import is_four_digit_year, plain_number
 from statstar.operators.cells import current_cells
-from statstar.plans.series import wide_by_year
 from statstar.schema import ADDRESS_COLUMNS, SERIES_COLUMNS
 from statstar.sources.landing import landing_table
 
@@ -30,13 +29,12 @@ SERIES = list(SERIES_COLUMNS)
 def series_shapes(cells: DataFrame, min_years: int = 0) -> DataFrame:
     """Series with a standardised yearly shape vector (``features``) and valued years.
 
-    The vector spans all years in the data.  A series with a single value, or none, has a
-    flat shape.
+    The vector has an element for each year that occurs in the data, so one mistyped year adds
+    one element.  A series with a single value, or none, has a flat shape.
     """
-    first, last = cells.agg(F.min("year"), F.max("year")).first()
-    years = range(first or 0, (last or 0) + 1)
-    wide = wide_by_year(cells, years[0], years[-1])
-    vals = F.array(*[F.col(f"y{y}") for y in years])
+    years = sorted(r.year for r in cells.select("year").distinct().collect())  # four digits: 10,000 at most
+    wide = cells.groupBy(*SERIES).agg(F.map_from_entries(F.collect_list(F.struct("year", "value"))).alias("_by_year"))
+    vals = F.transform(F.array(*map(F.lit, years or [0])), lambda y: F.try_element_at("_by_year", y))
     known = F.filter(vals, lambda x: x.isNotNull())
     n = F.size(known)
     mean = F.try_divide(F.aggregate(known, F.lit(0.0), lambda acc, x: acc + x), n)
@@ -92,9 +90,13 @@ def _flag(c):
     return F.col(c).isNotNull() & (F.col(c) != "0")
 
 
-def estimation_features(observations: DataFrame) -> DataFrame:
+def estimation_features(observations: DataFrame, positions: DataFrame) -> DataFrame:
     """Current cells with leave-one-out features, a target (published cells) and a
-    ``withheld`` flag for cells to estimate."""
+    ``withheld`` flag for cells to estimate.
+
+    ``breakdown`` is the size of the slot-1 dimension in the cell's section, on a log scale:
+    the more members share a total, the smaller each one tends to be.
+    """
     obs = observations.where(is_four_digit_year("year_id"))
     per_cell = obs.groupBy(*ADDRESS_COLUMNS).agg(F.max(F.struct(
         "run_time", plain_number("value").alias("num"),
@@ -106,6 +108,9 @@ def estimation_features(observations: DataFrame) -> DataFrame:
     series_w = Window.partitionBy(*SERIES)
     peer_totals = cells.groupBy(*PEER_GROUP).agg(F.sum("_y").alias("_ps"), F.count("_y").alias("_pn"))
     cells = cells.join(peer_totals, [c for c in PEER_GROUP], "left")
+    members = positions.groupBy("section_id", F.col("dimension_id").alias("dimension_id_1")).agg(
+        F.log1p(F.count_distinct("position_id")).alias("breakdown"))
+    cells = cells.join(members, ["section_id", "dimension_id_1"], "left")
     own = F.coalesce(F.col("_y"), F.lit(0.0))
     own_n = F.when(F.col("_y").isNotNull(), 1).otherwise(0)
     s_sum = F.sum("_y").over(series_w)
@@ -114,13 +119,13 @@ def estimation_features(observations: DataFrame) -> DataFrame:
         *ADDRESS_COLUMNS, "year", "value", "withheld", F.col("_y").alias("label"),
         F.try_divide(s_sum - own, s_n - own_n).alias("series_mean"),
         F.try_divide(F.col("_ps") - own, F.col("_pn") - own_n).alias("peer_mean"),
-        (F.col("year") - 2010).cast("double").alias("year_offset"))
+        (F.col("year") - 2010).cast("double").alias("year_offset"), F.coalesce("breakdown", F.lit(0.0)).alias("breakdown"))
     return feats.select("*",
                         F.col("series_mean").isNull().cast("double").alias("no_series"),
                         F.col("peer_mean").isNull().cast("double").alias("no_peers"))
 
 
-FEATURES = ["series_mean", "peer_mean", "year_offset", "no_series", "no_peers"]
+FEATURES = ["series_mean", "peer_mean", "year_offset", "breakdown", "no_series", "no_peers"]
 
 
 def _assembled(df: DataFrame) -> DataFrame:
@@ -143,7 +148,7 @@ def estimate(model, features: DataFrame) -> DataFrame:
 
 def suppressed_value_estimator(spark: SparkSession, landing_dir: str, seed: int = 7) -> DataFrame:
     """Estimates for current cells withheld as confidential or missing."""
-    feats = estimation_features(landing_table(spark, landing_dir, "observations"))
+    feats = estimation_features(*(landing_table(spark, landing_dir, t) for t in ("observations", "positions")))
     model = train_estimator(feats, seed)
     targets = feats.where(F.col("withheld") & F.col("value").isNull())
     return estimate(model, targets).select(*ADDRESS_COLUMNS, "estimate", "series_mean", "peer_mean")

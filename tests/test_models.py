@@ -31,7 +31,7 @@ def test_kmeans_assigns_each_series_to_its_nearest_centre(spark, sf01):
 
 
 def test_estimator_beats_peer_mean_on_held_out_cells(spark, sf01):
-    feats = estimation_features(spark.read.parquet(os.path.join(sf01, "observations.parquet")))
+    feats = estimation_features(*(spark.read.parquet(os.path.join(sf01, f"{t}.parquet")) for t in ("observations", "positions")))
     u = F.pmod(null_safe_hash(F.lit(11), *ADDRESS_COLUMNS), F.lit(100))
     published = feats.where(F.col("label").isNotNull() & ~F.col("withheld")).withColumn("_u", u).cache()
     train, test = published.where("_u >= 20"), published.where("_u < 20")
@@ -42,3 +42,11 @@ def test_estimator_beats_peer_mean_on_held_out_cells(spark, sf01):
         F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("model"),
         F.avg(F.abs(F.coalesce("peer_mean", F.lit(fallback)) - F.col("label"))).alias("peer")).first()
     assert err.model < err.peer
+
+
+def test_one_mistyped_year_adds_one_element(spark, sf001):
+    observations = spark.read.parquet(os.path.join(sf001, "observations.parquet"))
+    mistyped = observations.limit(1).withColumn("year_id", F.lit("9999"))  # made up for the test
+    sizes = [series_shapes(current_cells(rows)).select(F.size(vector_to_array("features")).alias("n")).first().n
+             for rows in (observations, observations.union(mistyped))]
+    assert sizes[1] == sizes[0] + 1
