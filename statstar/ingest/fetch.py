@@ -28,6 +28,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statstar.ingest.grid import PAGE_PARAMETER
+
 PAGE_KEY = ["dataset", "section_id", "year", "period_id", "page_no"]
 
 #: One row for every request sent, retries included.
@@ -135,6 +137,71 @@ def _pages_before(request) -> dict:
     return {p["page_no"]: (p["attempts"], p["records"] if p["landed"] else None) for p in before}
 
 
+class Client:
+    """Asks the API on behalf of one of ``tasks`` tasks: within the shared budget, with retries, every request logged."""
+
+    def __init__(self, transport_factory, task: int, tasks: int, *, requests_per_second: float | None = None,
+                 max_attempts: int = 3, retry_statuses=(429,), retry_wait_seconds: float = 60.0, token_provider=None,
+                 run_time: str = "", log_uri: str | None = None, resumed: bool = False):
+        self.transport, self.task, self.pacer = transport_factory(), task, _Pacer(requests_per_second, tasks, task)
+        self.max_attempts, self.retry_statuses, self.retry_wait = max_attempts, retry_statuses, retry_wait_seconds
+        self.run_time, self.log_uri, self.resumed = run_time, log_uri, resumed
+        self.headers = {"Accept": "text/csv"}
+        if token_provider is not None:
+            self.headers["Authorization"] = f"Bearer {token_provider()}"
+
+    def ask(self, req: dict, page: int | None, attempt: int, land=None) -> tuple[list[dict], str | None]:
+        """Request a page until it is answered for good; return the log entries and, if it came, the body.
+
+        ``land(path, data)`` stores a body before the entries are logged.
+        """
+        url = req["url_prefix"] + ("" if page is None else f"&{PAGE_PARAMETER}={page}") + req["url_suffix"]
+        entries, body = [], None
+        for own in range(1, self.max_attempts + 1):
+            self.pacer.wait()
+            sent = datetime.now(timezone.utc)
+            try:
+                status, body = self.transport(url, self.headers, req, page, attempt + own)
+                error = None if status == 200 else body or ""
+            except Exception as exc:  # network failure: logged, slice ends
+                status, body, error = None, None, f"{type(exc).__name__}: {exc}"
+            entries.append({
+                "dataset": req["dataset"], "section_id": req["section_id"], "year": req["year"],
+                "period_id": req["period_id"], "page_no": page, "attempt": attempt + own, "status": status,
+                "landed": status == 200, "records": None, "body_bytes": None, "path": None, "error": error,
+                "task_id": self.task, "sent_at": sent, "received_at": None if status is None else datetime.now(timezone.utc),
+                "resumed": self.resumed})
+            if status not in self.retry_statuses or own == self.max_attempts:
+                break
+            if self.retry_wait:
+                time.sleep(self.retry_wait)
+        path = landed_path(req["dataset"], self.run_time, req["section_id"], req["period_id"], req["year"], page)
+        if status == 200:
+            data = body.encode("utf-8")
+            if land:
+                land(path, data)
+            entries[-1].update(records=record_count(body), body_bytes=len(data), path=path if land else None)
+        if self.log_uri:
+            filesystem, folder = _open_root(self.log_uri)
+            name = path.rsplit("/", 1)[-1].removesuffix(".csv")
+            _write_whole(filesystem, f"{folder}/{name}-{attempt + 1}.json", _json_lines(entries))
+        return entries, body if status == 200 else None
+
+    def pages(self, req: dict, land=None):
+        """Walk the pages of a slice in order; yield (log entries, body) of each page asked."""
+        paged, size, before = bool(req["paged"]), req["page_size"], _pages_before(req)
+        page = 0 if paged else None
+        while True:
+            attempts, records = before.get(page, (0, None))
+            if records is None:
+                entries, body = self.ask(req, page, attempts, land)
+                yield entries, body
+                records = entries[-1]["records"]
+            if not paged or records is None or records != size:
+                return
+            page += 1
+
+
 def fetch_and_land(requests: DataFrame, transport_factory, landing_root: str, run_time: str,
                    *, requests_per_second: float | None = None, tasks: int | None = None,
                    max_attempts: int = 3, retry_statuses=(429,), retry_wait_seconds: float = 60.0,
@@ -158,69 +225,21 @@ def fetch_and_land(requests: DataFrame, transport_factory, landing_root: str, ru
                   or sys.modules[__name__])
     tasks = tasks or _default_tasks(requests.sparkSession)
     root_uri = qualified_root(requests.sparkSession, landing_root)
-    from statstar.ingest.grid import PAGE_PARAMETER
-    page_part = f"&{PAGE_PARAMETER}="
     log_uri = qualified_root(requests.sparkSession, run_log_path(log_path, run_time)) if log_path else None
     resumed = "before" in requests.columns
 
     def run(batches):
-        transport = transport_factory()
         from pyspark import TaskContext
-        task = TaskContext.get().partitionId()
-        pacer = _Pacer(requests_per_second, tasks, task)
+        client = Client(transport_factory, TaskContext.get().partitionId(), tasks, requests_per_second=requests_per_second,
+                        max_attempts=max_attempts, retry_statuses=retry_statuses, retry_wait_seconds=retry_wait_seconds,
+                        token_provider=token_provider, run_time=run_time, log_uri=log_uri, resumed=resumed)
         filesystem, root = _open_root(root_uri)
-        headers = {"Accept": "text/csv"}
-        if token_provider is not None:
-            headers["Authorization"] = f"Bearer {token_provider()}"
-
-        def ask(req, page, attempt) -> list[dict]:
-            """Request a page until it is answered for good; land it and return the log entries."""
-            url = req["url_prefix"] + ("" if page is None else f"{page_part}{page}") + req["url_suffix"]
-            entries, body = [], None
-            for own in range(1, max_attempts + 1):
-                pacer.wait()
-                sent = datetime.now(timezone.utc)
-                try:
-                    status, body = transport(url, headers, req, page, attempt + own)
-                    error = None if status == 200 else body or ""
-                except Exception as exc:  # network failure: logged, slice ends
-                    status, body, error = None, None, f"{type(exc).__name__}: {exc}"
-                entries.append({
-                    "dataset": req["dataset"], "section_id": req["section_id"], "year": req["year"],
-                    "period_id": req["period_id"], "page_no": page, "attempt": attempt + own, "status": status,
-                    "landed": status == 200, "records": None, "body_bytes": None, "path": None, "error": error,
-                    "task_id": task, "sent_at": sent, "received_at": None if status is None else datetime.now(timezone.utc),
-                    "resumed": resumed})
-                if status not in retry_statuses or own == max_attempts:
-                    break
-                if retry_wait_seconds:
-                    time.sleep(retry_wait_seconds)
-            path = landed_path(req["dataset"], run_time, req["section_id"], req["period_id"], req["year"], page)
-            if status == 200:
-                data = body.encode("utf-8")
-                _write_whole(filesystem, f"{root}/{path}", data)
-                entries[-1].update(records=record_count(body), body_bytes=len(data), path=path)
-            if log_uri:
-                log_filesystem, folder = _open_root(log_uri)
-                name = path.rsplit("/", 1)[-1].removesuffix(".csv")
-                _write_whole(log_filesystem, f"{folder}/{name}-{attempt + 1}.json", _json_lines(entries))
-            return entries
+
+        def land(path, data):
+            _write_whole(filesystem, f"{root}/{path}", data)
 
         for pdf in batches:
-            out = []
-            for req in pdf.to_dict("records"):
-                paged, size, before = bool(req["paged"]), req["page_size"], _pages_before(req)
-                page = 0 if paged else None
-                while True:
-                    attempts, records = before.get(page, (0, None))
-                    if records is None:
-                        entries = ask(req, page, attempts)
-                        out += entries
-                        records = entries[-1]["records"]
-                    if not paged or records is None or records != size:
-                        break
-                    page += 1
-            yield _frame(out)
+            yield _frame([e for req in pdf.to_dict("records") for entries, _ in client.pages(req, land) for e in entries])
 
     return requests.repartition(tasks).mapInPandas(run, FETCH_LOG_SCHEMA)
 

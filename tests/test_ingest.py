@@ -257,3 +257,21 @@ def test_landing_roots_follow_spark(spark, scratch_dir):
     assert qualified_root(spark, scratch_dir).startswith("file:/")
     for root in (qualified_root(spark, scratch_dir), f"file:{scratch_dir}", f"file://{scratch_dir}"):
         assert _open_root(root)[1] == scratch_dir
+
+
+def test_api_reads_like_a_table_and_asks_only_what_filters_leave(spark, scratch_dir):
+    from statstar.ingest.fetch import read_fetch_log
+    from statstar.ingest.jobs import slices_cut_short
+    from statstar.sources.api import read_observations, register_api
+    body = "variable_id,value,extra\n" + "".join(f'7,"{i},5",x\n' for i in range(100))
+    script = {page_url(1, 0): [(429, "slow"), (200, body)], page_url(1, 1): [(200, "value,variable_id\n1,7\n1,7\n")],
+              page_url(2, 0): [(200, body)], page_url(2, 1): [(500, "broken")]}
+    specs = spark.createDataFrame([spec("v", [1, 2, 3], [2020], None, page_size=100)], SPEC_SCHEMA)
+    source = register_api(spark, specs, Stopping(script, f"{scratch_dir}/asked"), tasks=2, retry_wait_seconds=0, log_path=f"{scratch_dir}/log")
+    one = read_observations(spark, source, section_id=1, year=[2020, 2021]).collect()
+    assert len(one) == 102 and (one[0].dataset, one[0].variable_id, one[0].value, one[0].value_text) == ("v", "7", "0,5", None)
+    assert {name[0] for name in os.listdir(f"{scratch_dir}/asked")} == {"1"}
+    assert read_observations(spark, source).count() == 202
+    cut = slices_cut_short(read_fetch_log(spark, f"{scratch_dir}/log", "read")).collect()
+    assert sorted((r.section_id, r.page_no, r.status) for r in cut) == [(2, 1, 500), (3, 0, 404)]
+    assert read_observations(spark, source, dataset="other").count() == 0
