@@ -4,7 +4,7 @@ The request grid and URLs are plain DataFrame expressions.  Fetching runs inside
 Spark tasks (``mapInPandas``): each task walks the pages of its slices in order,
 paces itself to its share of the caller's request budget, and writes each
 successful body straight to the landing zone, so bodies never pass through the
-driver or a shuffle.  The fetch log is the only output and is stored once.
+driver or a shuffle.  Every request is logged, and a stopped run is finished from its log.
 """
 
 from statstar.ingest.grid import request_grid, request_urls, spec_problems, InvalidSpecError

@@ -38,7 +38,7 @@ def harmonize_landing(spark: SparkSession, landing_root: str, dataset_tables: di
         rows = read_csv_pages(spark, pattern, list(columns))
         name = HARMONIZED_TABLES[table][0]
         stored = store_table(spark, harmonized(rows, columns, snapshot_date), namespace, name,
-                             base_uri, allow_empty=allow_empty)
+                             base_uri, allow_empty=allow_empty, source=rows)
         counts.append((name, stored.count()))
     return counts
 
