@@ -225,11 +225,12 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     groups = stored(duplicate_groups(docs.select(document.alias("document"), F.col(text_col).alias("text")), words, percent,
                                      "document", "text"), "duplicate-groups")
     surplus = groups.where("component_id != document").select(F.col("document").alias("surplus")).distinct()
-    left = docs.join(broadcast_if_small(surplus), document == F.col("surplus"), "left_anti")
+    surplus = broadcast_if_small(surplus)
+    left = docs.join(surplus, document == surplus["surplus"], "left_anti")
     repeated = groups.where("n_shingles > 0").groupBy(F.col("document").alias("repeated")).count().where("count > 1").select("repeated")
     if repeated.isEmpty():
         return left
-    again = document == F.col("repeated")
     repeated = broadcast_if_small(repeated)
+    again = document == repeated["repeated"]
     return left.join(repeated, again, "left_anti").unionByName(
         left.join(repeated, again, "left_semi").dropDuplicates([id_col, text_col]))

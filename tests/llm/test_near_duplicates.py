@@ -92,3 +92,12 @@ def test_signatures_never_understate_the_overlap():
         a, b = (word_shingles(" ".join(w), 3) for w in (words, other))
         shared = len(set(a.tolist()) & set(b.tolist()))
         assert most_overlap(len(a), signature(a), len(b), signature(b)) >= shared
+
+
+def test_columns_of_any_name_stay(documents):
+    text = " ".join(f"word{i}" for i in range(40))
+    docs = documents([(1, text), (2, text + " more"), (3, "other text"), (3, "other text")])
+    named = docs.selectExpr("*", "'a' AS surplus", "'b' AS repeated", "'c' AS document", "'d' AS digest", "'e' AS component_id")
+    found = without_near_duplicates(named)
+    assert found.columns == named.columns
+    assert sorted((r.doc_id, r.surplus, r.repeated) for r in found.collect()) == [(1, "a", "b"), (3, "a", "b")]
