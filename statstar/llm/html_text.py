@@ -7,6 +7,7 @@ else that is visible stays.
 """
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from html import unescape
 
@@ -21,9 +22,11 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)",
 _TAG_PART = re.compile(r"""=\s*+(["'])|>""")
 _ATTRIBUTE = re.compile(r"""([^\s=/>]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|[^\s>]*+))?""")
 #: Only tags with one of these words have their attributes read.
-_READ = re.compile("hidden|style|start", re.I)
-_HIDDEN_STYLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
-_START = re.compile(r"""["']?\s*(\d{1,9})""")
+_READ = re.compile("hidden|style|start|span", re.I)
+_HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.I)
+#: Unlike a hidden element, one that is only invisible can hold visible ones.
+_VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
+_NUMBER = re.compile(r"""["']?\s*(\d{1,9})""")
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is text for the parser, none of it shown.
@@ -50,8 +53,12 @@ IMPLIED = {
     "tr": ({"tr"}, {"table"}), "body": ({"head"}, set()),
     **{group: (ROW_GROUPS | {"tr", "caption"}, {"table"}) for group in ROW_GROUPS},
 }
-#: Widest column whose cells are padded; a wider one is layout rather than data.
+#: Cells up to this width set the width of their column.  After a wider one, the row goes on in the next line.
 COLUMN_WIDTH = 60
+#: Columns that would begin further right follow each other without alignment, so that padding stays in proportion.
+LINE_WIDTH = 1000
+#: Most columns and rows that browsers let a cell span.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
 
 
 def _tag_end(html: str, at: int, endless: set) -> int:
@@ -83,6 +90,12 @@ def _attributes(text: str) -> dict[str, str]:
     return found
 
 
+def _number(value: str | None) -> int:
+    """The number that an attribute begins with, else 1."""
+    found = _NUMBER.match(value or "")
+    return int(found[1]) if found else 1
+
+
 class _Box:
     """Content that is laid out on its own: the page, a list item, a table or one of its cells.
 
@@ -90,7 +103,7 @@ class _Box:
     """
 
     def __init__(self, mark: str = ""):
-        self.items, self.mark, self.rows, self.number = [], mark, [], None
+        self.items, self.mark, self.rows, self.number, self.span = [], mark, [], None, (1, 1)
 
 
 class _Finished(str):
@@ -124,27 +137,81 @@ def _flow(items: list) -> str:
     return "".join(out)
 
 
-def _table(rows: list[list[str]]) -> str:
-    """Cells padded to the width of their column; a cell of several lines spans several."""
-    widths = Counter()
+def _placed(rows: list) -> list[list[tuple[int, int, str]]]:
+    """Rows of (first column, column after the last, text), with room left for cells that reach down from above.
+
+    None between rows ends all such cells, as a group of rows does.
+    """
+    placed, above = [], []  # above: (first column, column after the last, rows still to come), from left to right
     for row in rows:
-        for i, cell in enumerate(row[:-1]):
-            widths[i] = max(widths[i], *map(len, cell.split("\n")))
+        if row is None:
+            above = []
+            continue
+        cells, column, waiting, spans = [], 0, iter(above), []
+        taken = next(waiting, None)
+        for text, columns, down in row:
+            while taken and taken[0] <= column:
+                column = max(column, taken[1])
+                spans.append(taken)
+                taken = next(waiting, None)
+            cells.append((column, column + columns, text))
+            if down != 1:
+                spans.append((column, column + columns, down or MOST_ROWS))
+            column += columns
+        spans += [taken] * bool(taken) + list(waiting)
+        above = []
+        for first, end, down in spans:
+            if down > 1:
+                if above and above[-1][1] == first and above[-1][2] == down - 1:
+                    above[-1] = (above[-1][0], end, down - 1)
+                else:
+                    above.append((first, end, down - 1))
+        placed.append(cells)
+    return placed
+
+
+def _table(rows: list) -> str:
+    """Rows of (text, columns, rows spanned) with each cell at the start of its column; a cell may have several lines."""
+    placed = _placed(rows)
+    starts = sorted({first for row in placed for first, _, _ in row})
+    index = {column: i for i, column in enumerate(starts)}
+    needs = [Counter() for _ in starts]  # by column: the width needed since each earlier one
+    for row in placed:
+        for first, end, text in row[:-1]:
+            width = max(map(len, text.split("\n")))
+            following = bisect_left(starts, end)
+            if following < len(starts):
+                needs[following][index[first]] = max(needs[following][index[first]], width + 2 if width <= COLUMN_WIDTH else 2)
+    at = []
+    for need in needs:
+        at.append(max([at[-1] if at else 0, *(at[i] + width for i, width in need.items())]))
     out = []
-    for row in rows:
-        cells = [cell.split("\n") for cell in row]
-        for k in range(max(map(len, cells), default=0)):
-            parts = [cell[k] if k < len(cell) else "" for cell in cells]
-            out.append("  ".join(p.ljust(widths[i]) if widths[i] <= COLUMN_WIDTH else p for i, p in enumerate(parts)).rstrip())
+    for row in placed:
+        cells = [(at[index[first]], text.split("\n")) for first, _, text in row]
+        for k in range(max((len(lines) for _, lines in cells), default=0)):
+            line = ""
+            for start, lines in cells:
+                part = lines[k] if k < len(lines) else ""
+                if not part:
+                    continue
+                if start > LINE_WIDTH:
+                    line += "  " * bool(line) + part
+                    continue
+                if line and len(line) + 2 > start:
+                    out.append(line.rstrip())
+                    line = ""
+                line = line.ljust(start) + part
+            out.append(line.rstrip())
     return "\n".join(line for line in out if line)
 
 
 class _Page:
     def __init__(self):
         self.open, self.counts, self.boxes, self.hidden, self.pre = [], Counter(), [_Box()], 0, 0
+        self.invisible = False
 
     def text(self, text: str):
-        if text and not self.hidden:
+        if text and not self.hidden and not self.invisible:
             text = unescape(text)
             if self.pre:
                 for i, line in enumerate(text.expandtabs().split("\n")):
@@ -195,6 +262,7 @@ class _Page:
             self.boxes[-1].items.append(" ")
         found = _attributes(attributes)
         hidden = tag in HIDDEN or foreign and tag in FOREIGN_HIDDEN or "hidden" in found or bool(_HIDDEN_STYLE.search(found.get("style", "")))
+        visibility = _VISIBILITY.findall(found.get("style", ""))
         box = None
         if not (hidden or self.hidden):
             if tag == "li":
@@ -206,22 +274,27 @@ class _Page:
             elif tag in CELLS or tag in LISTS or tag == "table":
                 box = _Box()
                 if tag == "ol":
-                    start = _START.match(found.get("start", ""))
-                    box.number = int(start[1]) if start else 1
+                    box.number = _number(found.get("start"))
+                elif tag in CELLS:
+                    box.span = (min(max(_number(found.get("colspan")), 1), MOST_COLUMNS), min(_number(found.get("rowspan")), MOST_ROWS))
                 elif tag == "ul":
                     box.number = 0
             elif tag == "tr":
                 self.table().rows.append([])
+            elif tag in ROW_GROUPS:
+                self.table().rows.append(None)
             if box:
                 self.boxes.append(box)
-        self.open.append((tag, hidden, box))
+        self.open.append((tag, hidden, box, self.invisible))
+        if visibility:
+            self.invisible = visibility[-1].lower() != "visible"
         self.counts[tag] += 1
         self.hidden += hidden
         self.pre += tag == "pre"
 
     def table(self) -> _Box:
         """The innermost table's box."""
-        return next(b for t, _, b in reversed(self.open) if t == "table" and b)
+        return next(b for t, _, b, _ in reversed(self.open) if t == "table" and b)
 
     def end(self, tag: str):
         if self.counts[tag]:
@@ -235,7 +308,7 @@ class _Page:
 
     def close_to(self, at: int):
         while len(self.open) > at:
-            tag, hidden, box = self.open.pop()
+            tag, hidden, box, self.invisible = self.open.pop()
             self.counts[tag] -= 1
             self.hidden -= hidden
             self.pre -= tag == "pre"
@@ -250,9 +323,9 @@ class _Page:
         text = _flow(box.items)
         if tag in CELLS:
             table = self.table()
-            if not table.rows:
+            if not table.rows or table.rows[-1] is None:
                 table.rows.append([])
-            table.rows[-1].append(text)
+            table.rows[-1].append((text, *box.span))
             return
         if tag == "table":
             text = "\n".join(x for x in (text, _table(box.rows)) if x)  # captions and strays come first

@@ -44,6 +44,37 @@ tree
 end link"""
 
 
+def test_visible_text_inside_invisible_elements():
+    assert visible_text("""<div style="visibility:hidden">no <span style="visibility: visible">yes <i style='visibility:collapse'>no</i>
+        too</span> no</div><p>end</p>""") == "yes too\n\nend"
+    assert visible_text('<div style="display:none">no <b style="visibility:visible">no</b></div>x') == "x"
+
+
+def test_cells_that_span_columns_and_rows():
+    html = """<table><tr><th rowspan=2>Region<th colspan="2">Sales<th>Note<tr><td>2023<td>2024<td>n1
+        <tr><td>North<td>1<td>2<td>n2<tr><td colspan=3>no figures<td>n3</table>"""
+    assert visible_text(html) == """Region  Sales       Note
+        2023  2024  n1
+North   1     2     n2
+no figures          n3"""
+    groups = "<table><tbody><tr><td rowspan=0>a<td>b<tr><td>c</tbody><tbody><tr><td>d<td>e</table>"
+    assert visible_text(groups) == "a  b\n   c\nd  e"
+
+
+def test_wide_cells_keep_columns_aligned():
+    long = "word " * 20 + "end"
+    rows = [("a", "short", "1"), ("bb", long, "2"), ("c", "longer text", "3")]
+    html = "<table>" + "".join("<tr>" + "".join(f"<td>{x}" for x in row) for row in rows) + "</table>"
+    assert visible_text(html) == f"a   short        1\nbb  {long}\n                 2\nc   longer text  3"
+
+
+def test_padding_stays_in_proportion():
+    cells = "".join(f"<td>{'x' * 60}" for _ in range(1000))
+    html = f"<table><tr>{cells}" + "<tr><td colspan=999 rowspan=9>a<td>b" * 2000 + "</table>"
+    text = visible_text(html)
+    assert text.count("b") == 2000 and len(text) < 50 * len(html)
+
+
 def test_odd_markup():
     assert visible_text(None) == visible_text("") == visible_text("<script>x") == ""
     assert visible_text("a < b & c &lt;i> </nothing> <td>x</td>") == "a < b & c <i> x"
@@ -72,7 +103,7 @@ def test_long_quoted_values():
 
 
 def test_time_is_linear_in_the_page():
-    for unit in ("<p>word <b>x</b>", "<li>word", "<a href='", "<tr><td>c", "</p", "<!-- ", '<a "', '<a x=">"', "<a x='\">"):
+    for unit in ("<p>word <b>x</b>", "<li>word", "<a href='", "<tr><td>c", "<tr><td rowspan=0>c", "<td rowspan=9 colspan=1000>c", "</p", "<!-- ", '<a "', '<a x=">"', "<a x='\">"):
         begin = time.process_time()
         visible_text(unit * 20_000 + '>')
         assert time.process_time() - begin < 5, unit
