@@ -18,11 +18,37 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     Later passes read the committed files, so they see the same rows however often
     an executor is lost, and the work before them is never repeated.
     """
-    path = f"{new_workspace(df.sparkSession, label)}/{label}"
+    return _written(df, f"{new_workspace(df.sparkSession, label)}/{label}")
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class WorkTables:
+    """Stored tables that are deleted at the end of a ``with`` block.
+
+    Nothing that leaves the block may still read them.  Only the folders made here are deleted.
+    """
+
+    def __init__(self):
+        self._made = []
+
+    def stored(self, df: DataFrame, label: str) -> DataFrame:
+        folder = new_workspace(df.sparkSession, label)
+        self._made.append((df.sparkSession, folder))
+        return _written(df, f"{folder}/{label}")
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *_):
+        for spark, folder in self._made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder`` (default: environment variable TOKENIZER_DIR)."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -71,6 +71,21 @@ def test_groups_match_brute_force(documents, monkeypatch, words, percent, tile):
     assert got == _brute_force(rows, words, percent)
 
 
+def test_a_tile_proposes_fewer_pairs_than_members():
+    rng = random.Random(3)
+    rows = []
+    for number in range(400):
+        words = [f"w{i}" for i in range(300)]
+        for _ in range(rng.randint(0, 6)):
+            words[rng.randrange(300)] = str(rng.random())
+        shingles = word_shingles(" ".join(words), 4)
+        rows.append((len(shingles), signature(shingles), number, number, 0))
+    proposed = list(near_duplicates._tile_pairs(rows, False, 85, False))
+    every = set(near_duplicates._tile_pairs(rows, False, 85, True))
+    assert len(proposed) < 400 < len(every) and set(proposed) <= every
+    assert len(set(_groups(range(400), proposed).values())) == len(set(_groups(range(400), every).values()))
+
+
 def test_empty_and_repeated_rows(documents):
     docs = documents([(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (2, None)])
     assert sorted(duplicate_groups(docs).collect(), key=str) == sorted([(1, 2, 1), (1, 2, 1), (None, 2, 1), (2, 0, 2)], key=str)
