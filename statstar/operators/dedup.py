@@ -2,13 +2,14 @@
 
 ``distinct`` compares exact text with NULL equal to NULL.  It plans as a partial
 aggregate on every map task followed by one shuffle on all compared columns, so
-repeated rows collapse before they cross the network and no single key can dominate
-a partition unless the rows themselves are identical.
+repeated rows collapse before they cross the network.  Observations hardly repeat within
+a task's input; ``data_rows`` deals them by cell first, which keeps tasks small.
 """
 
 from pyspark.sql import DataFrame
 
-from statstar.schema import OBSERVATION_COLUMNS, OBSERVATION_LANDING_COLUMNS
+from statstar.operators.dealing import by_key
+from statstar.schema import ADDRESS_COLUMNS, OBSERVATION_COLUMNS, OBSERVATION_LANDING_COLUMNS
 
 
 def distinct_rows(df: DataFrame, drop=()) -> DataFrame:
@@ -27,7 +28,7 @@ def distinct_projection(df: DataFrame, *columns) -> DataFrame:
 
 def data_rows(observations: DataFrame) -> DataFrame:
     """The distinct 19 data columns of landed observations (harmonized content)."""
-    return observations.select(*OBSERVATION_COLUMNS).distinct()
+    return by_key(observations, ADDRESS_COLUMNS).select(*OBSERVATION_COLUMNS).distinct()
 
 
 __all__ = ["distinct_rows", "distinct_projection", "data_rows", "OBSERVATION_LANDING_COLUMNS"]
