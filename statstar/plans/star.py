@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from statstar.functions.keys import composite_key
 from statstar.functions.numbers import lenient_int, lenient_long
+from statstar.operators.dedup import data_rows
 from statstar.operators.members import used_members
 from statstar.plans.harmonize import HARMONIZED_TABLES, harmonize_dataset, run_concurrently
 from statstar.schema import DEFAULT_SNAPSHOT_DATE, DICTIONARY_COLUMNS, OBSERVATION_COLUMNS, SLOTS
@@ -87,16 +88,10 @@ def year_dimension(years: DataFrame) -> DataFrame:
     return years.select(lenient_int("year_id").alias("year_id")).distinct()
 
 
-def _landed(spark, landing_dir, dataset):
-    """A landed dataset reduced to its distinct data rows (what harmonize stores)."""
-    _, columns = HARMONIZED_TABLES[dataset]
-    return landing_table(spark, landing_dir, dataset).select(*columns).distinct()
-
-
 def fact_observations(spark: SparkSession, landing_dir: str,
                       snapshot_date: str = DEFAULT_SNAPSHOT_DATE, **kw) -> DataFrame:
     """Fact table from the distinct observation rows, written and read back."""
-    df = snapshot_stamp(fact_rows(_landed(spark, landing_dir, "observations")), snapshot_date)
+    df = snapshot_stamp(fact_rows(data_rows(landing_table(spark, landing_dir, "observations"))), snapshot_date)
     return _store(spark, df, "fact_observations", **kw)
 
 
