@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statstar.operators.cells import LATEST_ROW_ORDER, latest_rows
+from statstar.operators.dedup import data_rows
 from statstar.operators.history import run_values, scd2_versions, value_changes
 from statstar.schema import ADDRESS_COLUMNS, DEFAULT_SNAPSHOT_DATE, OBSERVATION_COLUMNS, SLICE_COLUMNS
 from statstar.session import new_workspace, unique_namespace
@@ -218,8 +219,7 @@ def partitioned_snapshot(spark: SparkSession, landing_dir: str, base_uri: str |
     """
     obs = _obs(spark, landing_dir)
     path = f"{(base_uri or new_workspace(spark, 'snapshots')).rstrip('/')}/observations"
-    first = obs.where(F.col("run_time") <= cutoff).select(*OBSERVATION_COLUMNS).distinct()
-    full = obs.select(*OBSERVATION_COLUMNS).distinct()
+    first, full = data_rows(obs.where(F.col("run_time") <= cutoff)), data_rows(obs)
     partitioned_snapshot_write(first, path, "2025-01-10", "2025-01-09")
     partitioned_snapshot_write(full, path, "2025-07-22", "2025-07-21")
     partitioned_snapshot_write(full, path, "2025-07-22", "2025-07-21")
