@@ -186,8 +186,7 @@ def merge_scd2(history: DataFrame | None, run_rows: DataFrame, keys, labels) ->
 # ---------------------------------------------------------------- loads into stored tables
 
 def _batch(observations: DataFrame, where, snapshot_date: str) -> DataFrame:
-    return snapshot_stamp(observations.where(where).select(*OBSERVATION_COLUMNS).distinct(),
-                          snapshot_date)
+    return snapshot_stamp(data_rows(observations.where(where)), snapshot_date)
 
 
 def append_observations(spark: SparkSession, landing_dir: str, cutoff: str = "2025-01-09",
