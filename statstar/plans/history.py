@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statstar.operators.cells import LATEST_ROW_ORDER, latest_rows
+from statstar.operators.dealing import by_key
 from statstar.operators.dedup import data_rows
 from statstar.operators.history import run_values, scd2_versions, value_changes
 from statstar.schema import ADDRESS_COLUMNS, DEFAULT_SNAPSHOT_DATE, OBSERVATION_COLUMNS, SLICE_COLUMNS
@@ -78,7 +79,7 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     incoming = batch.select(*cols, F.array(F.col("run_time")).alias("runs"))
     rows = incoming if current is None else current.select(*cols, "runs").unionByName(incoming)
     best = F.max(F.struct(*[F.col(c) for c in LATEST_ROW_ORDER])).alias("_best")
-    g = rows.groupBy(*ADDRESS).agg(best, F.array_distinct(F.flatten(F.collect_list("runs")))
+    g = by_key(rows, ADDRESS).groupBy(*ADDRESS).agg(best, F.array_distinct(F.flatten(F.collect_list("runs")))
                                    .alias("runs"))
     payload = [c for c in cols if c not in ADDRESS]
     return g.select(*ADDRESS, *[F.col(f"_best.{c}").alias(c) for c in payload],
@@ -230,7 +231,7 @@ def partitioned_snapshot(spark: SparkSession, landing_dir: str, base_uri: str |
 def first_seen(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Distinct data rows of both inputs, each with its least snapshot_date."""
     rows = batch if stored is None else stored.unionByName(batch)
-    return rows.groupBy(*OBSERVATION_COLUMNS).agg(F.min("snapshot_date").alias("snapshot_date"))
+    return by_key(rows, ADDRESS).groupBy(*OBSERVATION_COLUMNS).agg(F.min("snapshot_date").alias("snapshot_date"))
 
 
 def load_run(spark: SparkSession, landed: DataFrame, run_time: str, table_path: str,
