@@ -7,12 +7,13 @@ handful of rows each; the window's shuffle is on the cell key, which is evenly s
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from statstar.operators.dealing import by_key
 from statstar.schema import ADDRESS_COLUMNS
 
 
 def run_values(observations: DataFrame, keys=ADDRESS_COLUMNS, value: str = "value") -> DataFrame:
     """Per key and run_time, the run's value: the greatest text among its rows (NULL lowest)."""
-    return observations.groupBy(*keys, "run_time").agg(F.max(value).alias(value))
+    return by_key(observations.select(*keys, "run_time", value), keys).groupBy(*keys, "run_time").agg(F.max(value).alias(value))
 
 
 def value_changes(values: DataFrame, keys=ADDRESS_COLUMNS, value: str = "value") -> DataFrame:
