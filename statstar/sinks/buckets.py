@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statstar.ingest.fetch import _open_root, _write_whole, qualified_root
+from statstar.operators.dealing import by_key
 
 BUCKET = "merge_bucket"
 MANIFESTS = "_manifests"
@@ -90,7 +91,7 @@ def missing_rows(batch: DataFrame, path: str, by) -> DataFrame:
     rows = batch.withColumn("_held", F.lit(False))
     if stored is not None:
         rows = rows.unionByName(stored.select(*batch.columns, F.lit(True).alias("_held")))
-    return rows.groupBy(*batch.columns).agg(F.max("_held").alias("_held")).where("not _held").drop("_held")
+    return by_key(rows, batch.columns).groupBy(*batch.columns).agg(F.max("_held").alias("_held")).where("not _held").drop("_held")
 
 
 def _replace(spark: SparkSession, path: str, now: Manifest | None, touched: list[str], rows: DataFrame, buckets: int,
