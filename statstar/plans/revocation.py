@@ -1,13 +1,14 @@
 """Current figures that can forget an ingestion run, as if it had never been loaded.
 
-``figures`` keeps every run's figure of every cell; ``current`` (one figure a cell) and
-``slot_uses`` (cells per slot member) are derived from it bucket by bucket.  Taking a run back
+``figures`` keeps every run's figure of every cell; ``current`` (one figure a cell) is derived
+from it bucket by bucket, and ``slot_uses`` (cells per slot member) from ``current``.  Taking a run back
 rewrites only the buckets in which it landed something.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statstar.operators.dealing import by_key
 from statstar.schema import ADDRESS_COLUMNS, SLICE_COLUMNS, SLOTS, slot_columns
 from statstar.session import cut_lineage, new_workspace
 from statstar.sinks.buckets import BUCKET, derive_buckets, merge_buckets, read_buckets, touched_rows
@@ -18,21 +19,21 @@ ADDRESS = list(ADDRESS_COLUMNS)
 
 
 def _newest(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*ADDRESS, BUCKET).agg(F.max(F.struct("run_time", "value")).alias("f")).select(*ADDRESS, BUCKET, "f.*")
+    return by_key(rows, ADDRESS).groupBy(*ADDRESS, BUCKET).agg(F.max(F.struct("run_time", "value")).alias("f")).select(*ADDRESS, BUCKET, "f.*")
 
 
 def _slot_uses(rows: DataFrame) -> DataFrame:
     members = F.explode(F.array(*[F.struct(
         F.lit(n).alias("slot"), F.col(slot_columns(n)[0]).alias("dimension_id"), F.col(slot_columns(n)[1]).alias("position_id"))
         for n in SLOTS])).alias("m")
-    return rows.select(*ADDRESS, BUCKET).distinct().select(BUCKET, members).select(BUCKET, "m.*").where(
+    return rows.select(BUCKET, members).select(BUCKET, "m.*").where(
         "dimension_id is not null and position_id is not null").groupBy(BUCKET, "slot", "dimension_id", "position_id").agg(
         F.count(F.lit(1)).alias("cells"))
 
 
 def _update_derived(spark: SparkSession, path: str) -> None:
-    for name, derive in (("current", _newest), ("slot_uses", _slot_uses)):
-        derive_buckets(spark, f"{path}/figures", f"{path}/{name}", SLICE_COLUMNS, derive)
+    for source, name, derive in (("figures", "current", _newest), ("current", "slot_uses", _slot_uses)):
+        derive_buckets(spark, f"{path}/{source}", f"{path}/{name}", SLICE_COLUMNS, derive)
 
 
 def revoked_runs(spark: SparkSession, path: str) -> set[str]:
@@ -44,7 +45,7 @@ def load_figures(observations: DataFrame, path: str) -> None:
     """Merge landed observations, in any order and number of times; revoked runs stay out."""
     def merge(stored, batch):
         rows = batch if stored is None else stored.unionByName(batch)
-        return rows.groupBy(*ADDRESS, "run_time").agg(F.max("value").alias("value"))
+        return by_key(rows, ADDRESS).groupBy(*ADDRESS, "run_time").agg(F.max("value").alias("value"))
 
     spark = observations.sparkSession
     rows = observations.where(~F.col("run_time").isin(*revoked_runs(spark, path))).select(*ADDRESS, "run_time", "value")
@@ -70,7 +71,7 @@ def revoke_run(spark: SparkSession, path: str, run_time: str) -> DataFrame:
     landed = read_buckets(spark, f"{path}/figures").where(F.col("run_time") == run_time)
     figure = F.struct("run_time", "value")
     other = F.col("run_time") != run_time
-    cells = touched_rows(landed, f"{path}/figures", SLICE_COLUMNS).groupBy(*ADDRESS).agg(
+    cells = by_key(touched_rows(landed, f"{path}/figures", SLICE_COLUMNS), ADDRESS).groupBy(*ADDRESS).agg(
         F.max(figure).alias("before"), F.max(F.when(other, figure)).alias("after"), F.min(other).alias("untouched"))
     report = cut_lineage(cells.where("not untouched").select(
         *ADDRESS, F.col("before.value").alias("value_before"), F.col("before.run_time").alias("run_before"),
