@@ -12,7 +12,8 @@
 """
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 
 from statstar.functions.numbers import is_four_digit_year, plain_number
 from statstar.operators.cells import current_cells
+from statstar.operators.dealing import by_key
 from statstar.schema import ADDRESS_COLUMNS, SERIES_COLUMNS
+from statstar.session import cut_lineage
 from statstar.sources.landing import landing_table
 
 SERIES = list(SERIES_COLUMNS)
@@ -97,7 +100,7 @@ def estimation_features(observations: DataFrame, positions: DataFrame) -> DataFr
     ``breakdown`` is the size of the slot-1 dimension in the cell's section, on a log scale:
     the more members share a total, the smaller each one tends to be.
     """
-    obs = observations.where(is_four_digit_year("year_id"))
+    obs = by_key(observations, SERIES).where(is_four_digit_year("year_id"))
     per_cell = obs.groupBy(*ADDRESS_COLUMNS).agg(F.max(F.struct(
         "run_time", plain_number("value").alias("num"),
         (_flag("confidentiality_id") | _flag("missing_reason_id") | F.col("value").isNull()).alias("withheld"))).alias("_b"))
@@ -125,30 +128,43 @@ def estimation_features(observations: DataFrame, positions: DataFrame) -> DataFr
                         F.col("peer_mean").isNull().cast("double").alias("no_peers"))
 
 
-FEATURES = ["series_mean", "peer_mean", "year_offset", "breakdown", "no_series", "no_peers"]
+MEASURED = ["series_mean", "peer_mean", "year_offset", "breakdown"]
+BINS = [f"{c}_bin" for c in MEASURED]
+FLAGS = ["no_series", "no_peers"]
 
 
-def _assembled(df: DataFrame) -> DataFrame:
-    filled = df.fillna(0.0, subset=["series_mean", "peer_mean"])
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(filled)
+def _filled(df: DataFrame) -> DataFrame:
+    return df.fillna(0.0, subset=["series_mean", "peer_mean"])
 
 
 def train_estimator(features: DataFrame, seed: int = 7, max_iter: int = 30):
-    """Fit the model on published cells (label known, not withheld)."""
-    train = features.where(F.col("label").isNotNull() & ~F.col("withheld"))
-    return GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter,
-                        maxDepth=5, seed=seed).fit(_assembled(train))
+    """Fit the model on all published cells (label known, not withheld).
+
+    Trees split a feature at the borders of at most 32 bins, so they can't tell cells apart
+    that share all bins.  Such cells are one training row: their mean label, weighted by their
+    number, which gives every split the same gain as the single cells do.  The number of
+    training rows is then bounded by the combinations of bins.
+    """
+    train = _filled(features.where(F.col("label").isNotNull() & ~F.col("withheld")))
+    bins = QuantileDiscretizer(numBuckets=32, relativeError=0.001, inputCols=MEASURED, outputCols=BINS).fit(train)
+    alike = bins.transform(train).groupBy(*BINS, *FLAGS).agg(
+        F.avg("label").alias("label"), F.count(F.lit(1)).cast("double").alias("cells"))
+    vector = VectorAssembler(inputCols=BINS + FLAGS, outputCol="features")
+    trees = GBTRegressor(featuresCol="features", labelCol="label", weightCol="cells", maxIter=max_iter,
+                         maxDepth=5, seed=seed).fit(vector.transform(alike))
+    return PipelineModel([bins, vector, trees])
 
 
 def estimate(model, features: DataFrame) -> DataFrame:
     """Apply the model; ``estimate`` is back on the value scale."""
-    scored = model.transform(_assembled(features))
+    scored = model.transform(_filled(features))
     return scored.withColumn("estimate", _signed_exp(F.col("prediction")))
 
 
 def suppressed_value_estimator(spark: SparkSession, landing_dir: str, seed: int = 7) -> DataFrame:
     """Estimates for current cells withheld as confidential or missing."""
-    feats = estimation_features(*(landing_table(spark, landing_dir, t) for t in ("observations", "positions")))
+    feats = cut_lineage(estimation_features(*(landing_table(spark, landing_dir, t) for t in ("observations", "positions"))),
+                        "estimation-features")
     model = train_estimator(feats, seed)
     targets = feats.where(F.col("withheld") & F.col("value").isNull())
     return estimate(model, targets).select(*ADDRESS_COLUMNS, "estimate", "series_mean", "peer_mean")

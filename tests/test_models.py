@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from statstar.functions.keys import null_safe_hash
@@ -44,6 +45,17 @@ def test_estimator_beats_peer_mean_on_held_out_cells(spark, sf01):
     assert err.model < err.peer
 
 
+def test_cells_that_trees_cannot_tell_apart_are_one_training_row(spark, sf001, monkeypatch):
+    feats = estimation_features(*(spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("observations", "positions"))).cache()
+    seen, fit = [], GBTRegressor.fit
+    monkeypatch.setattr(GBTRegressor, "fit", lambda self, rows: seen.append(rows.agg(F.count("label"), F.sum("cells")).first()) or fit(self, rows))
+    for rows in (feats, feats.union(feats).union(feats)):
+        train_estimator(rows, max_iter=1)
+    published = feats.where(F.col("label").isNotNull() & ~F.col("withheld")).count()
+    assert [cells for _, cells in seen] == [published, 3 * published]
+    assert seen[1][0] < 1.2 * seen[0][0]
+
+
 def test_one_mistyped_year_adds_one_element(spark, sf001):
     observations = spark.read.parquet(os.path.join(sf001, "observations.parquet"))
     mistyped = observations.limit(1).withColumn("year_id", F.lit("9999"))  # made up for the test
