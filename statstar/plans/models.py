@@ -33,10 +33,12 @@ def series_shapes(cells: DataFrame, min_years: int = 0) -> DataFrame:
     """Series with a standardised yearly shape vector (``features``) and valued years.
 
     The vector has an element for each year that occurs in the data, so one mistyped year adds
-    one element.  A series with a single value, or none, has a flat shape.
+    one element.  A series with a single value, or none, has a flat shape.  The series' values are
+    stored first: the years are read from them, and each use of the shapes is one scan.
     """
-    years = sorted(r.year for r in cells.select("year").distinct().collect())  # four digits: 10,000 at most
-    wide = cells.groupBy(*SERIES).agg(F.map_from_entries(F.collect_list(F.struct("year", "value"))).alias("_by_year"))
+    wide = cut_lineage(cells.groupBy(*SERIES).agg(
+        F.map_from_entries(F.collect_list(F.struct("year", "value"))).alias("_by_year")), "series-values")
+    years = sorted(r[0] for r in wide.select(F.explode(F.map_keys("_by_year"))).distinct().collect())  # 10,000 at most
     vals = F.transform(F.array(*map(F.lit, years or [0])), lambda y: F.try_element_at("_by_year", y))
     known = F.filter(vals, lambda x: x.isNotNull())
     n = F.size(known)
