@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statstar.operators.cells import LATEST_ROW_ORDER
+from statstar.operators.dealing import by_key
 from statstar.schema import ADDRESS_COLUMNS, OBSERVATION_COLUMNS, SLICE_COLUMNS
 from statstar.sinks.buckets import merge_buckets, replacing
 
@@ -21,7 +22,10 @@ def _sink(changes: DataFrame, output_path: str, checkpoint: str, name: str, by,
           output_mode: str = "update", trigger=None):
     """Merge every micro-batch into the table at ``output_path``; a replayed batch changes nothing."""
     def batch(df, batch_id):
-        df.persist()  # read once for its buckets and once for its rows
+        if output_mode == "append":  # rows as landed: reading the few columns that name the buckets again is cheap
+            merge_buckets(df, output_path, by, merge)
+            return
+        df.persist()  # grouped with state: computed once for its buckets and its rows
         try:
             merge_buckets(df, output_path, by, merge)
         finally:
@@ -63,7 +67,8 @@ def merge_latest_rows(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     A late row of an older run orders below the stored one, so it never replaces it.
     """
     best = F.max(F.struct(*[F.col(c) for c in LATEST_ROW_ORDER])).alias("_b")
-    return (batch if stored is None else stored.unionByName(batch)).groupBy(*ADDRESS).agg(best).select(*ADDRESS, "_b.*")
+    rows = by_key(batch if stored is None else stored.unionByName(batch), ADDRESS)
+    return rows.groupBy(*ADDRESS).agg(best).select(*ADDRESS, "_b.*")
 
 
 def latest_values_stream(observations: DataFrame, output_path: str, checkpoint: str, trigger=None):
