@@ -114,15 +114,18 @@ def edited_documents(docs: DataFrame) -> DataFrame:
     share the next one; where that id repeats, the smallest of its starts is used.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    following = _following(docs.where(F.col("doc_id").isNotNull()))
-    heads = docs.join(following.select(F.col("doc_id").alias("before"), F.col("next_id").alias("doc_id"), "cut"), "doc_id")
+    numbered = docs.where(F.col("doc_id").isNotNull())
+    following = _following(numbered)
+    # Both joins below read this one shuffle of the texts; only the starts move again.
+    numbered = numbered.repartition("doc_id")
+    heads = numbered.join(following.select(F.col("doc_id").alias("before"), F.col("next_id").alias("doc_id"), "cut"), "doc_id")
     heads = heads.select(F.col("before").alias("doc_id"), "doc_id", F.expr("left(text, cast(cut as int))").alias("head"))
-    heads = heads.toDF("doc_id", "next_id", "head").groupBy("doc_id", "next_id").agg(F.min("head").alias("head"))
+    heads = heads.toDF("doc_id", "next_id", "head").groupBy("doc_id").agg(F.min("next_id").alias("next_id"), F.min("head").alias("head"))
     n = F.length("text")
     cut = F.floor(n / 4).cast("int")
     edited = F.concat(F.col("text").substr(F.lit(1), n - cut), F.coalesce(F.col("head").substr(F.lit(1), cut), F.lit("")))
-    return docs.join(heads, "doc_id", "left").select(
-        "doc_id", "next_id", "text", F.when(F.col("next_id").isNull(), F.col("text")).otherwise(edited).alias("edited"))
+    return numbered.join(heads, "doc_id").select("doc_id", "next_id", "text", edited.alias("edited")).union(
+        docs.where(F.col("doc_id").isNull()).select("doc_id", F.col("doc_id").alias("next_id"), "text", F.col("text").alias("edited")))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str, bits: int = 128) -> DataFrame:

@@ -5,7 +5,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from statstar.llm.fingerprints import distance, document_fingerprints, fingerprint_texts, near_fingerprints
+from statstar.llm.fingerprints import (distance, document_fingerprints, edited_documents, fingerprint_texts,
+                                       near_fingerprints)
 
 
 def test_likeness_and_edited_texts(spark, documents, scratch_dir):
@@ -28,6 +29,15 @@ def test_likeness_and_edited_texts(spark, documents, scratch_dir):
     assert len(rows[9].fingerprint) == 32
 
 
+def test_texts_are_shuffled_once(spark, documents):
+    docs = documents([(3, "one two three four"), (1, "five six seven eight"), (2, None), (None, "nine ten")])
+    edited = edited_documents(docs)
+    assert {(r.doc_id, r.next_id, r.edited) for r in edited.collect()} == {
+        (1, 2, "five six seven "), (2, 3, ""), (3, 1, "one two three five"[:14] + "five"), (None, None, "nine ten")}
+    plan = edited._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan[:plan.index("Initial Plan")]
+
+
 def test_majority_vote(spark):
     rows = spark.createDataFrame([(1, "a b c a b", 0), (1, "a b c a b", 0), (2, None, 0)], "id int, text string, term int")
     found = fingerprint_texts(rows, ["text"]).collect()
