@@ -78,6 +78,11 @@ def test_dealing_keeps_tasks_small(spark):
     assert by_key(rows.limit(10), ["key"]).rdd.getNumPartitions() == 1
 
 
+def test_dealing_large_tables_needs_no_memory_in_reading_tasks(spark):
+    assert "hashpartitioning(id#" in (p := plan(by_key(spark.range(170_000_000), ["id"]))) and "L, 200)" in p
+    assert "L, 301)" in plan(by_key(spark.range(300_000_000), ["id"]))
+
+
 def test_cut_lineage_stores_parquet(spark):
     assert "FileScan parquet" in plan(cut_lineage(spark.range(3)))
 
