@@ -8,7 +8,10 @@ the same ids wherever it stands, and a task encodes a repeated word only once.
 import hashlib
 import json
 import os
+import re
+import string
 from contextlib import contextmanager
+from itertools import islice
 
 import numpy as np
 
@@ -16,8 +19,9 @@ from statstar.llm.storage import release_memory
 
 #: Encoders of this worker process by vocabulary digest, kept from task to task.
 _ENCODERS: dict = {}
-#: Words remembered per task, and the longest word worth remembering.
+#: Words remembered at most, those kept from task to task, and the longest word worth remembering.
 MEMO_WORDS = 600_000
+KEPT_WORDS = 200_000
 MEMO_WORD_CHARS = 64
 #: Characters of text encoded together.
 CHUNK_CHARS = 2_000_000
@@ -39,7 +43,7 @@ class Vocabulary:
 
     @contextmanager
     def encoder(self):
-        """This process's encoder for the vocabulary; after the block it remembers only repeated words."""
+        """This process's encoder for the vocabulary; after the block it remembers only its first words."""
         encoder = _ENCODERS.get(self.digest) or _ENCODERS.setdefault(self.digest, Encoder(self))
         try:
             yield encoder
@@ -71,13 +75,60 @@ def _drops_space(tokenizer) -> bool:
                         for t in added))
 
 
+class _PlainWords:
+    """Words of letters, perhaps with punctuation behind them, encoded by the tokenizer's model alone.
+
+    Most words are of this kind, and the tokenizer's normalizer and splitting rules take several times
+    as long as its model.  What these do to each letter is asked once, letter by letter.  ``match`` finds
+    nothing where they treat no letter alone or where an added token might stand in such a word.
+    """
+
+    def __init__(self, tokenizer):
+        def pieces(text):
+            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+        self.model = tokenizer.model
+        self.letters = {}
+        for letter in filter(str.isalpha, map(chr, range(0x180))):
+            found = pieces(f"x{letter}x")
+            if len(found) == 1 and found[0][0] == found[0][-1] == "x" and len(found[0]) > 2:
+                self.letters[ord(letter)] = found[0][1:-1]
+        marks = [mark for mark in string.punctuation if pieces("x" + mark) == ["x", *pieces(mark)]]
+        letters, marks = (f"[{re.escape(''.join(x))}]" if x else "(?!)" for x in (map(chr, self.letters), marks))
+        self.match = re.compile(f"({letters}+)({marks}*)").fullmatch
+        if any(re.fullmatch(f"{letters}*{marks}*", t.content) for t in tokenizer.get_added_tokens_decoder().values()):
+            self.match = re.compile("(?!)").fullmatch
+
+    def encode(self, letters: str) -> bytes:
+        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(letters.translate(self.letters))])
+
+
+class _Memo(dict):
+    """Ids of words, encoded when first asked for; ``older`` holds words of earlier texts."""
+
+    def __init__(self, plain: _PlainWords, encode, older: dict):
+        super().__init__()
+        self.plain, self.encode, self.older = plain, encode, older
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            if found := self.plain.match(word):
+                letters, marks = found.groups()
+                ids = self[letters] + self[marks] if marks else self.plain.encode(letters)
+            else:
+                ids = self.encode([word])[0]
+        if len(word) <= MEMO_WORD_CHARS:
+            self[word] = ids
+        return ids
+
+
 class Encoder:
     """Token ids of texts as little-endian unsigned 32-bit integers."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.by_word = vocabulary.drops_space
-        self.memo: dict[str, bytes] = {}
-        self.repeated: set[str] = set()
         if vocabulary.kind == ".json":
             tokenizer = _load_json(vocabulary.content)
             self._encode = lambda texts: [
@@ -86,37 +137,30 @@ class Encoder:
             import sentencepiece
             model = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.content)
             self._encode = lambda texts: model.encode(texts, num_threads=1)
+        self.memo = _Memo(_PlainWords(tokenizer), self._plain, {}) if self.by_word else {}
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         return [np.asarray(ids, "<u4").tobytes() for ids in self._encode(texts)]
 
     def forget_rare_words(self) -> None:
-        """Keep the words that came up again since the last call, unless they are too many."""
-        kept = self.repeated if len(self.repeated) <= MEMO_WORDS // 2 else ()
-        self.memo = {word: self.memo[word] for word in kept}
-        self.repeated = set()
+        """Keep the words that came up first since the last call: frequent words come early."""
+        if self.by_word:
+            self.memo = _Memo(self.memo.plain, self._plain, dict(islice(self.memo.items(), KEPT_WORDS)))
 
     def encode(self, texts: list[str]):
         """Yield each text's ids as bytes, in order."""
+        if self.by_word:
+            yield from map(self._by_word, texts)
+            return
         start = chars = 0
         for end, text in enumerate(texts, 1):
             chars += len(text)
             if chars >= CHUNK_CHARS or end == len(texts):
-                yield from self._by_word(texts[start:end]) if self.by_word else self._plain(texts[start:end])
+                yield from self._plain(texts[start:end])
                 start, chars = end, 0
 
-    def _by_word(self, texts: list[str]) -> list[bytes]:
-        split = [text.translate(_TO_SPACE).split(" ") if "\t" in text or "\r" in text
-                 else text.replace("\n", " ").split(" ") for text in texts]
+    def _by_word(self, text: str) -> bytes:
         if len(self.memo) > MEMO_WORDS:
             self.forget_rare_words()
-        memo, new = self.memo, set()
-        for words in split:
-            new.update(words)
-        self.repeated.update(new.intersection(memo))
-        new = list(new.difference(memo))
-        found = dict(zip(new, self._plain(new)))
-        long = {w: found.pop(w) for w in new if len(w) > MEMO_WORD_CHARS}
-        memo.update(found)
-        look_up = {**memo, **long}.__getitem__ if long else memo.__getitem__
-        return [b"".join(map(look_up, words)) for words in split]
+        words = (text.translate(_TO_SPACE) if "\t" in text or "\r" in text else text.replace("\n", " ")).split(" ")
+        return b"".join(map(self.memo.__getitem__, words))

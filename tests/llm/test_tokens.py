@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from statstar.llm import packing
 from statstar.llm.packing import pack_documents
 from statstar.llm.token_counts import count_tokens
-from statstar.llm.vocabulary import Vocabulary
+from statstar.llm.vocabulary import Encoder, Vocabulary
 
 # Made-up texts for the test: odd blanks, marks, special strings, a long word and repeats.
 TEXTS = [None, "", " ", "\n\t", "Hello  World's  end", "Hello World's end", "a b c\x1cd", "é ́x <|endoftext|>y",
@@ -43,6 +43,19 @@ def test_whole_text_tokenizers_are_encoded_as_a_whole(documents, vocabulary, scr
         assert counts[3] == 0 and counts[2] > 0 and counts[1] >= counts[2]
 
 
+def test_words_of_letters_need_only_the_model(vocabulary, monkeypatch):
+    # A made-up text: letters of several alphabets, marks before, inside and behind words, a special string.
+    text = ("Größe, ÇA va?! don't l'eau It's o'REILLY's' x.y 12a a12 naïve... İstanbul ŉa ªº ßẞ Été <|endoftext|> stop<|endoftext|> "
+            "'s 'S (ok) \"ok\" e\u0301t a\xa0b")
+    encoder = Encoder(vocabulary)
+    assert np.frombuffer(next(encoder.encode([text])), "<u4").tolist() == _library_ids(text)
+    plain = "Wörter, ohne ÄHNLICHES vorher!"
+    want = _library_ids(plain)
+    marks = next(encoder.encode([", !"]))
+    monkeypatch.setattr(encoder.memo, "encode", None)
+    assert marks and np.frombuffer(next(encoder.encode([plain])), "<u4").tolist() == want
+
+
 def test_packing_round_trip(spark, documents, vocabulary, monkeypatch):
     monkeypatch.setattr(packing, "RUN_IDS", 1000)
     docs = documents(enumerate(TEXTS)).repartition(5).withColumn("part", F.lit("clash"))
