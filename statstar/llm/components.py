@@ -9,7 +9,7 @@ of the longest path, and no node's neighbours are ever collected.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statstar.llm.storage import broadcast_if_small, stored
+from statstar.llm.storage import broadcast_if_small, release_memory, stored
 
 
 def _contract(batches):
@@ -31,7 +31,10 @@ def _contract(batches):
             if a != b:
                 parent[max(a, b)] = min(a, b)
     stars = [(x, root) for x in parent if (root := find(x)) != x]
+    parent.clear()
     yield pd.DataFrame(stars, columns=["a", "b"])
+    stars.clear()
+    release_memory()
 
 
 def _linked_to(edges: DataFrame, least: DataFrame) -> DataFrame:

@@ -128,6 +128,7 @@ def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
                 split = (text or "").split("\n")
                 rows += [(x["line"], normal_line(split[x["line_no"]])) for x in lines if x["line_no"] < len(split)]
             yield pd.DataFrame(rows, columns=["line", "text"])
+        release_memory()
 
     return found.mapInPandas(pick, "line bigint, text string").groupBy("line").agg(F.min("text").alias("text"))
 
@@ -207,6 +208,8 @@ def _compare_tiles(similarity: float):
                     tile, rows = (band, x, y), []
                 rows.append(row)
         yield from found(tile, rows)
+        rows.clear()
+        release_memory()
     return compare
 
 

@@ -121,6 +121,7 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, p
             sets = [word_shingles(t.as_py(), words) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([pa.array([set_digest(s) for s in sets], pa.binary()),
                                               pa.array([s.tobytes() for s in sets], pa.binary())], ["digest", "shingles"])
+        release_memory()
 
     @F.pandas_udf("boolean")
     def exact(left, right):
@@ -189,6 +190,8 @@ def _compare_tiles(percent: int, every: bool):
                 rows.append(row)
             yield pd.DataFrame(pairs, columns=["key", "a", "b"])
         yield pd.DataFrame(found(), columns=["key", "a", "b"])
+        rows.clear()
+        release_memory()
     return compare
 
 

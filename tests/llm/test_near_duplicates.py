@@ -116,3 +116,13 @@ def test_columns_of_any_name_stay(documents):
     found = without_near_duplicates(named)
     assert found.columns == named.columns
     assert sorted((r.doc_id, r.surplus, r.repeated) for r in found.collect()) == [(1, "a", "b"), (3, "a", "b")]
+
+
+def test_comparing_tasks_hand_their_memory_back(monkeypatch):
+    from statstar.llm import components, line_dedup, near_duplicates
+    released = []
+    for module in (components, line_dedup, near_duplicates):
+        monkeypatch.setattr(module, "release_memory", lambda name=module.__name__: released.append(name))
+    for task in (components._contract, line_dedup._compare_tiles(0.85), near_duplicates._compare_tiles(80, False)):
+        assert sum(map(len, task(iter([])))) == 0
+    assert len(set(released)) == 3
