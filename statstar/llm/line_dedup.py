@@ -1,9 +1,10 @@
 """Removing lines that occur elsewhere in the corpus, exactly or nearly.
 
-Equal lines are grouped first.  Each distinct line gets a MinHash signature of its character
-shingles.  Lines that agree in a band of the signature are candidates; those whose whole
-signatures are alike are compared by their exact Jaccard similarity.  Connected lines form a
-component, of which the first occurrence by document id and line number stays.
+Each line gets a MinHash signature of its character shingles.  Lines that agree in a band of the
+signature meet, with a short sketch of the rest of it; most lines resemble none of those they meet
+and need no further look.  Of the others, those whose whole signatures are alike are compared by
+their exact Jaccard similarity.  Connected lines form a component, of which the first occurrence by
+document id and line number stays.
 """
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statstar.llm.components import connected_components
-from statstar.llm.storage import broadcast_if_small, read_documents, release_memory, small_batches, stored
+from statstar.llm.storage import WorkTables, broadcast_if_small, read_documents, release_memory, small_batches, stored
 
 SHINGLE = 5
 BINS = 32
@@ -21,6 +22,8 @@ BAND = 4
 SLACK_BINS = 12
 #: Lines of a bucket that meet in one task; larger buckets are split into pairs of blocks.
 TILE_LINES = 512
+#: The values of a band are dealt to so many slices; the lines of a slice meet in one task.
+SLICES = 256
 _EMPTY = np.uint32(0xFFFFFFFF)
 
 
@@ -30,7 +33,7 @@ def normal_line(line: str) -> str:
 
 
 def line_signatures(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Band hashes (lines x BINS / BAND) and signatures of one byte a bin (lines x BINS).
+    """Bands (lines x BINS / BAND) and signatures of one byte a bin (lines x BINS).
 
     All lines must have at least SHINGLE characters.
 
@@ -60,28 +63,30 @@ def line_signatures(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     following = np.minimum.accumulate(np.hstack([filled, filled + np.int8(BINS)])[:, ::-1], axis=1)[:, :BINS - 1:-1]
     distance = (following - np.arange(BINS)).astype(np.uint32)
     least = np.take_along_axis(least, following.astype(np.intp) % BINS, axis=1) + distance * np.uint32(0x9E37)
-    bands = np.zeros((len(lines), BINS // BAND), np.uint64)
-    for i in range(BAND):
-        bands = (bands ^ (bands >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + least[:, i::BAND] + np.uint64(1)
-    return bands ^ np.arange(BINS // BAND, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93), least.astype(np.uint8)
+    signatures = least.astype(np.uint8)
+    return _bands(signatures), signatures
+
+
+def _bands(signatures: np.ndarray) -> np.ndarray:
+    """The values of each band as one number, after the number of the band."""
+    return signatures.view(np.uint32) + (np.arange(BINS // BAND) << 32)
 
 
 def _all_signatures(lines: dict[int, str], chars: int = 2_000_000):
-    """Yield (key, bands, signature) of every line, computed for about ``chars`` characters at a time."""
+    """Yield (key, signature) of every line, computed for about ``chars`` characters at a time."""
     chosen, size, left = {}, 0, len(lines)
     for key, line in lines.items():
         chosen[key] = line
         size, left = size + len(line), left - 1
         if size > chars or not left:
-            bands, signatures = line_signatures(list(chosen.values()))
-            yield from zip(chosen, bands.view(np.int64), map(bytes, signatures))
+            yield from zip(chosen, map(bytes, line_signatures(list(chosen.values()))[1]))
             chosen, size = {}, 0
 
 
 def _occurrences(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(line, id, digest, line_no, bands, signature) of every line long enough.
+    """(line, id, digest, line_no, signature) of every line long enough.
 
-    Equal lines of a batch have bands and signature once.
+    Equal lines of a batch have the signature once.
     """
     def read(batches):
         import pyarrow as pa
@@ -100,24 +105,121 @@ def _occurrences(docs: DataFrame, min_chars: int) -> DataFrame:
                         numbers.append(number)
             if not rows:
                 continue
-            bands, signatures = [None] * len(rows), [None] * len(rows)
-            for at, bands[at], signatures[at] in _all_signatures(new):
+            signatures = [None] * len(rows)
+            for at, signatures[at] in _all_signatures(new):
                 pass
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.array(rows, np.uint64).view(np.int64)), batch.column("id").take(pa.array(places)),
                  batch.column("digest").take(pa.array(places)), pa.array(numbers, pa.int32()),
-                 pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())], ["line", "id", "digest", "line_no", "bands", "signature"])
+                 pa.array(signatures, pa.binary())], ["line", "id", "digest", "line_no", "signature"])
         release_memory()
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(read, f"line bigint, id {id_type}, digest bigint, line_no int, bands array<bigint>, signature binary")
+    return docs.mapInArrow(read, f"line bigint, id {id_type}, digest bigint, line_no int, signature binary")
+
+
+def _sketches(signatures: np.ndarray) -> np.ndarray:
+    """The two lowest bits of every bin in one number: equal bins have equal bits."""
+    pairs = (signatures & np.uint8(3)).reshape(-1, BINS // 4, 4) << np.arange(0, 8, 2, dtype=np.uint8)
+    return np.bitwise_or.reduce(pairs, axis=2).view(np.uint64).ravel()
+
+
+def _deal_bands(batches):
+    """Rows (slice, bands, lines, sketches), each with many lines as packed numbers."""
+    import pyarrow as pa
+
+    def dealt(lines, signatures):
+        lines, first = np.unique(np.concatenate(lines), return_index=True)
+        signatures = np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, BINS)[first]
+        sketches = _sketches(signatures)
+        for number, values in enumerate(signatures.view(np.uint32).T):
+            slices = (values * np.uint32(0x9E3779B1)) >> np.uint32(24)
+            order = np.argsort(slices, kind="stable")
+            ends = np.searchsorted(slices[order], np.arange(SLICES + 1))
+            filled = np.flatnonzero(np.diff(ends))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(filled + number * SLICES, pa.int32()),
+                 *[pa.array([x[ends[i]:ends[i + 1]].tobytes() for i in filled], pa.binary())
+                   for x in (values[order], lines[order], sketches[order])]], ["slice", "bands", "lines", "sketches"])
+
+    lines, signatures, held = [], [], 0
+    for batch in batches:
+        lines.append(batch.column("line").to_numpy())
+        signatures += batch.column("signature").to_pylist()
+        held += batch.num_rows
+        if held > 250_000:
+            yield from dealt(lines, signatures)
+            lines, signatures, held = [], [], 0
+    if held:
+        yield from dealt(lines, signatures)
+    lines.clear()
+    signatures.clear()
+    release_memory()
+
+
+def _resembling(bands: np.ndarray, lines: np.ndarray, marks: np.ndarray, alike):
+    """The (bands, lines) of distinct lines of which ``alike`` accepts the marks of another one in their band.
+
+    Bands of more than TILE_LINES lines keep them all.
+    """
+    order = np.lexsort((lines, bands))
+    order = order[np.append(True, (np.diff(lines[order]) != 0) | (np.diff(bands[order]) != 0))]
+    bands, lines, marks = bands[order], lines[order], marks[order]
+    sizes = np.diff(np.flatnonzero(np.concatenate([[True], bands[1:] != bands[:-1], [True]])))
+    near = np.repeat(sizes > TILE_LINES, sizes)
+    at, step = np.flatnonzero(~near), 1
+    while len(at := at[at + step < len(bands)]) and len(at := at[bands[at + step] == bands[at]]):
+        found = at[alike(marks[at], marks[at + step])]
+        near[found] = near[found + step] = True
+        step += 1
+    return bands[near], lines[near]
+
+
+def _packed_numbers(column, kind) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _meetings(seen: DataFrame, similarity: float) -> DataFrame:
+    """(band, line) of the distinct lines that may have a similar one in that band, by their sketches.
 
+    All lines travel once for each band, so they do it as packed numbers.
+    """
+    def alike(x, y):
+        differ = x ^ y
+        differ = np.bitwise_count((differ | differ >> np.uint64(1)) & np.uint64(0x5555555555555555))
+        return BINS - differ.astype(np.int64) >= similarity * BINS - SLACK_BINS
+
+    def choose(table):
+        import pyarrow as pa
+        bands, lines = _resembling(_packed_numbers(table["bands"], np.uint32), _packed_numbers(table["lines"], np.int64),
+                                   _packed_numbers(table["sketches"], np.uint64), alike)
+        return pa.table({"band": bands + (np.int64(table["slice"][0].as_py() // SLICES) << 32), "line": lines})
+
+    dealt = seen.where("signature is not null").select("line", "signature").mapInArrow(
+        _deal_bands, "slice int, bands binary, lines binary, sketches binary")
+    return dealt.groupBy("slice").applyInArrow(choose, "band bigint, line bigint")
 
-def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
+
+def _close_meetings(bands: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``bands`` (band, line) that may have a similar line by the whole signatures of ``lines``."""
+    def alike(x, y):
+        return (x == y).sum(axis=1) >= similarity * BINS - SLACK_BINS
+
+    def choose(table):
+        import pyarrow as pa
+        bands, lines = _resembling(table["band"].to_numpy(), table["line"].to_numpy(),
+                                   _packed_numbers(table["signature"], np.uint8).reshape(-1, BINS), alike)
+        return pa.table({"band": bands, "line": lines})
+
+    return bands.join(lines.select("line", "signature"), "line").groupBy(F.pmod(F.xxhash64("band"), F.lit(BINS // BAND * SLICES))).applyInArrow(
+        choose, "band bigint, line bigint")
+
+
+def _texts(docs: DataFrame, places: DataFrame, work: WorkTables) -> DataFrame:
     """(line, text): the normalised lines at the given places (line, place)."""
     wanted = places.groupBy(F.col("place.id").alias("wanted"), F.col("place.digest").alias("wanted_digest")).agg(
         F.collect_list(F.struct("line", "place.line_no")).alias("lines"))
-    found = docs.join(broadcast_if_small(stored(wanted, "line-places")), F.col("id").eqNullSafe(F.col("wanted")) & (
+    found = docs.join(broadcast_if_small(work.stored(wanted, "line-places")), F.col("id").eqNullSafe(F.col("wanted")) & (
         F.col("digest") == F.col("wanted_digest"))).select("text", "lines")
 
     def pick(batches):
@@ -144,47 +246,48 @@ def _alike(x: set[str], y: set[str], similarity: float) -> bool:
     return shared >= similarity * (len(x) + len(y) - shared)
 
 
-def _similar_pairs(docs: DataFrame, lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+def _similar_pairs(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) of lines whose shingle sets are similar enough."""
-    pairs = stored(pairs, "line-pairs")
-    ends = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-    texts = stored(_texts(docs, lines.join(ends, "line", "left_semi")), "line-texts")
-
     @F.pandas_udf("boolean")
     def alike(left, right):
         import pandas as pd
-        return pd.Series([_alike(_shingles(x), _shingles(y), similarity) for x, y in zip(left, right)], dtype=bool)
+        out, last, shingles = [], None, None
+        for x, y in zip(left, right):
+            if y != last:  # the pairs of a line follow each other
+                last, shingles = y, _shingles(y)
+            out.append(_alike(_shingles(x), shingles, similarity))
+        return pd.Series(out, dtype=bool)
 
-    return stored(pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").where(
-        alike("text_a", "text_b")).select("a", "b"), "line-links")
+    return pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").where(
+        alike("text_a", "text_b")).select("a", "b")
 
 
 def _tile_links(band: int, across: bool, rows: list, similarity: float, chars: int = 2_000_000):
     """Yield links (a, b) enough to connect the similar lines of a tile that are in different components.
 
-    ``rows`` hold (line, component, block, bands, signature, text); ``across`` compares only lines
+    ``rows`` hold (line, component, block, signature, text); ``across`` compares only lines
     of different blocks.  Lines that agree in several bands are compared in the first of them.
     Shingles of about ``chars`` characters are held at a time.
     """
     components, blocks = (np.array([row[i] for row in rows], np.int64) for i in (1, 2))
     if (components == components[0]).all():
         return
-    bands = np.array([row[3] for row in rows], np.int64)
-    signatures = np.frombuffer(b"".join(row[4] for row in rows), np.uint8).reshape(-1, BINS)
+    signatures = np.frombuffer(b"".join(row[3] for row in rows), np.uint8).reshape(-1, BINS)
+    bands = _bands(signatures)
     sets, held = {}, 0
     for i in range(len(rows) - 1):
         others = np.flatnonzero((components[i + 1:] != components[i]) & (not across or blocks[i + 1:] != blocks[i])) + i + 1
         others = others[(signatures[others] == signatures[i]).sum(axis=1) >= similarity * BINS - SLACK_BINS]
         others = others[bands[i][(bands[others] == bands[i]).argmax(axis=1)] == band]
-        own = _shingles(rows[i][5]) if len(others) else None
+        own = _shingles(rows[i][4]) if len(others) else None
         for j in others.tolist():
             if components[i] == components[j]:
                 continue
             if j not in sets:
                 if held > chars:
                     sets, held = {}, 0
-                sets[j] = _shingles(rows[j][5])
-                held += len(rows[j][5])
+                sets[j] = _shingles(rows[j][4])
+                held += len(rows[j][4])
             if _alike(own, sets[j], similarity):
                 components[components == components[j]] = components[i]
                 yield rows[i][0], rows[j][0]
@@ -201,7 +304,7 @@ def _compare_tiles(similarity: float):
 
         tile, rows = None, []
         for batch in batches:
-            for band, x, y, *row in batch[["band", "x", "y", "line", "component", "block", "bands", "signature", "text"]].itertuples(
+            for band, x, y, *row in batch[["band", "x", "y", "line", "component", "block", "signature", "text"]].itertuples(
                     index=False, name=None):
                 if (band, x, y) != tile:
                     yield from found(tile, rows)
@@ -213,16 +316,15 @@ def _compare_tiles(similarity: float):
     return compare
 
 
-def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Verified links (a, b) between the distinct lines (line, place, bands, signature).
+def similar_lines(lines: DataFrame, bands: DataFrame, texts: DataFrame, similarity: float, work: WorkTables) -> DataFrame:
+    """Verified links (a, b) between the distinct lines (line, signature) with the given ``texts`` (line, text).
 
-    Lines that agree in a band form a bucket.  First each is compared with the bucket's first and
-    last line, which links large groups at a cost in proportion to their number.  Then the lines
-    of a bucket that are still in different components are compared with each other.
+    Lines that meet in a band (band, line) form a bucket.  First each is compared with the bucket's
+    first and last line, which links large groups at a cost in proportion to their number.  Then the
+    lines of a bucket that are still in different components are compared with each other.
     """
-    bands = lines.select("line", F.explode("bands").alias("band"))
-    buckets = stored(bands.groupBy("band").agg(F.min("line").alias("first"), F.max("line").alias("last"),
-                                               F.count("*").alias("n")).where("first != last"), "buckets")
+    buckets = work.stored(bands.groupBy("band").agg(F.min("line").alias("first"), F.max("line").alias("last"),
+                                                    F.count("*").alias("n")), "buckets")
     met = bands.join(broadcast_if_small(buckets), "band")
     pairs = met.select(F.col("line").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a != b").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -233,29 +335,50 @@ def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataF
         left, right = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, BINS) for x in (left, right))
         return pd.Series((left == right).sum(axis=1) >= similarity * BINS - SLACK_BINS)
 
-    signatures = lines.select("line", "signature")
-    pairs = pairs.join(signatures.toDF("a", "signature_a"), "a").join(signatures.toDF("b", "signature_b"), "b").where(
-        promising("signature_a", "signature_b")).select("a", "b")
-    links = _similar_pairs(docs, lines, pairs, similarity)
+    pairs = work.stored(pairs.join(lines.toDF("a", "signature_a"), "a").join(lines.toDF("b", "signature_b"), "b").where(
+        promising("signature_a", "signature_b")).select("a", "b"), "line-pairs")
+    links = work.stored(_similar_pairs(texts, pairs, similarity), "line-links")
 
     # In a bucket of up to three lines all have met.
-    linked = stored(connected_components(links), "line-components")
+    linked = work.stored(connected_components(links), "line-components")
     inner = bands.join(broadcast_if_small(buckets.where("n > 3")), "band").where("line != first and line != last")
-    inner = stored(inner.join(broadcast_if_small(linked), F.col("line") == F.col("node"), "left").select(
+    inner = work.stored(inner.join(broadcast_if_small(linked), F.col("line") == F.col("node"), "left").select(
         "band", "n", "line", F.coalesce("component", "line").alias("component")), "inner-lines")
-    several = stored(inner.groupBy("band").agg((F.min("component") != F.max("component")).alias("several")).where(
+    several = work.stored(inner.groupBy("band").agg((F.min("component") != F.max("component")).alias("several")).where(
         "several").select("band"), "open-buckets")
     blocks = F.ceil(F.col("n") / TILE_LINES).cast("int")
-    inner = stored(inner.join(broadcast_if_small(several), "band"), "open-lines")
-    texts = stored(_texts(docs, lines.join(inner.select("line").distinct(), "line", "left_semi")), "open-texts")
-    dealt = (inner.withColumn("block", F.pmod(F.xxhash64("line"), blocks).cast("int"))
+    dealt = (inner.join(broadcast_if_small(several), "band").withColumn("block", F.pmod(F.xxhash64("line"), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .select("band", "line", "component", "block", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")))
-    rows = dealt.join(lines.select("line", "bands", "signature"), "line").join(texts, "line")
+    rows = dealt.join(lines, "line").join(texts, "line")
     rows = rows.repartition("band", "x", "y").sortWithinPartitions("band", "x", "y")
     return links.union(rows.mapInPandas(_compare_tiles(similarity), "a bigint, b bigint"))
 
 
+def _surplus_lines(docs: DataFrame, similarity: float, min_chars: int) -> DataFrame:
+    """(id, digest, line_no) of every line that repeats an earlier one; ``docs`` has id, text and digest."""
+    with WorkTables() as work:
+        seen = work.stored(_occurrences(docs, min_chars), "line-occurrences")
+        bands = work.stored(_meetings(seen, similarity), "line-meetings")
+        # A line that stands once and resembles no other stays, whatever the rest brings.
+        lines = seen.groupBy("line").agg(F.min(F.struct("id", "line_no", "digest")).alias("place"), F.count("*").alias("n"),
+                                         F.first("signature", True).alias("signature"))
+        lines = work.stored(lines.join(bands.select("line", F.lit(True).alias("near")).distinct(), "line", "left").where(
+            "near or n > 1"), "lines")
+        bands = work.stored(_close_meetings(bands, lines, similarity), "line-bands")
+        near = work.stored(lines.join(bands.select("line").distinct(), "line", "left_semi").select("line", "place", "signature"), "near-lines")
+        texts = work.stored(_texts(docs, near.select("line", "place"), work), "line-texts")
+        links = similar_lines(near.select("line", "signature"), bands, texts, similarity, work)
+        groups = work.stored(connected_components(links), "line-groups")
+        named = lines.join(broadcast_if_small(groups), F.col("line") == F.col("node"), "left")
+        alone = named.where("node is null and n > 1").select("line", F.col("place").alias("kept"))
+        grouped = work.stored(named.where("node is not null").select("line", "component", "place"), "grouped-lines")
+        firsts = grouped.groupBy("component").agg(F.min("place").alias("kept"))
+        repeated = work.stored(alone.union(grouped.join(firsts, "component").select("line", "kept")), "repeated-lines")
+        return stored(seen.select("line", "id", "line_no", "digest").join(broadcast_if_small(repeated), "line").where(
+            ~F.struct("id", "line_no", "digest").eqNullSafe(F.col("kept"))).select("id", "digest", "line_no").distinct(), "surplus-lines")
+
+
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.85, min_chars: int = 20, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """Keep one line of every group of equal or similar lines; adds ``lines_removed``.
@@ -268,18 +391,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.85, min_chars:
     """
     small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("digest"))
-    seen = stored(_occurrences(texts, max(min_chars, SHINGLE)), "line-occurrences")
-    lines = stored(seen.groupBy("line").agg(F.min(F.struct("id", "line_no", "digest")).alias("place"), F.count("*").alias("n"),
-                                            F.first("bands", True).alias("bands"),
-                                            F.first("signature", True).alias("signature")), "lines")
-    groups = stored(connected_components(similar_lines(texts, lines, similarity)), "line-groups")
-    named = lines.join(broadcast_if_small(groups), F.col("line") == F.col("node"), "left")
-    alone = named.where("node is null and n > 1").select("line", F.col("place").alias("kept"))
-    grouped = stored(named.where("node is not null").select("line", "component", "place"), "grouped-lines")
-    firsts = grouped.groupBy("component").agg(F.min("place").alias("kept"))
-    repeated = stored(alone.union(grouped.join(firsts, "component").select("line", "kept")), "repeated-lines")
-    surplus = stored(seen.select("line", "id", "line_no", "digest").join(broadcast_if_small(repeated), "line").where(
-        ~F.struct("id", "line_no", "digest").eqNullSafe(F.col("kept"))).select("id", "digest", "line_no").distinct(), "surplus-lines")
+    surplus = _surplus_lines(texts, similarity, max(min_chars, SHINGLE))
     by_document = surplus.groupBy(F.col("id").alias("surplus_id"), F.col("digest").alias("surplus_digest")).agg(
         F.collect_list("line_no").alias("surplus"))
     if surplus.limit(2_000_001).count() <= 2_000_000:  # a few bytes each

@@ -1,6 +1,7 @@
 """Line deduplication against a brute-force version."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -79,6 +80,19 @@ def test_texts_that_share_an_id_lose_only_their_own_lines(documents):
     assert sorted((str(r.doc_id), r.text) for r in got) == [("7", d), ("7", f"{e}\n{f}"), ("None", f"{a}\n{b}"), ("None", c)]
 
 
+def test_stores_little_of_lines_that_resemble_no_other(spark, documents):
+    rng = random.Random(9)
+    line = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=60))
+    texts = {i: "\n".join(line() for _ in range(50)) for i in range(100)}
+    texts[100] = texts[7]
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    size = lambda: sum(p.stat().st_size for p in folder.rglob("*.parquet"))
+    before = size()
+    rows = remove_repeated_lines(documents(texts.items())).collect()
+    assert {r.doc_id: r.text for r in rows} == texts | {100: ""}
+    assert size() - before < sum(map(len, texts.values())) / 2
+
+
 def test_bands_find_similar_lines():
     rng = random.Random(0)
     found = 0
